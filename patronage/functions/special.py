@@ -79,7 +79,7 @@ def hyp2f1_numpy(a, b, c, z, max_terms: int = MAX_SERIES_TERMS) -> np.ndarray:
     below ``1e-17`` of the sum; later iterations only touch unfinished rows.
     NaN inputs give NaN.
     """
-    a, b, c, z = (np.asarray(v, dtype=float) for v in np.broadcast_arrays(a, b, c, z))
+    a, b, c, z = (np.atleast_1d(np.asarray(v, dtype=float)) for v in np.broadcast_arrays(a, b, c, z))
     total = np.ones_like(z)
     u = np.ones_like(z)
     settle = np.maximum(np.maximum(-a, -b), 0.0) + 1.0

@@ -9,6 +9,7 @@ parameter table).  Formulas follow Fader, Hardie and Lee (2005).
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -91,30 +92,34 @@ def with_expected_purchases(
     return out.drop(*helpers, *series)
 
 
-def count_probabilities_sql(T: str, r, alpha, a, b, k_max: int = 6) -> list[str]:
+def _log_beta(x: float, y: float) -> float:
+    return math.lgamma(x) + math.lgamma(y) - math.lgamma(x + y)
+
+
+def count_probabilities_sql(T: str, r: float, alpha: float, a: float, b: float, k_max: int = 6) -> list[str]:
     """SQL for ``P(k)`` purchases by age ``T``, k = 0..k_max.
 
-    ``N(j)`` is the negative-binomial mass ``Gamma(r+j)/(Gamma(r) j!) (1-w)^r w^j``
-    with ``w = T / (alpha + T)``; ``P(k) = B(a, b+k)/B(a, b) N(k) +
-    [k>0] B(a+1, b+k-1)/B(a, b) (1 - N(0) - ... - N(k-1))``.  The beta-function
-    ratios and ``N(j)`` are built by recursion, so no gamma function is needed.
+    ``N(j) = Gamma(r+j)/(Gamma(r) j!) (1-w)^r w^j`` with ``w = T / (alpha + T)``;
+    ``P(k) = B(a, b+k)/B(a, b) N(k) + [k>0] B(a+1, b+k-1)/B(a, b) (1 - N(0) - ... - N(k-1))``.
+    The gamma and beta factors depend on the parameters only and are
+    computed once; each row evaluates powers of ``w``.
     """
-    r, alpha, a, b = (num(v) for v in (r, alpha, a, b))
-    w = f"(({T}) / ({alpha} + ({T})))"
-    n_j = f"pow(1D - {w}, {r})"
-    cum = "0D"
-    ratio = "1D"  # B(a, b+k) / B(a, b)
+    w = f"(({T}) / ({num(alpha)} + ({T})))"
+    base = f"pow(1D - {w}, {num(r)})"
+
+    def n_of(j: int) -> str:
+        coef = math.exp(math.lgamma(r + j) - math.lgamma(r) - math.lgamma(j + 1))
+        return f"({num(coef)} * {base} * pow({w}, {j}D))"
+
+    log_b = _log_beta(a, b)
     probs = []
     for k in range(k_max + 1):
-        if k == 0:
-            p = f"({ratio} * {n_j})"
-        else:
-            n_j = f"({n_j} * ({r} + {k - 1}D) / {k}D * {w})"
-            shifted = f"({ratio} * {a} / ({a} + {b} + {k - 1}D))"  # B(a+1, b+k-1) / B(a, b)
-            ratio = f"({ratio} * ({b} + {k - 1}D) / ({a} + {b} + {k - 1}D))"
-            p = f"({ratio} * {n_j} + {shifted} * (1D - {cum}))"
-        probs.append(p)
-        cum = f"({cum} + {n_j})"
+        p = f"{num(math.exp(_log_beta(a, b + k) - log_b))} * {n_of(k)}"
+        if k > 0:
+            shifted = math.exp(_log_beta(a + 1, b + k - 1) - log_b)
+            cum = " + ".join(n_of(j) for j in range(k))
+            p = f"{p} + {num(shifted)} * (1D - ({cum}))"
+        probs.append(f"({p})")
     return probs
 
 

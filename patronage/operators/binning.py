@@ -51,6 +51,15 @@ def bin_by_edges(value: Column, edges: Sequence[float | None]) -> Column:
     return F.when(value.isNull(), F.lit(None).cast("int")).otherwise(count.cast("int"))
 
 
+def bin_label(bin_number: Column, labels: Sequence) -> Column:
+    """Label of a 1-based bin number; null stays null."""
+    expr = None
+    for i, label in enumerate(labels, start=1):
+        cond = bin_number == F.lit(i)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr
+
+
 def quantile_bins(
     df: DataFrame,
     column: str,
@@ -63,7 +72,7 @@ def quantile_bins(
     check_edges(column, edges)
     b = bin_by_edges(F.col(column), edges)
     if labels is not None:
-        b = F.element_at(F.array(*[F.lit(x) for x in labels]), b)
+        b = bin_label(b, labels)
     return df.withColumn(name, b)
 
 

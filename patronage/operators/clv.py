@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.operators import bgnbd, gamma_gamma
-from patronage.operators.binning import bin_by_edges, check_edges, quantile_edges
+from patronage.operators.binning import bin_by_edges, bin_label, check_edges, quantile_edges
 
 WEEKS_PER_MONTH = 4.345
 TIER_LABELS = ["D", "C", "B", "A"]
@@ -40,4 +40,4 @@ def value_tiers(df: DataFrame, column: str = "clv", name: str = "segment", label
     edges = quantile_edges(df, [column], k)[column]
     check_edges(column, edges)
     b = bin_by_edges(F.col(column), edges)
-    return df.withColumn(name, F.element_at(F.array(*[F.lit(x) for x in labels]), b))
+    return df.withColumn(name, bin_label(b, labels))

@@ -404,3 +404,204 @@ segmented AS (
 SELECT segment, count(*) AS n_customers, avg(recency) AS recency_mean,
        avg(frequency) AS frequency_mean, avg(monetary) AS monetary_mean
 FROM segmented GROUP BY segment ORDER BY segment"""
+
+
+def _capped_column(c: str) -> str:
+    return (
+        f"CASE WHEN {c} < (SELECT low_fence FROM f WHERE column_name = '{c}') "
+        f"THEN round_even((SELECT low_fence FROM f WHERE column_name = '{c}'), 0) "
+        f"WHEN {c} > (SELECT up_fence FROM f WHERE column_name = '{c}') "
+        f"THEN round_even((SELECT up_fence FROM f WHERE column_name = '{c}'), 0) ELSE {c} END"
+    )
+
+
+FEATURES_CTE = _FENCES_CTE + """,
+capped AS (
+  SELECT master_id, order_channel, first_order_date, last_order_date, """ + ", ".join(
+    f"CAST({_capped_column(c)} AS DOUBLE) AS {c}" for c in _CH
+) + """ FROM valid
+),
+feats AS (
+  SELECT master_id AS customer_id,
+         CAST(last_order_date - first_order_date AS DOUBLE) / 7 AS recency_cltv_weekly,
+         CAST((SELECT max(last_order_date) FROM valid) + 2 - first_order_date AS DOUBLE) / 7 AS T_weekly,
+         order_num_total_ever_online + order_num_total_ever_offline AS frequency,
+         (customer_value_total_ever_offline + customer_value_total_ever_online)
+           / (order_num_total_ever_online + order_num_total_ever_offline) AS monetary_cltv_avg
+  FROM capped WHERE order_num_total_ever_online + order_num_total_ever_offline > 1
+)"""
+
+LIFETIME_FEATURES = f"""WITH {FEATURES_CTE}
+SELECT customer_id, recency_cltv_weekly, T_weekly, frequency, monetary_cltv_avg FROM feats"""
+
+# Default BG/NBD parameters and the Gamma-Gamma test parameters.
+_R, _ALPHA, _A, _B = 0.66, 0.91, 2.13, 6.90
+_P, _Q, _V = 6.0, 4.0, 15.0
+
+BGNBD_LOG_LIKELIHOOD = f"""WITH {FEATURES_CTE},
+ll AS (
+  SELECT lgamma({_R} + frequency) - lgamma({_R}) + {_R} * ln({_ALPHA})
+         + lgamma({_A} + {_B}) + lgamma({_B} + frequency) - lgamma({_B})
+         - lgamma({_A} + {_B} + frequency)
+         + ln(pow({_ALPHA} + T_weekly, -({_R} + frequency))
+              + CASE WHEN frequency > 0 THEN {_A} / ({_B} + frequency - 1)
+                     * pow({_ALPHA} + recency_cltv_weekly, -({_R} + frequency)) ELSE 0 END) AS l
+  FROM feats
+  WHERE frequency IS NOT NULL AND recency_cltv_weekly IS NOT NULL AND T_weekly IS NOT NULL
+)
+SELECT count(*) AS n_customers, sum(l) AS log_likelihood, avg(l) AS mean_log_likelihood FROM ll"""
+
+GAMMA_GAMMA_LOG_LIKELIHOOD = f"""WITH {FEATURES_CTE},
+ll AS (
+  SELECT lgamma({_P} * frequency + {_Q}) - lgamma({_P} * frequency) - lgamma({_Q})
+         + {_Q} * ln({_V}) + ({_P} * frequency - 1) * ln(monetary_cltv_avg)
+         + {_P} * frequency * ln(frequency)
+         - ({_P} * frequency + {_Q}) * ln(frequency * monetary_cltv_avg + {_V}) AS l
+  FROM feats WHERE monetary_cltv_avg IS NOT NULL AND monetary_cltv_avg > 0
+)
+SELECT count(*) AS n_customers, sum(l) AS log_likelihood, avg(l) AS mean_log_likelihood FROM ll"""
+
+EXPECTED_ORDER_VALUE = f"""WITH {FEATURES_CTE}
+SELECT customer_id, {_P} * ({_V} + frequency * monetary_cltv_avg) / ({_P} * frequency + {_Q} - 1)
+       AS exp_average_value FROM feats"""
+
+_SERIES_TERMS = 1500
+
+
+def _expected_cte(horizons: list[tuple[int, float]]) -> str:
+    """E(h) per customer and horizon: Euler-form hypergeometric series by cumulative log ratios."""
+    values = ", ".join(f"({i}, {h!r})" for i, h in horizons)
+    big_a, big_b = f"({_A} + {_B} - 1 - {_R})", f"({_A} - 1)"
+    return f""",
+hz AS (SELECT * FROM (VALUES {values}) t(hid, h)),
+base AS (
+  SELECT customer_id, frequency, recency_cltv_weekly, T_weekly, monetary_cltv_avg,
+         {_A} + {_B} + frequency - 1 AS c,
+         1 + CASE WHEN frequency > 0 THEN {_A} / ({_B} + frequency - 1)
+                  * exp(({_R} + frequency) * (ln({_ALPHA} + T_weekly) - ln({_ALPHA} + recency_cltv_weekly)))
+             ELSE 0 END AS d
+  FROM feats
+),
+zs AS (SELECT customer_id, c, d, hid, h / ({_ALPHA} + T_weekly + h) AS z FROM base, hz),
+ratios AS (
+  SELECT customer_id, hid, j,
+         ln(z) + ln({big_a} + j) + ln({big_b} + j) - ln(c + j) - ln(j + 1) AS lr
+  FROM zs, range(0, {_SERIES_TERMS}) r(j)
+),
+terms AS (
+  SELECT customer_id, hid,
+         exp(sum(lr) OVER (PARTITION BY customer_id, hid ORDER BY j
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS u
+  FROM ratios
+),
+series AS (SELECT customer_id, hid, 1 + sum(u) AS f FROM terms GROUP BY customer_id, hid),
+expected AS (
+  SELECT zs.customer_id, zs.hid,
+         c / ({_A} - 1) * (1 - pow(1 - z, {_A} - 1) * f) / d AS e
+  FROM zs JOIN series USING (customer_id, hid)
+)"""
+
+
+EXPECTED_PURCHASES = f"""WITH {FEATURES_CTE}{_expected_cte([(1, 1.0), (2, 4.0)])}
+SELECT customer_id, max(e) FILTER (WHERE hid = 1) AS exp_1_week,
+       max(e) FILTER (WHERE hid = 2) AS exp_4_week
+FROM expected GROUP BY customer_id"""
+
+SALES_FORECAST = f"""WITH {FEATURES_CTE}{_expected_cte([(1, 12.0), (2, 24.0)])}
+SELECT customer_id, max(e) FILTER (WHERE hid = 1) AS exp_sales_3_month,
+       max(e) FILTER (WHERE hid = 2) AS exp_sales_6_month
+FROM expected GROUP BY customer_id"""
+
+_MONTH_WEEKS = 4.345
+
+CLV_CTE = FEATURES_CTE + _expected_cte([(i, i * _MONTH_WEEKS) for i in range(1, 7)]) + f""",
+discounted AS (
+  SELECT customer_id,
+         sum((e - coalesce(prev, 0)) / pow(1.01, hid)) AS s
+  FROM (SELECT customer_id, hid, e, lag(e) OVER (PARTITION BY customer_id ORDER BY hid) AS prev
+        FROM expected)
+  GROUP BY customer_id
+),
+clv AS (
+  SELECT feats.customer_id,
+         {_P} * ({_V} + frequency * monetary_cltv_avg) / ({_P} * frequency + {_Q} - 1) * s AS clv
+  FROM feats JOIN discounted USING (customer_id)
+)"""
+
+CUSTOMER_LIFETIME_VALUE = f"WITH {CLV_CTE} SELECT customer_id, clv FROM clv"
+
+_TIERS_CTE = CLV_CTE + """,
+tier_edges AS (SELECT quantile_cont(clv, [0.25, 0.5, 0.75]) AS q FROM clv),
+tiers AS (
+  SELECT customer_id, clv,
+         CASE WHEN clv IS NULL THEN NULL
+              ELSE ['D', 'C', 'B', 'A'][1 + CAST(clv > q[1] AS INTEGER) + CAST(clv > q[2] AS INTEGER)
+                                         + CAST(clv > q[3] AS INTEGER)] END AS segment
+  FROM clv, tier_edges
+)"""
+
+CLV_TIERS = f"WITH {_TIERS_CTE} SELECT customer_id, clv, segment FROM tiers"
+
+CLV_TIER_SUMMARY = f"""WITH {_TIERS_CTE},
+labels AS (SELECT * FROM (VALUES ('D', 1), ('C', 2), ('B', 3), ('A', 4)) t(segment, o))
+SELECT labels.segment, count(tiers.customer_id) AS n, avg(clv) AS clv_mean,
+       min(clv) AS clv_min, max(clv) AS clv_max
+FROM labels LEFT JOIN tiers USING (segment) GROUP BY labels.segment, o ORDER BY o"""
+
+TOP_BY_CLV = f"""WITH {_TIERS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY clv DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, clv, segment
+FROM tiers WHERE clv IS NOT NULL ORDER BY clv DESC, customer_id LIMIT 20"""
+
+CLV_BY_RFM_SEGMENT = (
+    "WITH "
+    + VALID_SHOPPERS_CTE
+    + SEGMENTED_CTE[len(VALID_SHOPPERS_CTE):]
+    + CLV_CTE[len(VALID_SHOPPERS_CTE):]
+    + """,
+joined AS (
+  SELECT clv.customer_id, clv.clv, segmented.segment
+  FROM clv JOIN segmented ON segmented.master_id = clv.customer_id
+  WHERE clv.clv IS NOT NULL AND segmented.segment IS NOT NULL
+)
+SELECT segment, count(*) AS n_customers, avg(clv) AS clv_mean, sum(clv) AS clv_sum,
+       sum(clv) / (SELECT sum(clv) FROM joined) AS clv_share
+FROM joined GROUP BY segment ORDER BY segment"""
+)
+
+
+def _frequency_calibration() -> str:
+    probs = []
+    for k in range(7):
+        n_k = (
+            f"exp(lgamma({_R} + {k}) - lgamma({_R}) - lgamma({k + 1}) "
+            f"+ {_R} * ln(1 - w) + {k} * ln(w))"
+        )
+        beta_k = f"exp(lgamma({_B} + {k}) - lgamma({_B}) + lgamma({_A} + {_B}) - lgamma({_A} + {_B} + {k}))"
+        if k == 0:
+            probs.append(f"{beta_k} * {n_k}")
+        else:
+            shifted = (
+                f"exp(lgamma({_A} + 1) + lgamma({_B} + {k} - 1) - lgamma({_A} + {_B} + {k}) "
+                f"- lgamma({_A}) - lgamma({_B}) + lgamma({_A} + {_B}))"
+            )
+            cum = " + ".join(
+                f"exp(lgamma({_R} + {j}) - lgamma({_R}) - lgamma({j + 1}) + {_R} * ln(1 - w) + {j} * ln(w))"
+                for j in range(k)
+            )
+            probs.append(f"{beta_k} * {n_k} + {shifted} * (1 - ({cum}))")
+    cols = ", ".join(f"sum({p}) AS e{k}" for k, p in enumerate(probs))
+    rows = " UNION ALL ".join(
+        f"SELECT {k} AS k, (SELECT count(*) FROM obs WHERE least(frequency, 7) = {k}) AS n_actual, "
+        + (f"e{k}" if k < 7 else "n - (" + " + ".join(f"e{j}" for j in range(7)) + ")")
+        + " AS n_expected FROM expected_counts"
+        for k in range(8)
+    )
+    return f"""WITH {FEATURES_CTE},
+obs AS (SELECT frequency, T_weekly, T_weekly / ({_ALPHA} + T_weekly) AS w FROM feats
+        WHERE frequency IS NOT NULL AND T_weekly IS NOT NULL),
+expected_counts AS (SELECT count(*) AS n, {cols} FROM obs)
+{rows}"""
+
+
+FREQUENCY_CALIBRATION = _frequency_calibration()

@@ -22,6 +22,7 @@ def spark():
         shuffle_partitions=8,
         conf={
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "6g",
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.patronage.output.dir": os.path.join(scratch, "tables"),
         },
