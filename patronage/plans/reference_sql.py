@@ -605,3 +605,162 @@ expected_counts AS (SELECT count(*) AS n, {cols} FROM obs)
 
 
 FREQUENCY_CALIBRATION = _frequency_calibration()
+
+CURRENT_ORDERS_CTE = """
+cur AS (
+  SELECT order_id, master_id, order_ts, ingested_at, channel, store_code, amount, items, categories
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn
+        FROM purchases)
+  WHERE rn = 1
+)"""
+
+DEDUP_PURCHASES = f"WITH {CURRENT_ORDERS_CTE} SELECT * FROM cur"
+
+VALIDATE_PURCHASES = """
+SELECT DISTINCT order_id, ingested_at, reason FROM (
+  SELECT order_id, ingested_at,
+         CASE WHEN amount IS NULL THEN 'missing_amount'
+              WHEN amount < 0 THEN 'bad_amount'
+              WHEN items < 1 OR len(categories) <> items THEN 'bad_items'
+              WHEN ingested_at < order_ts THEN 'time_order'
+              WHEN channel = 'store' AND store_code IS NULL THEN 'missing_store' END AS reason
+  FROM purchases
+) WHERE reason IS NOT NULL"""
+
+
+def _order_snapshot_ctes(s: str = "", until: str | None = None) -> str:
+    """CTEs o{s} (kept orders) and snap{s} (one snapshot row per customer)."""
+    keep = f" AND CAST(order_ts AS DATE) <= DATE '{until}'" if until else ""
+    return f""",
+o{s} AS (
+  SELECT *, CAST(order_ts AS DATE) AS d, channel <> 'store' AS online FROM cur
+  WHERE master_id IS NOT NULL{keep}
+),
+totals{s} AS (
+  SELECT master_id,
+         first(channel ORDER BY order_ts DESC, order_id DESC) AS last_order_channel,
+         min(d) AS first_order_date, max(d) AS last_order_date,
+         max(d) FILTER (WHERE online) AS last_order_date_online,
+         max(d) FILTER (WHERE NOT online) AS last_order_date_offline,
+         CAST(count(*) FILTER (WHERE online) AS DOUBLE) AS order_num_total_ever_online,
+         CAST(count(*) FILTER (WHERE NOT online) AS DOUBLE) AS order_num_total_ever_offline,
+         CAST(coalesce(sum(CAST(amount AS DECIMAL(38, 6))) FILTER (WHERE NOT online), 0) AS DOUBLE)
+           AS customer_value_total_ever_offline,
+         CAST(coalesce(sum(CAST(amount AS DECIMAL(38, 6))) FILTER (WHERE online), 0) AS DOUBLE)
+           AS customer_value_total_ever_online
+  FROM o{s} GROUP BY master_id
+),
+cats{s} AS (
+  SELECT master_id, '[' || array_to_string(list_sort(list(DISTINCT upper(trim(c)))), ', ') || ']' AS names
+  FROM o{s}, unnest(categories) u(c)
+  WHERE c IS NOT NULL AND d > (SELECT max(d) FROM o{s}) - INTERVAL 12 MONTH
+  GROUP BY master_id
+),
+snap{s} AS (
+  SELECT t.master_id, last_order_channel, first_order_date, last_order_date,
+         last_order_date_online, last_order_date_offline,
+         order_num_total_ever_online, order_num_total_ever_offline,
+         customer_value_total_ever_offline, customer_value_total_ever_online,
+         coalesce(names, '[]') AS interested_in_categories_12
+  FROM totals{s} t LEFT JOIN cats{s} USING (master_id)
+)"""
+
+
+SNAPSHOT_FROM_PURCHASES = f"WITH {CURRENT_ORDERS_CTE}{_order_snapshot_ctes()} SELECT * FROM snap"
+
+
+def _rfm_chain(snap: str, s: str) -> str:
+    """CTEs scoring and segmenting snapshot table ``snap`` into segmented{s}."""
+    return f""",
+metrics{s} AS (
+  SELECT master_id,
+         CAST((SELECT max(last_order_date) FROM {snap}) + 2 - last_order_date AS INTEGER) AS recency,
+         order_num_total_ever_online + order_num_total_ever_offline AS frequency,
+         customer_value_total_ever_offline + customer_value_total_ever_online AS monetary
+  FROM {snap}
+),
+edges{s} AS (
+  SELECT quantile_cont(CAST(recency AS DOUBLE), [0.2, 0.4, 0.6, 0.8]) AS re,
+         quantile_cont(CAST(monetary AS DOUBLE), [0.2, 0.4, 0.6, 0.8]) AS me
+  FROM metrics{s}
+),
+franked{s} AS (
+  SELECT master_id, row_number() OVER (ORDER BY frequency, master_id) AS i, count(*) OVER () AS n
+  FROM metrics{s} WHERE frequency IS NOT NULL
+),
+scores{s} AS (
+  SELECT m.*,
+         6 - ({_edge_bin("m.recency", "e.re")}) AS recency_score,
+         {_rank_bin("f.i", "f.n", 5)} AS frequency_score,
+         {_edge_bin("m.monetary", "e.me")} AS monetary_score
+  FROM metrics{s} m CROSS JOIN edges{s} e LEFT JOIN franked{s} f USING (master_id)
+),
+coded{s} AS (
+  SELECT *, CAST(recency_score AS VARCHAR) || CAST(frequency_score AS VARCHAR) AS RF_SCORE
+  FROM scores{s}
+),
+segmented{s} AS (SELECT *, {_GRID_CASE} AS segment FROM coded{s})"""
+
+
+RFM_FROM_PURCHASES = (
+    f"WITH {CURRENT_ORDERS_CTE}{_order_snapshot_ctes()}{_rfm_chain('snap', '')}"
+    """
+SELECT master_id, recency, frequency, monetary, recency_score, frequency_score, monetary_score,
+       segment FROM segmented"""
+)
+
+SEGMENT_MIGRATION = (
+    f"WITH {CURRENT_ORDERS_CTE}{_order_snapshot_ctes('_1', '2023-12-31')}{_rfm_chain('snap_1', '_1')}"
+    f"{_order_snapshot_ctes('_2')}{_rfm_chain('snap_2', '_2')}"
+    """
+SELECT coalesce(b.segment, 'absent') AS segment_before, a.segment AS segment_after,
+       count(*) AS n_customers
+FROM segmented_2 a LEFT JOIN segmented_1 b USING (master_id)
+GROUP BY 1, 2 ORDER BY 1, 2"""
+)
+
+REFRESH_SNAPSHOT_UPSERT = (
+    f"WITH {VALID_SHOPPERS_CTE}, {CURRENT_ORDERS_CTE},"
+    """
+fresh AS (
+  SELECT *, CAST(order_ts AS DATE) AS d, channel <> 'store' AS online FROM cur
+  WHERE master_id IS NOT NULL AND CAST(order_ts AS DATE) > (SELECT max(last_order_date) FROM valid)
+),
+new AS (
+  SELECT master_id,
+         first(channel ORDER BY order_ts DESC, order_id DESC) AS n_channel,
+         min(d) AS n_first, max(d) AS n_last,
+         max(d) FILTER (WHERE online) AS n_last_on, max(d) FILTER (WHERE NOT online) AS n_last_off,
+         CAST(count(*) FILTER (WHERE online) AS DOUBLE) AS n_on,
+         CAST(count(*) FILTER (WHERE NOT online) AS DOUBLE) AS n_off,
+         CAST(coalesce(sum(CAST(amount AS DECIMAL(38, 6))) FILTER (WHERE NOT online), 0) AS DOUBLE) AS v_off,
+         CAST(coalesce(sum(CAST(amount AS DECIMAL(38, 6))) FILTER (WHERE online), 0) AS DOUBLE) AS v_on
+  FROM fresh GROUP BY master_id
+)
+SELECT coalesce(v.master_id, n.master_id) AS master_id,
+       v.order_channel,
+       CASE WHEN n.master_id IS NULL THEN v.last_order_channel ELSE n.n_channel END AS last_order_channel,
+       CASE WHEN v.master_id IS NOT NULL THEN v.first_order_date ELSE n.n_first END AS first_order_date,
+       CASE WHEN n.master_id IS NULL THEN v.last_order_date
+            ELSE coalesce(greatest(v.last_order_date, n.n_last), n.n_last, v.last_order_date) END
+         AS last_order_date,
+       CASE WHEN n.master_id IS NULL THEN v.last_order_date_online
+            ELSE coalesce(greatest(v.last_order_date_online, n.n_last_on), n.n_last_on,
+                          v.last_order_date_online) END AS last_order_date_online,
+       CASE WHEN n.master_id IS NULL THEN v.last_order_date_offline
+            ELSE coalesce(greatest(v.last_order_date_offline, n.n_last_off), n.n_last_off,
+                          v.last_order_date_offline) END AS last_order_date_offline,
+       CASE WHEN n.master_id IS NULL THEN v.order_num_total_ever_online
+            ELSE coalesce(v.order_num_total_ever_online, 0) + n.n_on END AS order_num_total_ever_online,
+       CASE WHEN n.master_id IS NULL THEN v.order_num_total_ever_offline
+            ELSE coalesce(v.order_num_total_ever_offline, 0) + n.n_off END AS order_num_total_ever_offline,
+       CASE WHEN n.master_id IS NULL THEN v.customer_value_total_ever_offline
+            ELSE coalesce(v.customer_value_total_ever_offline, 0) + n.v_off END
+         AS customer_value_total_ever_offline,
+       CASE WHEN n.master_id IS NULL THEN v.customer_value_total_ever_online
+            ELSE coalesce(v.customer_value_total_ever_online, 0) + n.v_on END
+         AS customer_value_total_ever_online,
+       CASE WHEN v.master_id IS NOT NULL THEN v.interested_in_categories_12 ELSE '[]' END
+         AS interested_in_categories_12
+FROM valid v FULL OUTER JOIN new n ON v.master_id = n.master_id"""
+)
