@@ -764,3 +764,19 @@ SELECT coalesce(v.master_id, n.master_id) AS master_id,
          AS interested_in_categories_12
 FROM valid v FULL OUTER JOIN new n ON v.master_id = n.master_id"""
 )
+
+PURCHASE_STREAM_TOTALS = f"""WITH {CURRENT_ORDERS_CTE}
+SELECT master_id, count(*) AS n_orders, count(*) FILTER (WHERE channel <> 'store') AS online_orders,
+       CAST(coalesce(sum(CAST(amount AS DECIMAL(38, 6))), 0) AS DOUBLE) AS total_amount,
+       min(order_ts) AS first_order_ts, max(order_ts) AS last_order_ts
+FROM cur WHERE master_id IS NOT NULL GROUP BY master_id"""
+
+STREAM_DAILY_CHANNEL_REVENUE = f"""WITH {CURRENT_ORDERS_CTE}
+SELECT CAST(order_ts AS DATE) AS order_day, channel, count(*) AS n_orders,
+       CAST(coalesce(sum(CAST(amount AS DECIMAL(38, 6))), 0) AS DOUBLE) AS revenue
+FROM cur GROUP BY 1, 2"""
+
+STREAM_NEW_CUSTOMERS = f"""WITH {CURRENT_ORDERS_CTE},
+firsts AS (SELECT master_id, min(CAST(order_ts AS DATE)) AS order_day FROM cur
+           WHERE master_id IS NOT NULL GROUP BY master_id)
+SELECT order_day, count(*) AS new_customers FROM firsts GROUP BY order_day"""
