@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,8 +96,10 @@ def rfm_scores(df: DataFrame, key: str = C.KEY, k: int = SCORES) -> DataFrame:
 
     Recency and monetary edges come from one aggregate and raise
     :class:`~patronage.operators.binning.DuplicateEdgesError` if they repeat.
-    Frequency is binned by its rank on (frequency, key).
+    Frequency is binned by its rank on (frequency, key).  The metrics are
+    persisted first: the edge aggregate and the rank read them several times.
     """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     edges = quantile_edges(df, ["recency", "monetary"], k)
     for column, e in edges.items():
         check_edges(column, e)
@@ -112,6 +115,41 @@ def rfm_scores(df: DataFrame, key: str = C.KEY, k: int = SCORES) -> DataFrame:
     ).drop("__freq_rank", "__n")
 
 
+def approx_rfm_scores(df: DataFrame, k: int = SCORES, accuracy: int = 10_000) -> DataFrame:
+    """Recency and monetary scores from approximate quantile edges, for very large tables.
+
+    Each interior edge is a value of the column whose rank is within
+    ``n / accuracy`` of the exact position (a mergeable sketch per task, so
+    memory stays bounded whatever the number of distinct values).  A score can
+    differ from the exact one only for values between an approximate and the
+    exact edge, and then by one.
+    """
+    probs = [i / k for i in range(1, k)]
+    row = df.agg(
+        F.min(F.col("recency").cast("double")).alias("r_lo"),
+        F.max(F.col("recency").cast("double")).alias("r_hi"),
+        F.percentile_approx(F.col("recency").cast("double"), probs, accuracy).alias("r_q"),
+        F.min("monetary").alias("m_lo"),
+        F.max("monetary").alias("m_hi"),
+        F.percentile_approx(F.col("monetary"), probs, accuracy).alias("m_q"),
+    ).first()
+    edges = {}
+    for name, prefix in (("recency", "r"), ("monetary", "m")):
+        if row[f"{prefix}_q"] is None:
+            edges[name] = [None] * (k + 1)
+        else:
+            edges[name] = [row[f"{prefix}_lo"], *row[f"{prefix}_q"], row[f"{prefix}_hi"]]
+        check_edges(name, edges[name])
+    return df.withColumns(
+        {
+            "recency_score": (
+                F.lit(k + 1) - bin_by_edges(F.col("recency"), edges["recency"])
+            ).cast("int"),
+            "monetary_score": bin_by_edges(F.col("monetary"), edges["monetary"]),
+        }
+    )
+
+
 def rf_code(recency_score: Column, frequency_score: Column) -> Column:
     """Two-character code: recency digit then frequency digit; null if either is null."""
     return F.concat(recency_score.cast("string"), frequency_score.cast("string"))

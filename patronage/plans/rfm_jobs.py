@@ -45,6 +45,15 @@ def rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def approx_rfm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recency and monetary quintile scores from approximate edges (one bounded-memory pass)."""
+    from patronage.operators.rfm import approx_rfm_scores as approx_scores
+
+    return approx_scores(metrics_of(valid_snapshot(spark, base_dir))).select(
+        C.KEY, "recency_score", "monetary_score"
+    )
+
+
 def rfm_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Recency-frequency code and segment name of every valid customer."""
     return segmented_snapshot(spark, base_dir).select(C.KEY, "RF_SCORE", "segment")

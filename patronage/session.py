@@ -66,10 +66,27 @@ def durable(df: DataFrame) -> DataFrame:
     memory-and-disk persist of the same physical plan.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # Persist first so the checkpoint write does not compute the plan twice.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist()
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it arrives in fewer partitions.
+
+    Large inputs already have many partitions and pass through unchanged; a
+    small input read from one file would otherwise run as a single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables.
 

@@ -33,6 +33,8 @@ def read_csv(
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(text_schema)
         .csv(path)
     )
@@ -44,9 +46,18 @@ def read_csv(
         else:
             cleaned = F.when(F.trim(c).isin(list(missing_tokens)), None).otherwise(F.trim(c))
             cols.append(cleaned.cast(f.dataType).alias(f.name))
+    # Text keeps its blanks; other columns are cast after missing tokens become null.
     return raw.select(*cols)
 
 
 def export_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
     """Write ``columns`` of ``df`` as a headed CSV folder at the new path ``path``."""
-    df.select(*columns).write.mode("errorifexists").option("header", True).csv(path)
+    (
+        df.select(*columns)
+        .write.mode("errorifexists")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from patronage import config as C
+from patronage.session import durable
 from patronage.sources.tables import read_table
 
 PURCHASES_SCHEMA = T.StructType(
@@ -146,6 +147,11 @@ def snapshot_from_orders(current: DataFrame, until=None, interest_months: int =
     orders = current.where(F.col(C.KEY).isNotNull())
     if until is not None:
         orders = orders.where(_day() <= F.lit(until).cast("date"))
+    # Totals, categories and the latest day all read the kept orders:
+    # materialise them once instead of de-duplicating the log three times.
+    orders = durable(
+        orders.select(C.KEY, C.ORDER_ID, C.ORDER_TS, C.ORDER_CHANNEL, C.AMOUNT, C.ORDER_CATEGORIES)
+    )
     totals = customer_order_totals(orders)
     latest = orders.select(F.max(_day())).scalar()
     interest = category_interest(orders, F.add_months(latest, -interest_months))

@@ -6,6 +6,7 @@ import datetime
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("shoppers", "segment_rules", "orders", "purchases")
@@ -25,6 +26,8 @@ def _value(v):
         return None
     if isinstance(v, (list, tuple)):
         return tuple(v)
+    if isinstance(v, np.ndarray):
+        return tuple(v.tolist())
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
     if isinstance(v, datetime.datetime) and v.time() == datetime.time(0):

@@ -153,3 +153,43 @@ def test_prepare_is_idempotent(spark, data_root):
     twice = prepare_customers(once)
     assert once.schema == twice.schema
     assert once.exceptAll(twice).count() == 0
+
+
+def test_approx_scores_differ_only_near_edges(spark, data_root):
+    from patronage.operators.rfm import approx_rfm_scores, rfm_metrics, rfm_scores
+    from patronage.sources.snapshot import load_shoppers
+
+    metrics = rfm_metrics(load_shoppers(spark, f"{data_root}/sf0.01").valid).cache()
+    exact = {r["master_id"]: r for r in rfm_scores(metrics).collect()}
+    approx = {r["master_id"]: r for r in approx_rfm_scores(metrics).collect()}
+    n = len(exact)
+    assert set(exact) == set(approx)
+    for name in ("recency_score", "monetary_score"):
+        differing = [k for k in exact if exact[k][name] != approx[k][name]]
+        assert all(abs(exact[k][name] - approx[k][name]) == 1 for k in differing)
+        assert len(differing) <= 0.01 * n
+
+
+@pytest.mark.parametrize("collect_limit,buckets", [(50, 8), (20_000, 1024)])
+def test_exact_quantiles_by_selection_match_numpy(spark, monkeypatch, collect_limit, buckets):
+    import numpy as np
+
+    from patronage.functions import stats
+
+    monkeypatch.setattr(stats, "COLLECT_LIMIT", collect_limit)
+    monkeypatch.setattr(stats, "BUCKETS", buckets)
+    rng = np.random.default_rng(5)
+    n = 3001
+    heavy = np.round(rng.lognormal(3, 2, n), 2)
+    heavy[: n // 3] = 12.5  # one value holding a third of the rows
+    heavy[7] = 1e9
+    small = rng.integers(0, 5, n).astype(float)
+    rows = [(float(x), float(y) if i % 11 else None) for i, (x, y) in enumerate(zip(heavy, small))]
+    df = spark.createDataFrame(rows, "h double, s double").repartition(3)
+    probs = [0.0, 0.01, 0.2, 0.25, 0.5, 0.9, 0.99, 1.0]
+    got = stats.exact_quantiles(df, ["h", "s"], probs, distinct_limit=0)
+    s_values = np.array([r[1] for r in rows if r[1] is not None])
+    assert np.allclose(got["h"], np.quantile(heavy, probs), rtol=1e-12)
+    assert np.allclose(got["s"], np.quantile(s_values, probs), rtol=1e-12)
+    empty = spark.createDataFrame([(None,)], "h double")
+    assert stats.exact_quantiles(empty, ["h"], [0.5], distinct_limit=0) == {"h": [None]}
