@@ -780,3 +780,93 @@ STREAM_NEW_CUSTOMERS = f"""WITH {CURRENT_ORDERS_CTE},
 firsts AS (SELECT master_id, min(CAST(order_ts AS DATE)) AS order_day FROM cur
            WHERE master_id IS NOT NULL GROUP BY master_id)
 SELECT order_day, count(*) AS new_customers FROM firsts GROUP BY order_day"""
+
+_RAW_COLUMNS = [(c, "double" if t == "double" else "string") for c, t in _SHOPPER_COLUMNS]
+
+PROFILE_REPORT = " UNION ALL ".join(
+    (
+        f"SELECT '{c}' AS column_name, {i + 1} AS position, '{t}' AS data_type, count(*) AS n_rows, "
+        f"count(*) - count({c}) AS n_null, "
+        + (
+            f"avg({c}) AS mean, stddev_samp({c}) AS std, min({c}) AS min, "
+            f"quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, "
+            f"quantile_cont({c}, 0.75) AS p75, max({c}) AS max"
+            if t == "double"
+            else "CAST(NULL AS DOUBLE) AS mean, CAST(NULL AS DOUBLE) AS std, CAST(NULL AS DOUBLE) AS min, "
+            "CAST(NULL AS DOUBLE) AS p25, CAST(NULL AS DOUBLE) AS p50, CAST(NULL AS DOUBLE) AS p75, "
+            "CAST(NULL AS DOUBLE) AS max"
+        )
+        + " FROM shoppers"
+    )
+    for i, (c, t) in enumerate(_RAW_COLUMNS)
+)
+
+PROFILE_SNAPSHOT_JOB = PROFILE_REPORT
+
+PROJECT_RENAME = f"""WITH {PREPARED_CTE}
+SELECT master_id AS customer_id, first_order_date, last_order_date, total_order, total_value FROM prepared"""
+
+CHANNEL_TOTALS = f"WITH {PREPARED_CTE} SELECT master_id, total_order, total_value FROM prepared"
+
+PARSE_DATE_COLUMNS = f"""
+SELECT master_id, order_channel, last_order_channel,
+       {_strict_date("first_order_date")} AS first_order_date,
+       {_strict_date("last_order_date")} AS last_order_date,
+       {_strict_date("last_order_date_online")} AS last_order_date_online,
+       {_strict_date("last_order_date_offline")} AS last_order_date_offline,
+       order_num_total_ever_online, order_num_total_ever_offline,
+       customer_value_total_ever_offline, customer_value_total_ever_online,
+       interested_in_categories_12
+FROM shoppers"""
+
+ELAPSED_DAYS_WEEKS = f"""WITH {VALID_SHOPPERS_CTE}
+SELECT master_id, CAST(last_order_date - first_order_date AS INTEGER) AS active_days,
+       CAST(last_order_date - first_order_date AS DOUBLE) / 7 AS active_weeks,
+       CAST((SELECT max(last_order_date) FROM valid) + 2 - last_order_date AS INTEGER)
+         AS days_since_last_order
+FROM valid"""
+
+AVERAGE_ORDER_VALUE = f"""WITH {PREPARED_CTE}
+SELECT master_id, CASE WHEN total_order = 0 THEN NULL ELSE total_value / total_order END
+       AS average_order_value FROM prepared"""
+
+RF_CODE = f"WITH {SEGMENTED_CTE} SELECT master_id, RF_SCORE FROM segmented"
+
+FILTER_RF_CODE = f"""WITH {SEGMENTED_CTE}
+SELECT master_id, RF_SCORE, segment, recency, frequency, monetary FROM segmented WHERE RF_SCORE = '55'"""
+
+FILTER_REPEAT_BUYERS = f"""WITH {PREPARED_CTE}
+SELECT master_id, total_order, total_value FROM prepared WHERE total_order > 1"""
+
+FILTER_CATEGORY = f"""WITH {VALID_SHOPPERS_CTE}
+SELECT master_id, interested_in_categories_12 FROM valid
+WHERE contains(interested_in_categories_12, 'COCUK') OR contains(interested_in_categories_12, 'ERKEK')"""
+
+FILTER_SEGMENTS = f"""WITH {SEGMENTED_CTE}
+SELECT master_id, segment FROM segmented
+WHERE segment IN ('hibernating', 'cant_loose', 'new_customers')"""
+
+JOIN_CUSTOMER_ATTRIBUTES = f"""WITH {SEGMENTED_CTE}
+SELECT s.master_id, s.segment, v.interested_in_categories_12
+FROM segmented s JOIN valid v ON s.master_id IS NOT DISTINCT FROM v.master_id"""
+
+JOIN_CLV = f"""WITH {CLV_CTE}
+SELECT feats.customer_id, recency_cltv_weekly, T_weekly, frequency, monetary_cltv_avg, clv.clv
+FROM feats LEFT JOIN clv USING (customer_id)"""
+
+VALUE_COUNTS = f"""WITH {SEGMENTED_CTE}
+SELECT segment, count(*) AS n FROM segmented WHERE segment IS NOT NULL
+GROUP BY segment ORDER BY n DESC, segment"""
+
+EXACT_QUANTILES = f"WITH {PREPARED_CTE} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {p} AS percentile, quantile_cont({c}, {p}) AS value FROM prepared"
+    for c in _NUMERIC
+    for p in (0.01, 0.5, 0.99)
+)
+
+SORT_CUSTOMERS = f"""WITH {FEATURES_CTE}{_expected_cte([(2, 24.0)])}
+SELECT customer_id, e AS exp_sales_6_month FROM expected"""
+
+HEAD_ROWS = "SELECT * FROM shoppers ORDER BY master_id LIMIT 10"
+
+TAIL_ROWS = "SELECT * FROM (SELECT * FROM shoppers ORDER BY master_id DESC LIMIT 10) ORDER BY master_id"
