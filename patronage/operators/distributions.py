@@ -11,7 +11,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.stats import quantile_column
+from patronage.functions.stats import exact_quantiles
 
 
 def _bins_table(df: DataFrame, column: str, k: int, lo: float, hi: float) -> DataFrame:
@@ -68,27 +68,23 @@ def auto_bin_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:
 def histogram_auto(df: DataFrame, column: str) -> DataFrame:
     """Equal-width histogram whose bin count is chosen from the data."""
     v = F.col(column).cast("double")
-    stats = df.agg(
-        F.count(v).alias("n"),
-        F.min(v).alias("lo"),
-        F.max(v).alias("hi"),
-        quantile_column(v, [0.25, 0.75]).alias("q"),
-    ).first()
+    stats = df.agg(F.count(v).alias("n"), F.min(v).alias("lo"), F.max(v).alias("hi")).first()
     if not stats["n"]:
         return _empty(df)
-    k = auto_bin_count(stats["n"], stats["lo"], stats["hi"], stats["q"][0], stats["q"][1])
+    q1, q3 = exact_quantiles(df, [column], [0.25, 0.75])[column]
+    k = auto_bin_count(stats["n"], stats["lo"], stats["hi"], q1, q3)
     return _bins_table(df, column, k, stats["lo"], stats["hi"])
 
 
 def box_summary(df: DataFrame, column: str, whisker: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (most extreme values within ``whisker`` IQR) and outlier counts.
 
-    One aggregate gives the quartiles (three numbers, brought to the driver);
-    a second applies them as literals.
+    The quartiles (three numbers) come from :func:`exact_quantiles`; one
+    aggregate then applies them as literals.
     """
     v = F.col(column).cast("double")
-    q = df.agg(quantile_column(v, [0.25, 0.5, 0.75]).alias("q")).first()["q"]
-    if q is None:
+    q = exact_quantiles(df, [column], [0.25, 0.5, 0.75])[column]
+    if q[0] is None:
         return df.sparkSession.createDataFrame(
             [(0, None, None, None, None, None, None, 0, 0)],
             "n long, q1 double, median double, q3 double, iqr double, whisker_low double, "

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patronage.functions.stats import quantile_column
+from patronage.functions.stats import exact_quantiles
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType, T.DecimalType)
 
@@ -79,15 +79,27 @@ def table_has_null(df: DataFrame) -> DataFrame:
 _DESCRIBE_PROBS = (0.25, 0.5, 0.75)
 
 
+def _quantile_rows(spark, cols, qs, probs, schema_extra):
+    return spark.createDataFrame(
+        [(c, *[float(v) if v is not None else None for v in qs[c]]) for c in cols], schema_extra
+    )
+
+
 def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of each numeric column.
 
-    Quantiles interpolate linearly at ``(n-1)p``; std is null below two values;
+    Moments come from one aggregate; quartiles from :func:`exact_quantiles`
+    (bounded memory for any number of distinct values).  Quantiles
+    interpolate linearly at ``(n-1)p``; std is null below two values;
     everything but the count is null for a column without values.
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
+    qs = exact_quantiles(df, cols, _DESCRIBE_PROBS)
+    quartiles = _quantile_rows(
+        df.sparkSession, cols, qs, _DESCRIBE_PROBS, "column_name string, p25 double, p50 double, p75 double"
+    )
     row = df.agg(*[_describe_aggs(c, i) for i, c in enumerate(cols)])
-    return row.select(
+    moments = row.select(
         F.inline(
             F.array(
                 *[
@@ -97,9 +109,6 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
                         F.col(f"s{i}.mean").alias("mean"),
                         F.col(f"s{i}.std").alias("std"),
                         F.col(f"s{i}.min").alias("min"),
-                        F.element_at(F.col(f"s{i}.q"), 1).alias("p25"),
-                        F.element_at(F.col(f"s{i}.q"), 2).alias("p50"),
-                        F.element_at(F.col(f"s{i}.q"), 3).alias("p75"),
                         F.col(f"s{i}.max").alias("max"),
                     )
                     for i, c in enumerate(cols)
@@ -107,6 +116,10 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
             )
         )
     )
+    # Both sides have one row per column.
+    return moments.join(quartiles, "column_name").select(
+        "column_name", "n", "mean", "std", "min", "p25", "p50", "p75", "max"
+    )
 
 
 def _describe_aggs(column: str, i: int):
@@ -116,7 +129,6 @@ def _describe_aggs(column: str, i: int):
         F.avg(c).alias("mean"),
         F.stddev_samp(c).alias("std"),
         F.min(c).alias("min"),
-        quantile_column(c, _DESCRIBE_PROBS).alias("q"),
         F.max(c).alias("max"),
     ).alias(f"s{i}")
 
@@ -137,21 +149,10 @@ def describe_percentiles(
     """One row per (column, percentile): the exact interpolated quantile; median always included."""
     cols = list(columns) if columns is not None else numeric_columns(df)
     ps = _with_median(percentiles)
-    row = df.agg(*[quantile_column(c, ps).alias(f"q{i}") for i, c in enumerate(cols)])
-    return row.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.lit(p).alias("percentile"),
-                        F.element_at(F.col(f"q{i}"), j + 1).alias("value"),
-                    )
-                    for i, c in enumerate(cols)
-                    for j, p in enumerate(ps)
-                ]
-            )
-        )
+    qs = exact_quantiles(df, cols, ps)
+    return df.sparkSession.createDataFrame(
+        [(c, p, None if v is None else float(v)) for c in cols for p, v in zip(ps, qs[c])],
+        "column_name string, percentile double, value double",
     )
 
 

@@ -207,22 +207,53 @@ def rfm_segmented(
     return label_segments(rfm_scores(metrics, key=key), rules)
 
 
+def group_quantile_edges(
+    df: DataFrame, group: str, value: str, key: str, probs: Sequence[float], name: str
+) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` at ``probs`` within each group, as an array column.
+
+    The needed order statistics are read off per-group ranks (one global
+    numbering, so a group holding most rows is still split over many tasks);
+    only about two rows per probability and group reach the final aggregate.
+    """
+    ranked = rank_within_groups(df.select(group, key, value), group, value, key, "__r")
+    i = F.col("__r") - F.lit(1)
+    n1 = F.col("__r_n") - F.lit(1)
+    wanted = None
+    aggs = []
+    for j, p in enumerate(probs):
+        pos = n1.cast("double") * F.lit(float(p))
+        lo, hi = F.floor(pos), F.ceil(pos)
+        cond = (i == lo) | (i == hi)
+        wanted = cond if wanted is None else (wanted | cond)
+        aggs += [
+            F.max(F.when(i == lo, F.col(value).cast("double"))).alias(f"__lo{j}"),
+            F.max(F.when(i == hi, F.col(value).cast("double"))).alias(f"__hi{j}"),
+            F.max(pos - lo).alias(f"__f{j}"),
+        ]
+    picked = ranked.where(F.col("__r").isNotNull() & wanted).groupBy(group).agg(*aggs)
+
+    def edge(j: int):
+        lo_v, hi_v, frac = F.col(f"__lo{j}"), F.col(f"__hi{j}"), F.col(f"__f{j}")
+        return F.when((frac == 0) | (lo_v == hi_v), lo_v).otherwise(lo_v + frac * (hi_v - lo_v))
+
+    return picked.select(group, F.array(*[edge(j) for j in range(len(probs))]).alias(name))
+
+
 def rfm_scores_by_group(
     df: DataFrame, group: str, key: str = C.KEY, k: int = SCORES
 ) -> DataFrame:
     """RFM scores computed separately within each ``group`` (for example a channel).
 
-    Edges come from one grouped aggregate (one row per group).  Where a
+    Edges are exact per-group quantiles read from per-group ranks.  Where a
     group's edges for a metric repeat, that metric's score is null for the
     whole group.  Frequency ranks restart in every group.
     """
     probs = [i / k for i in range(k + 1)]
-    edge_table = df.groupBy(group).agg(
-        F.percentile(F.col("recency").cast("double"), F.array(*[F.lit(p) for p in probs])).alias(
-            "__re"
-        ),
-        F.percentile(F.col("monetary"), F.array(*[F.lit(p) for p in probs])).alias("__me"),
-    )
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    recency_edges = group_quantile_edges(df, group, "recency", key, probs, "__re")
+    monetary_edges = group_quantile_edges(df, group, "monetary", key, probs, "__me")
+    edge_table = recency_edges.join(monetary_edges, group, "full_outer")
 
     def distinct_edges(edges: Column) -> Column:
         return F.size(F.array_distinct(edges)) == F.size(edges)

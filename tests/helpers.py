@@ -20,7 +20,7 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _value(v):
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
