@@ -188,10 +188,9 @@ def rules_from_table(rules: DataFrame) -> list[tuple[str, str]]:
     The table is small by nature (one row per segment rule); its size is
     checked before it is brought to the driver.
     """
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"rule table has {n} rows; at most {MAX_RULES} are supported")
-    rows = rules.orderBy("rule_no").select("pattern", "segment").collect()
+    rows = rules.orderBy("rule_no").select("pattern", "segment").limit(MAX_RULES + 1).collect()
+    if len(rows) > MAX_RULES:
+        raise ValueError(f"rule table has more than {MAX_RULES} rows")
     return [(r["pattern"], r["segment"]) for r in rows]
 
 

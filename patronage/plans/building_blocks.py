@@ -27,13 +27,6 @@ from patronage.sources.snapshot import read_shoppers
 SAMPLE_ROWS = 10
 
 
-def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Read a headed snapshot CSV with the explicit schema (written from the stored snapshot first)."""
-    from patronage.plans.snapshot_jobs import snapshot_csv_round_trip
-
-    return snapshot_csv_round_trip(spark, base_dir)
-
-
 def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export an audience's ids as a headed CSV folder and return what was written."""
     from patronage.plans.rfm_jobs import export_audience_ids

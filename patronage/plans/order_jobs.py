@@ -136,7 +136,7 @@ def clv_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
         F.min(F.when(day <= F.lit(cutoff), day)).alias("__first"),
         F.max(F.when(day <= F.lit(cutoff), day)).alias("__last"),
         F.count_if((day > F.lit(cutoff)) & (day <= F.lit(horizon_end))).alias("actual_holdout"),
-    ).where(F.col("x") > 1)
+    ).where(F.col("x") > 0)
     features = durable(
         per_customer.select(
             C.KEY, "x", "actual_holdout",
@@ -145,8 +145,9 @@ def clv_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
             elapsed_weeks(F.lit(as_of), F.col("__first")).alias("T_weekly"),
         )
     )
+    # The model is fitted to repeat buyers; every customer with calibration orders is scored.
     fit = write_table(
-        fit_bgnbd(features).withColumn("penalizer", F.lit(0.001)),
+        fit_bgnbd(features.where(F.col("x") > 1)).withColumn("penalizer", F.lit(0.001)),
         new_output_path(spark, "holdout_bgnbd_params"),
     ).first()
     params = bgnbd.BgNbdParams(fit["r"], fit["alpha"], fit["a"], fit["b"])

@@ -18,8 +18,6 @@ from patronage.operators.rfm import (
     rfm_metrics as metrics_of,
     rfm_scores as scores_of,
     rfm_scores_by_group,
-    rf_code,
-    segment_expression,
 )
 from patronage.plans.common import segmented_snapshot, stored_segment_rules, valid_snapshot
 from patronage.session import new_output_path

@@ -30,16 +30,6 @@ def load_shoppers(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(loaded.valid, new_output_path(spark, "shoppers_typed"))
 
 
-def snapshot_csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export the typed snapshot as a headed CSV folder and read it back with its schema."""
-    from patronage.sources.csv_io import export_csv, read_csv
-
-    typed = valid_snapshot(spark, base_dir)
-    path = new_output_path(spark, "shoppers_csv")
-    export_csv(typed, path, typed.columns)
-    return read_csv(spark, path, typed.schema)
-
-
 def prepare_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid snapshot with typed dates and total orders and spend per customer."""
     return prepare(valid_snapshot(spark, base_dir))

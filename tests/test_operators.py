@@ -193,3 +193,17 @@ def test_exact_quantiles_by_selection_match_numpy(spark, monkeypatch, collect_li
     assert np.allclose(got["s"], np.quantile(s_values, probs), rtol=1e-12)
     empty = spark.createDataFrame([(None,)], "h double")
     assert stats.exact_quantiles(empty, ["h"], [0.5], distinct_limit=0) == {"h": [None]}
+
+
+def test_order_log_laws(spark, data_root):
+    from patronage.sources.order_log import current_orders, read_purchases, refresh_snapshot
+    from patronage.sources.snapshot import load_shoppers
+
+    base = f"{data_root}/odd"
+    log = read_purchases(spark, base)
+    once = current_orders(log)
+    assert once.count() == log.select("order_id").distinct().count()
+    assert current_orders(once).exceptAll(once).count() == 0
+    merged = refresh_snapshot(load_shoppers(spark, base).valid, once).cache()
+    again = refresh_snapshot(merged, once)
+    assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
