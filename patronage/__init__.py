@@ -9,3 +9,12 @@ parameters, quantile edges and other bounded summaries reach the driver.
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs inside Spark tasks (Arrow-batched UDFs, ``mapInPandas``
+# kernels) is shipped with the task by value, so executors need no installed
+# copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
