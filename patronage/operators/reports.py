@@ -76,3 +76,33 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, rank_name: str = "r
     # At most k rows reach this window.
     ranked = top.withColumn(rank_name, F.row_number().over(Window.orderBy(*order_by)))
     return ranked.select(rank_name, *df.columns)
+
+
+def channel_switches(segmented: DataFrame, main: str, latest: str, group: str = "segment") -> DataFrame:
+    """Rows per (group, main channel, latest channel) where the two channels differ.
+
+    Channel text is compared after trimming and lower-casing, so ``' Store'``
+    and ``store`` are one channel; rows with a null channel never switch but
+    count toward their group's size.  ``segment_share`` is the pair's share of
+    all rows of its group.  Counts are combined per partition before the
+    shuffle, and the group total is a window over the grouped table (at most
+    groups x channels^2 rows), never over customer rows.
+    """
+    from pyspark.sql import Window
+
+    per_pair = (
+        segmented.where(F.col(group).isNotNull())
+        .select(
+            group,
+            F.lower(F.trim(F.col(main))).alias("main_channel"),
+            F.lower(F.trim(F.col(latest))).alias("latest_channel"),
+        )
+        .groupBy(group, "main_channel", "latest_channel")
+        .agg(F.count(F.lit(1)).alias("n_customers"))
+    )
+    size = F.sum("n_customers").over(Window.partitionBy(group))
+    return (
+        per_pair.withColumn("segment_share", F.col("n_customers") / size)
+        .where(F.col("main_channel") != F.col("latest_channel"))
+        .orderBy(group, "main_channel", "latest_channel")
+    )

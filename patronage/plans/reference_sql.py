@@ -38,9 +38,10 @@ prepared AS (
   FROM valid
 )"""
 
-METRICS_CTE = VALID_SHOPPERS_CTE + """,
+def _metrics_cte(keep: str = "") -> str:
+    return VALID_SHOPPERS_CTE + f""",
 metrics AS (
-  SELECT master_id, order_channel, interested_in_categories_12,
+  SELECT master_id, order_channel, {keep}interested_in_categories_12,
          CAST((SELECT max(last_order_date) FROM valid) + 2 - last_order_date AS INTEGER) AS recency,
          order_num_total_ever_online + order_num_total_ever_offline AS frequency,
          customer_value_total_ever_offline + customer_value_total_ever_online AS monetary
@@ -48,6 +49,9 @@ metrics AS (
 )"""
 
 
+METRICS_CTE = _metrics_cte()
+
+
 def _edge_bin(value: str, edges: str, k: int = 5) -> str:
     terms = " + ".join(f"CAST({value} > {edges}[{i}] AS INTEGER)" for i in range(1, k))
     return f"CASE WHEN {value} IS NOT NULL THEN 1 + {terms} END"
@@ -60,7 +64,8 @@ def _rank_bin(i: str, n: str, k: int) -> str:
     )
 
 
-SCORES_CTE = METRICS_CTE + f""",
+def _scores_cte(metrics_cte: str) -> str:
+    return metrics_cte + f""",
 edges AS (
   SELECT quantile_cont(CAST(recency AS DOUBLE), [0.2, 0.4, 0.6, 0.8]) AS re,
          quantile_cont(CAST(monetary AS DOUBLE), [0.2, 0.4, 0.6, 0.8]) AS me
@@ -78,6 +83,9 @@ scores AS (
   FROM metrics m CROSS JOIN edges e LEFT JOIN franked f USING (master_id)
 )"""
 
+
+SCORES_CTE = _scores_cte(METRICS_CTE)
+
 # Segment of each recency-frequency code, first match wins.
 _GRID = [
     ("[1-2][1-2]", "hibernating"),
@@ -97,13 +105,18 @@ _GRID_CASE = (
     + " ELSE RF_SCORE END"
 )
 
-SEGMENTED_CTE = SCORES_CTE + f""",
+
+def _segmented_cte(scores_cte: str) -> str:
+    return scores_cte + f""",
 coded AS (
   SELECT *, CAST(recency_score AS VARCHAR) || CAST(frequency_score AS VARCHAR) AS RF_SCORE
   FROM scores
 ),
 segmented AS (SELECT *, {_GRID_CASE} AS segment FROM coded)"""
 
+
+SEGMENTED_CTE = _segmented_cte(SCORES_CTE)
+
 RULE_SEGMENTED_CTE = SCORES_CTE + """,
 coded AS (
   SELECT *, CAST(recency_score AS VARCHAR) || CAST(frequency_score AS VARCHAR) AS RF_SCORE
@@ -359,6 +372,19 @@ SEGMENT_CHANNEL_CROSSTAB = f"""WITH {SEGMENTED_CTE}
 SELECT order_channel, segment, count(*) AS n_customers FROM segmented
 WHERE order_channel IS NOT NULL AND segment IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2"""
 
+CHANNEL_SWITCHERS = f"""WITH {_segmented_cte(_scores_cte(_metrics_cte("last_order_channel, ")))},
+labelled AS (
+  SELECT segment, lower(trim(order_channel)) AS main_channel,
+         lower(trim(last_order_channel)) AS latest_channel
+  FROM segmented WHERE segment IS NOT NULL
+),
+sizes AS (SELECT segment, count(*) AS segment_size FROM labelled GROUP BY 1)
+SELECT l.segment, main_channel, latest_channel, count(*) AS n_customers,
+       count(*) / any_value(s.segment_size) AS segment_share
+FROM labelled l JOIN sizes s USING (segment)
+WHERE main_channel <> latest_channel
+GROUP BY 1, 2, 3 ORDER BY 1, 2, 3"""
+
 CATEGORY_TOKEN_SEGMENT_COUNTS = f"""WITH {SEGMENTED_CTE},
 inner_text AS (
   SELECT master_id, segment,

@@ -205,6 +205,18 @@ def segment_channel_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def channel_switchers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers whose latest order used another channel than their main one, per segment.
+
+    One row per (segment, main channel, latest channel) with the two channels
+    different after case and blank normalisation, with the customers in it
+    and their share of all customers of the segment.  Sizes cross-channel
+    campaigns: who in each segment is drifting from store to app, or back.
+    """
+    segmented = segmented_snapshot(spark, base_dir, keep=[C.CHANNEL, C.LAST_CHANNEL])
+    return reports.channel_switches(segmented, C.CHANNEL, C.LAST_CHANNEL)
+
+
 def category_tokens(column: str):
     """Distinct category tokens of a ``[A, B]`` string: brackets removed, split, trimmed."""
     inner = F.regexp_replace(F.regexp_replace(F.col(column), r"^\[", ""), r"\]$", "")

@@ -14,6 +14,7 @@ from patronage.operators.outliers import cap_outliers
 from patronage.operators.prepare import prepare_customers
 from patronage.operators.ranking import rank_first
 from patronage.operators.rfm import SEGMENT_RULES, segment_expression
+from patronage.operators.reports import channel_switches
 
 
 def values_frame(spark, values, name="x"):
@@ -207,3 +208,17 @@ def test_order_log_laws(spark, data_root):
     merged = refresh_snapshot(load_shoppers(spark, base).valid, once).cache()
     again = refresh_snapshot(merged, once)
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
+
+
+def test_channel_switches_normalise_text_and_count_nulls_in_size(spark):
+    rows = [
+        (1, "a", " Store", "store"),  # same channel after trim and lower case
+        (2, "a", "store", "app_ios"),
+        (3, "a", "STORE", "APP_IOS "),
+        (4, "a", None, "app_ios"),  # null main channel: no switch, but in the size
+        (5, "b", "mobile_web", "desktop_web"),
+        (6, None, "store", "app_ios"),  # no segment: left out
+    ]
+    df = spark.createDataFrame(rows, "k int, segment string, main string, latest string")
+    got = [tuple(r) for r in channel_switches(df, "main", "latest").collect()]
+    assert got == [("a", "store", "app_ios", 2, 0.5), ("b", "mobile_web", "desktop_web", 1, 1.0)]
