@@ -13,12 +13,19 @@ from patronage.operators import bgnbd
 from patronage.operators.lifetime import lifetime_features_from_totals
 from patronage.operators.model_fits import bgnbd_fit as fit_bgnbd
 from patronage.operators.profile import approx_distinct_count
-from patronage.operators.rfm import SEGMENT_RULES, label_segments, rfm_metrics, rfm_scores
+from patronage.operators.rfm import (
+    SEGMENT_RULES,
+    label_segments,
+    rfm_metrics,
+    rfm_scores,
+    rfm_scores_by_group,
+)
 from patronage.plans.clv_jobs import fitted_lifetime_value
 from patronage.plans.common import valid_snapshot
 from patronage.session import durable, new_output_path
 from patronage.sources.order_log import (
     current_orders,
+    month_end_rfm_metrics,
     read_purchases,
     refresh_snapshot,
     snapshot_from_orders,
@@ -105,6 +112,31 @@ def segment_migration(
     )
 
 
+def rfm_segment_trend_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers per RFM segment at every month end of the order log.
+
+    Each month end is scored on its own, as if the snapshot had been rolled
+    up from the orders placed up to that day: quantile edges and frequency
+    ranks are taken within the month end.  ``segment_share`` is the
+    segment's share of the customers at that month end; a month end whose
+    edges repeat cannot be scored and counts its customers under a null
+    segment.  Shows segments growing and shrinking over time.
+    """
+    from pyspark.sql import Window
+
+    current = current_orders(read_purchases(spark, base_dir))
+    metrics = durable(month_end_rfm_metrics(current))
+    scored = label_segments(rfm_scores_by_group(metrics, "month_end"), SEGMENT_RULES)
+    per_segment = scored.groupBy("month_end", "segment").agg(
+        F.count(F.lit(1)).alias("n_customers")
+    )
+    # One row per (month end, segment): the month total is a window over that table.
+    month_total = F.sum("n_customers").over(Window.partitionBy("month_end"))
+    return per_segment.withColumn(
+        "segment_share", F.col("n_customers") / month_total
+    ).orderBy("month_end", "segment")
+
+
 def clv_from_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lifetime value and tiers from the order log, with both models fitted to it."""
     snap = durable(snapshot_of_purchases(spark, base_dir))

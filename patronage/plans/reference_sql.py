@@ -692,6 +692,54 @@ snap{s} AS (
 )"""
 
 
+_QS = "[0.0, 0.2, 0.4, 0.6, 0.8, 1.0]"
+
+RFM_SEGMENT_TREND_MONTHLY = f"""WITH {CURRENT_ORDERS_CTE},
+o AS (
+  SELECT master_id, CAST(order_ts AS DATE) AS d, channel <> 'store' AS online, amount FROM cur
+  WHERE master_id IS NOT NULL AND order_ts IS NOT NULL
+),
+ends AS (
+  SELECT CAST(last_day(m) AS DATE) AS month_end
+  FROM (SELECT unnest(generate_series(date_trunc('month', min(d)), date_trunc('month', max(d)),
+                                      INTERVAL 1 MONTH)) AS m FROM o)
+),
+metrics AS (
+  SELECT e.month_end, o.master_id,
+         CAST(max(max(o.d)) OVER (PARTITION BY e.month_end) + 2 - max(o.d) AS INTEGER) AS recency,
+         CAST(count(*) FILTER (WHERE online) AS DOUBLE)
+           + CAST(count(*) FILTER (WHERE NOT online) AS DOUBLE) AS frequency,
+         CAST(coalesce(sum(CAST(amount AS DECIMAL(38, 6))) FILTER (WHERE NOT online), 0) AS DOUBLE)
+           + CAST(coalesce(sum(CAST(amount AS DECIMAL(38, 6))) FILTER (WHERE online), 0) AS DOUBLE)
+           AS monetary
+  FROM ends e JOIN o ON o.d <= e.month_end
+  GROUP BY e.month_end, o.master_id
+),
+edges AS (
+  SELECT month_end, re6, me6,
+         len(list_distinct(re6)) = 6 AS re_ok, len(list_distinct(me6)) = 6 AS me_ok,
+         list_slice(re6, 2, 5) AS re, list_slice(me6, 2, 5) AS me
+  FROM (SELECT month_end, quantile_cont(CAST(recency AS DOUBLE), {_QS}) AS re6,
+               quantile_cont(monetary, {_QS}) AS me6
+        FROM metrics GROUP BY month_end)
+),
+scores AS (
+  SELECT m.month_end, m.master_id,
+         CASE WHEN e.re_ok THEN 6 - ({_edge_bin("m.recency", "e.re")}) END AS recency_score,
+         {_rank_bin("row_number() OVER (PARTITION BY m.month_end ORDER BY m.frequency, m.master_id)",
+                    "count(*) OVER (PARTITION BY m.month_end)", 5)} AS frequency_score
+  FROM metrics m JOIN edges e USING (month_end)
+),
+coded AS (
+  SELECT *, CAST(recency_score AS VARCHAR) || CAST(frequency_score AS VARCHAR) AS RF_SCORE
+  FROM scores
+),
+segmented AS (SELECT *, {_GRID_CASE} AS segment FROM coded)
+SELECT month_end, segment, count(*) AS n_customers,
+       count(*) / sum(count(*)) OVER (PARTITION BY month_end) AS segment_share
+FROM segmented GROUP BY month_end, segment ORDER BY month_end, segment"""
+
+
 SNAPSHOT_FROM_PURCHASES = f"WITH {CURRENT_ORDERS_CTE}{_order_snapshot_ctes()} SELECT * FROM snap"
 
 

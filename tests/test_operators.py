@@ -222,3 +222,29 @@ def test_channel_switches_normalise_text_and_count_nulls_in_size(spark):
     df = spark.createDataFrame(rows, "k int, segment string, main string, latest string")
     got = [tuple(r) for r in channel_switches(df, "main", "latest").collect()]
     assert got == [("a", "store", "app_ios", 2, 0.5), ("b", "mobile_web", "desktop_web", 1, 1.0)]
+
+
+def test_month_end_metrics_carry_totals_through_quiet_months(spark):
+    from patronage.sources.order_log import month_end_rfm_metrics
+
+    ts = datetime.datetime
+    orders = [
+        (1, "A", ts(2024, 1, 5, 9), "store", 10.0),
+        (2, "A", ts(2024, 3, 20, 9), "app_ios", 5.5),
+        (3, "A", ts(2024, 3, 21, 9), None, 7.0),  # no channel: latest day only, no count or spend
+        (4, "B", ts(2024, 2, 10, 9), "mobile_web", 3.0),
+        (5, None, ts(2024, 4, 2, 9), "store", 1.0),  # no customer: left out, even from the span
+        (6, "B", None, "store", 2.0),  # no time: never before a month end
+    ]
+    df = spark.createDataFrame(
+        orders, "order_id long, master_id string, order_ts timestamp, channel string, amount double"
+    )
+    got = sorted(tuple(r) for r in month_end_rfm_metrics(df).collect())
+    d = datetime.date
+    assert got == [
+        ("A", d(2024, 1, 31), 2, 1.0, 10.0),
+        ("A", d(2024, 2, 29), 38, 1.0, 10.0),
+        ("A", d(2024, 3, 31), 2, 2.0, 15.5),
+        ("B", d(2024, 2, 29), 2, 1.0, 3.0),
+        ("B", d(2024, 3, 31), 42, 1.0, 3.0),
+    ]

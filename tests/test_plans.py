@@ -47,3 +47,19 @@ def test_rank_is_a_permutation_independent_of_partitioning(spark, values, parts,
     expected = {k: i + 1 for i, (_, k) in enumerate(present)}
     expected.update({k: None for k, v in rows if v is None})
     assert got == expected
+
+
+def test_segment_trend_equals_snapshots_cut_at_each_month_end(spark, data_root):
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    from patronage.plans import order_jobs
+
+    base = os.path.join(data_root, "sf0.001")
+    rows = order_jobs.rfm_segment_trend_monthly(spark, base).collect()
+    for month_end in (datetime.date(2023, 12, 31), max(r["month_end"] for r in rows)):
+        trend = {r["segment"]: r["n_customers"] for r in rows if r["month_end"] == month_end}
+        cut = order_jobs.rfm_from_purchases(spark, base, until=month_end)
+        expected = {r["segment"]: r["n"] for r in cut.groupBy("segment").agg(F.count(F.lit(1)).alias("n")).collect()}
+        assert trend == expected
