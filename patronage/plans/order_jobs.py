@@ -151,6 +151,35 @@ def clv_from_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def clv_tier_migration(
+    spark: SparkSession, base_dir: str, before=MIGRATION_CUTOFF, after=None
+) -> DataFrame:
+    """Repeat buyers per (value tier at an earlier cut-off, value tier now).
+
+    Both models are fitted afresh at each cut-off to the snapshot rolled up
+    from the orders up to it, and tiers are the quartiles of that cut-off's
+    lifetime value.  A customer who was not yet a repeat buyer at the earlier
+    cut-off is counted under ``absent``.  Shows which customers rose into the
+    top tier and which slipped, for retention budgets.
+    """
+    current = durable(current_orders(read_purchases(spark, base_dir)))
+
+    def tiers_at(until, name: str, column: str) -> DataFrame:
+        snap = durable(snapshot_from_orders(current, until=until))
+        scored = fitted_lifetime_value(spark, lifetime_features_from_totals(snap), name)
+        return scored.select("customer_id", F.col("segment").alias(column))
+
+    then = tiers_at(before, "clv_tier_migration_before", "tier_before")
+    now = tiers_at(after, "clv_tier_migration_after", "tier_after")
+    return (
+        now.join(then, "customer_id", "left")
+        .select(F.coalesce("tier_before", F.lit("absent")).alias("tier_before"), "tier_after")
+        .groupBy("tier_before", "tier_after")
+        .agg(F.count(F.lit(1)).alias("n_customers"))
+        .orderBy("tier_before", "tier_after")
+    )
+
+
 def clv_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit BG/NBD on orders up to the snapshot day and compare predicted with later purchases.
 

@@ -63,3 +63,18 @@ def test_segment_trend_equals_snapshots_cut_at_each_month_end(spark, data_root):
         cut = order_jobs.rfm_from_purchases(spark, base, until=month_end)
         expected = {r["segment"]: r["n"] for r in cut.groupBy("segment").agg(F.count(F.lit(1)).alias("n")).collect()}
         assert trend == expected
+
+
+def test_tier_migration_totals_match_tiers_at_each_cut_off(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from patronage.plans import order_jobs
+
+    base = os.path.join(data_root, "sf0.001")
+    rows = order_jobs.clv_tier_migration(spark, base).collect()
+    after: dict = {}
+    for r in rows:
+        after[r["tier_after"]] = after.get(r["tier_after"], 0) + r["n_customers"]
+    now = order_jobs.clv_from_purchases(spark, base).groupBy("segment").agg(F.count(F.lit(1)).alias("n"))
+    assert after == {r["segment"]: r["n"] for r in now.collect()}
+    assert {r["tier_before"] for r in rows} <= {"A", "B", "C", "D", "absent"}
