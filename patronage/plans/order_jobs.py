@@ -24,6 +24,7 @@ from patronage.plans.clv_jobs import fitted_lifetime_value
 from patronage.plans.common import valid_snapshot
 from patronage.session import durable, new_output_path
 from patronage.sources.order_log import (
+    cohort_activity,
     current_orders,
     month_end_rfm_metrics,
     read_purchases,
@@ -137,6 +138,17 @@ def rfm_segment_trend_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     ).orderBy("month_end", "segment")
 
 
+def cohort_retention_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each first-order-month cohort that orders again in each later month.
+
+    One row per (cohort month, months since the first order) in which at
+    least one cohort customer ordered; whether newer customers stay as long
+    as older ones.
+    """
+    current = current_orders(read_purchases(spark, base_dir))
+    return cohort_activity(current).orderBy("cohort_month", "months_since")
+
+
 def clv_from_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lifetime value and tiers from the order log, with both models fitted to it."""
     snap = durable(snapshot_of_purchases(spark, base_dir))

@@ -740,6 +740,26 @@ SELECT month_end, segment, count(*) AS n_customers,
 FROM segmented GROUP BY month_end, segment ORDER BY month_end, segment"""
 
 
+COHORT_RETENTION_MONTHLY = f"""WITH {CURRENT_ORDERS_CTE},
+active AS (
+  SELECT DISTINCT master_id, date_trunc('month', CAST(order_ts AS DATE)) AS month FROM cur
+  WHERE master_id IS NOT NULL AND order_ts IS NOT NULL
+),
+since AS (
+  SELECT min(month) OVER (PARTITION BY master_id) AS cohort_month, month FROM active
+),
+counts AS (
+  SELECT CAST(cohort_month AS DATE) AS cohort_month,
+         CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since,
+         count(*) AS n_active
+  FROM since GROUP BY 1, 2
+)
+SELECT c.cohort_month, c.months_since, s.n_active AS cohort_size, c.n_active,
+       c.n_active / s.n_active AS retention
+FROM counts c JOIN counts s ON s.cohort_month = c.cohort_month AND s.months_since = 0
+ORDER BY 1, 2"""
+
+
 SNAPSHOT_FROM_PURCHASES = f"WITH {CURRENT_ORDERS_CTE}{_order_snapshot_ctes()} SELECT * FROM snap"
 
 

@@ -185,6 +185,39 @@ def month_end_rfm_metrics(current: DataFrame, lag_days: int = C.AS_OF_LAG_DAYS)
     )
 
 
+def cohort_activity(current: DataFrame) -> DataFrame:
+    """Customers per (first-order month, months since it) who ordered in that later month.
+
+    ``cohort_month`` is the month of a customer's first order,
+    ``months_since`` 0, 1, 2, ... the calendar months after it, and
+    ``n_active`` the cohort's customers with an order in that month;
+    ``cohort_size`` is the cohort's customer count and ``retention`` the share.
+    Orders are reduced to distinct (customer, month) pairs with partial
+    aggregation first, so the per-customer first month is a window over at
+    most one row per month of the customer.
+    """
+    month = F.trunc(_day(), "month")
+    active = (
+        current.where(F.col(C.KEY).isNotNull() & F.col(C.ORDER_TS).isNotNull())
+        .groupBy(C.KEY, month.alias("month"))
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    first = F.min("month").over(Window.partitionBy(C.KEY))
+    since = active.select(
+        first.alias("cohort_month"),
+        F.months_between("month", first).cast("int").alias("months_since"),
+    )
+    counts = since.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("n_active"))
+    sizes = counts.where(F.col("months_since") == 0).select(
+        "cohort_month", F.col("n_active").alias("cohort_size")
+    )
+    return (
+        counts.join(sizes, "cohort_month")
+        .withColumn("retention", F.col("n_active") / F.col("cohort_size"))
+        .select("cohort_month", "months_since", "cohort_size", "n_active", "retention")
+    )
+
+
 def category_interest(orders: DataFrame, since_exclusive: Column) -> DataFrame:
     """Per customer: sorted distinct categories (trimmed, upper-cased) of orders after a day, as ``[A, B]``.
 

@@ -248,3 +248,27 @@ def test_month_end_metrics_carry_totals_through_quiet_months(spark):
         ("B", d(2024, 2, 29), 2, 1.0, 3.0),
         ("B", d(2024, 3, 31), 42, 1.0, 3.0),
     ]
+
+
+def test_cohort_activity_counts_each_customer_once_per_month(spark):
+    from patronage.sources.order_log import cohort_activity
+
+    ts = datetime.datetime
+    orders = [
+        (1, "A", ts(2024, 1, 5, 9)),
+        (2, "A", ts(2024, 1, 6, 9)),  # second January order: still one active month
+        (3, "A", ts(2024, 3, 1, 0)),
+        (4, "B", ts(2024, 1, 31, 23)),
+        (5, "C", ts(2024, 2, 2, 9)),
+        (6, "C", ts(2024, 3, 30, 9)),
+        (7, None, ts(2024, 1, 9, 9)),  # no customer: left out
+    ]
+    df = spark.createDataFrame(orders, "order_id long, master_id string, order_ts timestamp")
+    got = sorted(tuple(r) for r in cohort_activity(df).collect())
+    d = datetime.date
+    assert got == [
+        (d(2024, 1, 1), 0, 2, 2, 1.0),
+        (d(2024, 1, 1), 2, 2, 1, 0.5),
+        (d(2024, 2, 1), 0, 1, 1, 1.0),
+        (d(2024, 2, 1), 1, 1, 1, 1.0),
+    ]
