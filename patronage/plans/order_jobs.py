@@ -30,6 +30,7 @@ from patronage.sources.order_log import (
     read_purchases,
     refresh_snapshot,
     snapshot_from_orders,
+    store_segment_mix,
     validate_orders,
 )
 from patronage.sources.tables import write_table
@@ -149,6 +150,17 @@ def cohort_retention_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort_activity(current).orderBy("cohort_month", "months_since")
 
 
+def store_customer_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers, store orders and spend per (store, RFM segment) from the order log.
+
+    Segments are those of the snapshot rolled up from all current orders;
+    compares stores by the value of the customers they serve.
+    """
+    current = durable(current_orders(read_purchases(spark, base_dir)))
+    segments = rfm_of_snapshot(durable(snapshot_from_orders(current))).select(C.KEY, "segment")
+    return store_segment_mix(current, segments).orderBy(C.STORE_CODE, "segment")
+
+
 def clv_from_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lifetime value and tiers from the order log, with both models fitted to it."""
     snap = durable(snapshot_of_purchases(spark, base_dir))

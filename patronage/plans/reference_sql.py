@@ -803,6 +803,21 @@ SELECT master_id, recency, frequency, monetary, recency_score, frequency_score,
        segment FROM segmented"""
 )
 
+STORE_CUSTOMER_VALUE = (
+    f"WITH {CURRENT_ORDERS_CTE}{_order_snapshot_ctes()}{_rfm_chain('snap', '')}"
+    """,
+per_customer AS (
+  SELECT store_code, master_id, count(*) AS n_orders, sum(CAST(amount AS DECIMAL(38, 6))) AS spend
+  FROM cur WHERE channel = 'store' AND store_code IS NOT NULL AND master_id IS NOT NULL
+  GROUP BY 1, 2
+)
+SELECT p.store_code, s.segment, count(*) AS n_customers, sum(n_orders) AS n_orders,
+       CAST(coalesce(sum(spend), 0) AS DOUBLE) AS revenue,
+       count(*) / sum(count(*)) OVER (PARTITION BY p.store_code) AS segment_share
+FROM per_customer p LEFT JOIN segmented s USING (master_id)
+GROUP BY 1, 2 ORDER BY 1, 2"""
+)
+
 SEGMENT_MIGRATION = (
     f"WITH {CURRENT_ORDERS_CTE}{_order_snapshot_ctes('_1', '2023-12-31')}{_rfm_chain('snap_1', '_1')}"
     f"{_order_snapshot_ctes('_2')}{_rfm_chain('snap_2', '_2')}"

@@ -218,6 +218,40 @@ def cohort_activity(current: DataFrame) -> DataFrame:
     )
 
 
+def store_segment_mix(current: DataFrame, segments: DataFrame) -> DataFrame:
+    """Per (store code, customer segment): customers, store orders, spend and share.
+
+    Reads store orders with a store code and a customer; ``segments`` maps
+    each customer (``master_id``) to a segment, and customers without one
+    count under a null segment.  ``segment_share`` is the segment's share of
+    the store's customers.  Orders are combined per (store, customer) with
+    partial aggregation first, so a store or a walk-in account holding a
+    large share of the orders is one row per (store, customer) before the
+    join and the per-store totals.
+    """
+    store_orders = current.where(
+        (F.col(C.ORDER_CHANNEL) == F.lit(C.STORE_CHANNEL))
+        & F.col(C.STORE_CODE).isNotNull()
+        & F.col(C.KEY).isNotNull()
+    )
+    per_customer = store_orders.groupBy(C.STORE_CODE, C.KEY).agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum(F.col(C.AMOUNT).cast(MONEY)).alias("spend"),
+    )
+    per_segment = (
+        per_customer.join(segments.select(C.KEY, "segment"), C.KEY, "left")
+        .groupBy(C.STORE_CODE, "segment")
+        .agg(
+            F.count(F.lit(1)).alias("n_customers"),
+            F.sum("n_orders").alias("n_orders"),
+            F.coalesce(F.sum("spend"), F.lit(0).cast(MONEY)).cast("double").alias("revenue"),
+        )
+    )
+    # One row per (store, segment): the store total is a window over that table.
+    store_total = F.sum("n_customers").over(Window.partitionBy(C.STORE_CODE))
+    return per_segment.withColumn("segment_share", F.col("n_customers") / store_total)
+
+
 def category_interest(orders: DataFrame, since_exclusive: Column) -> DataFrame:
     """Per customer: sorted distinct categories (trimmed, upper-cased) of orders after a day, as ``[A, B]``.
 

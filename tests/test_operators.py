@@ -272,3 +272,26 @@ def test_cohort_activity_counts_each_customer_once_per_month(spark):
         (d(2024, 2, 1), 0, 1, 1, 1.0),
         (d(2024, 2, 1), 1, 1, 1, 1.0),
     ]
+
+
+def test_store_segment_mix_reads_store_orders_only(spark):
+    from patronage.sources.order_log import store_segment_mix
+
+    orders = [
+        (1, "A", "store", "ST-1", 10.0),
+        (2, "A", "store", "ST-1", 5.0),
+        (3, "B", "store", "ST-1", None),  # amount missing: an order without spend
+        (4, "C", "store", "ST-2", 2.5),
+        (5, "A", "app_ios", None, 99.0),  # online order: not a store order
+        (6, "B", "store", None, 7.0),  # no store code: left out
+        (7, None, "store", "ST-2", 1.0),  # no customer: left out
+    ]
+    current = spark.createDataFrame(
+        orders, "order_id long, master_id string, channel string, store_code string, amount double"
+    )
+    segments = spark.createDataFrame([("A", "champions"), ("B", "champions")], "master_id string, segment string")
+    got = sorted((tuple(r) for r in store_segment_mix(current, segments).collect()), key=str)
+    assert got == [
+        ("ST-1", "champions", 2, 3, 15.0, 1.0),
+        ("ST-2", None, 1, 1, 2.5, 1.0),  # customer C has no segment
+    ]
