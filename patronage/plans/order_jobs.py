@@ -252,6 +252,37 @@ def clv_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored
 
 
+def holdout_by_clv_tier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted against actual holdout purchases per lifetime-value tier.
+
+    The holdout predictions are those of :func:`clv_holdout_evaluation`
+    (BG/NBD fitted to the orders up to the snapshot day, scored over the
+    later orders).  Tiers are the value tiers of the same calibration orders,
+    with both models fitted to them; customers with calibration orders but
+    no repeat purchase have no tier and count under ``untiered``.  Shows
+    where the lifetime model over- or under-forecasts.
+    """
+    scored = clv_holdout_evaluation(spark, base_dir)
+    cutoff = valid_snapshot(spark, base_dir).select(F.max(C.LAST_DATE)).first()[0]
+    current = current_orders(read_purchases(spark, base_dir))
+    snap = durable(snapshot_from_orders(current, until=cutoff))
+    tiers = fitted_lifetime_value(
+        spark, lifetime_features_from_totals(snap), "holdout_tiers"
+    ).select(F.col("customer_id").alias(C.KEY), F.col("segment").alias("tier"))
+    return (
+        scored.join(tiers, C.KEY, "left")
+        .withColumn("tier", F.coalesce("tier", F.lit("untiered")))
+        .groupBy("tier")
+        .agg(
+            F.count(F.lit(1)).alias("n_customers"),
+            F.sum("actual_holdout").alias("actual_total"),
+            F.sum("predicted_holdout").alias("predicted_total"),
+        )
+        .withColumn("predicted_to_actual", F.try_divide(F.col("predicted_total"), F.col("actual_total")))
+        .orderBy("tier")
+    )
+
+
 def approx_distinct_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact row count and a HyperLogLog++ estimate of distinct ordering customers."""
     return approx_distinct_count(read_purchases(spark, base_dir), C.KEY, rsd=0.01)

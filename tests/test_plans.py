@@ -78,3 +78,23 @@ def test_tier_migration_totals_match_tiers_at_each_cut_off(spark, data_root):
     now = order_jobs.clv_from_purchases(spark, base).groupBy("segment").agg(F.count(F.lit(1)).alias("n"))
     assert after == {r["segment"]: r["n"] for r in now.collect()}
     assert {r["tier_before"] for r in rows} <= {"A", "B", "C", "D", "absent"}
+
+
+def test_holdout_by_tier_adds_up_to_the_holdout_evaluation(spark, data_root):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from patronage.plans import order_jobs
+
+    base = os.path.join(data_root, "sf0.001")
+    rows = order_jobs.holdout_by_clv_tier(spark, base).collect()
+    assert {r["tier"] for r in rows} <= {"A", "B", "C", "D", "untiered"}
+    n, actual, predicted = (
+        order_jobs.clv_holdout_evaluation(spark, base)
+        .agg(F.count(F.lit(1)), F.sum("actual_holdout"), F.sum("predicted_holdout"))
+        .first()
+    )
+    assert sum(r["n_customers"] for r in rows) == n
+    assert sum(r["actual_total"] for r in rows) == actual
+    assert math.isclose(sum(r["predicted_total"] for r in rows), predicted, rel_tol=1e-9)
