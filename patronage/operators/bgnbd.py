@@ -92,6 +92,32 @@ def with_expected_purchases(
     return out.drop(*helpers, *series)
 
 
+def with_probability_alive(
+    df: DataFrame,
+    params,
+    x: str = "frequency",
+    t: str = "recency_cltv_weekly",
+    T: str = "T_weekly",
+    name: str = "p_alive",
+) -> DataFrame:
+    """Add ``name``: the probability that a customer with (x, t, T) has not dropped out.
+
+    ``1 / (1 + a / (b + x - 1) * ((alpha + T) / (alpha + t))^(r + x))`` for
+    ``x > 0``, with the power taken in logs; 1 for ``x = 0`` (a customer who
+    never repeated cannot have dropped out after a repeat); null when an
+    input is null.  Parameters are floats or column names.
+    """
+    r, alpha, a, b = (num(v) for v in params)
+    xs, ts, Ts = f"`{x}`", f"`{t}`", f"`{T}`"
+    return df.withColumn(
+        name,
+        F.expr(
+            f"1D / (1D + CASE WHEN {xs} IS NULL THEN NULL WHEN {xs} > 0D THEN {a} / ({b} + {xs} - 1D) * "
+            f"exp(({r} + {xs}) * (ln({alpha} + {Ts}) - ln({alpha} + {ts}))) ELSE 0D END)"
+        ),
+    )
+
+
 def _log_beta(x: float, y: float) -> float:
     return math.lgamma(x) + math.lgamma(y) - math.lgamma(x + y)
 

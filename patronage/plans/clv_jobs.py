@@ -86,6 +86,16 @@ def expected_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select("customer_id", "exp_1_week", "exp_4_week")
 
 
+def probability_alive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability that each repeat buyer is still active, at the default BG/NBD parameters.
+
+    Low values among customers with many past orders mark win-back candidates.
+    """
+    return bgnbd.with_probability_alive(_features(spark, base_dir), bgnbd.DEFAULT_PARAMS).select(
+        "customer_id", "frequency", "recency_cltv_weekly", "T_weekly", "p_alive"
+    )
+
+
 def sales_forecast_of(features: DataFrame, params) -> DataFrame:
     """Adds expected purchases over three and six months of four weeks."""
     return bgnbd.with_expected_purchases(

@@ -494,6 +494,14 @@ SELECT customer_id, {_P} * ({_V} + frequency * monetary_cltv_avg) / ({_P} * freq
 _SERIES_TERMS = 1500
 
 
+PROBABILITY_ALIVE = f"""WITH {FEATURES_CTE}
+SELECT customer_id, frequency, recency_cltv_weekly, T_weekly,
+       1 / (1 + CASE WHEN frequency > 0 THEN {_A} / ({_B} + frequency - 1)
+                     * exp(({_R} + frequency) * (ln({_ALPHA} + T_weekly) - ln({_ALPHA} + recency_cltv_weekly)))
+                ELSE 0 END) AS p_alive
+FROM feats"""
+
+
 def _expected_cte(horizons: list[tuple[int, float]]) -> str:
     """E(h) per customer and horizon: Euler-form hypergeometric series by cumulative log ratios."""
     values = ", ".join(f"({i}, {h!r})" for i, h in horizons)

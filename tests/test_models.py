@@ -178,3 +178,21 @@ def test_grouped_minimize_matches_single(spark):
     )
     assert grouped["a"][1] == pytest.approx(single[None][1], abs=1e-9)
     assert grouped["b"][1] == pytest.approx(single[None][1], abs=1e-9)
+
+
+def test_probability_alive_matches_closed_form(spark):
+    r, alpha, a, b = bgnbd.DEFAULT_PARAMS
+    rows = [(1, 0.0, 0.0, 5.0), (2, 3.0, 10.0, 12.0), (3, 7.0, 2.0, 40.0), (4, None, 1.0, 3.0)]
+    df = spark.createDataFrame(rows, "k int, frequency double, recency_cltv_weekly double, T_weekly double")
+    got = {row["k"]: row["p_alive"] for row in bgnbd.with_probability_alive(df, bgnbd.DEFAULT_PARAMS).collect()}
+
+    def expected(x, t, T):
+        if x == 0:
+            return 1.0
+        return 1.0 / (1.0 + a / (b + x - 1.0) * ((alpha + T) / (alpha + t)) ** (r + x))
+
+    for k, x, t, T in rows[:3]:
+        assert math.isclose(got[k], expected(x, t, T), rel_tol=1e-12)
+    assert got[4] is None
+    # A long silence after a busy start lowers the probability.
+    assert got[3] < got[2] < got[1] == 1.0
