@@ -200,6 +200,32 @@ def clv_by_rfm_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     ).orderBy("segment")
 
 
+def clv_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers, mean and total lifetime value and value share per main channel.
+
+    Channel text is trimmed and lower-cased, so case and blank variants are one
+    channel; compares the value of app, web and store customers.
+    """
+    from pyspark.sql import Window
+
+    clv = _clv_fixed(spark, base_dir).select("customer_id", "clv")
+    channels = valid_snapshot(spark, base_dir).select(
+        F.col(C.KEY).alias("customer_id"), F.lower(F.trim(F.col(C.CHANNEL))).alias("channel")
+    )
+    joined = clv.join(channels, "customer_id").where(
+        F.col("clv").isNotNull() & F.col("channel").isNotNull()
+    )
+    per_channel = joined.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("n_customers"),
+        F.avg("clv").alias("clv_mean"),
+        F.sum("clv").alias("clv_sum"),
+    )
+    # The per-channel table has one row per channel; the share is taken over it.
+    return per_channel.withColumn(
+        "clv_share", F.col("clv_sum") / F.sum("clv_sum").over(Window.partitionBy())
+    ).orderBy("channel")
+
+
 def bgnbd_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Penalised BG/NBD fit over all repeat buyers; stores the parameters."""
     fit = fit_bgnbd(_features(spark, base_dir))

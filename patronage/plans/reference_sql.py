@@ -604,6 +604,17 @@ FROM joined GROUP BY segment ORDER BY segment"""
 )
 
 
+CLV_BY_CHANNEL = f"""WITH {CLV_CTE},
+joined AS (
+  SELECT clv.clv, lower(trim(valid.order_channel)) AS channel
+  FROM clv JOIN valid ON valid.master_id = clv.customer_id
+  WHERE clv.clv IS NOT NULL AND valid.order_channel IS NOT NULL
+)
+SELECT channel, count(*) AS n_customers, avg(clv) AS clv_mean, sum(clv) AS clv_sum,
+       sum(clv) / (SELECT sum(clv) FROM joined) AS clv_share
+FROM joined GROUP BY channel ORDER BY channel"""
+
+
 def _frequency_calibration() -> str:
     probs = []
     for k in range(7):
