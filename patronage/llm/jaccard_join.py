@@ -143,8 +143,8 @@ def _clusters(single: DataFrame, width: int, percent: int) -> DataFrame:
     """Documents connected through shared regions: ``id``, ``component``."""
     emit = functools.partial(_regions, width=width, percent=percent)
     members = single.mapInArrow(emit, "doc long, region long")
-    # Each document is tied to the next one of its region, not to all of them.
-    ties = members.selectExpr("doc a", "lag(doc) over (partition by region order by doc) b")
+    # Each document is tied to the first one of its region, not to all of them.
+    ties = members.selectExpr("doc a", "first_value(doc) over (partition by region order by doc) b")
     return stored(connected_components(ties.where("a != b")), "clusters")
 
 
