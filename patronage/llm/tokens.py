@@ -6,7 +6,7 @@ import os
 import re
 
 # A word's ids are kept for the next text; the table is emptied at this size.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 400_000
 # A single blank between other characters: every tokenizer here starts a new piece there.
 SINGLE_BLANK = re.compile(r"(?<=\S)(?= \S)")
 # Latin letters, perhaps after a blank and before punctuation or a line feed and more letters.
