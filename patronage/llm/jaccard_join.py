@@ -39,7 +39,7 @@ SMALL_SET = 24
 # Each size class ends at this many times its start.
 CLASS_RATIO = 1.6
 # A cluster with at most this many documents is finished within one task.
-TASK_DOCUMENTS = 2000
+TASK_DOCUMENTS = 5000
 
 
 def jaccard_components(
@@ -97,33 +97,46 @@ def _fingerprints(batches, width: int):
         yield pa.RecordBatch.from_arrays([batch.column(0), n, f1, f2], ["doc", "n", "f1", "f2"])
 
 
-def size_classes(n: int, percent: int) -> list[tuple[int, int]]:
-    """The size classes in which a set of ``n`` shingles is compared: (number, parts).
+def size_classes(n: int, percent: int) -> list[tuple[int, int, int]]:
+    """The size classes in which a set of ``n`` shingles is compared: (number, parts, differences).
 
     A set belongs to its own class and, if a larger partner may lie there, to the
-    next one.  Class 0 has a part per shingle (parts 0).
+    next one.  ``differences`` is the most by which it differs from a linked set of
+    that class.  Class 0 has a part per shingle (parts 0).
     """
-    out = [(0, 0)] if n <= SMALL_SET else []
+    out = [(0, 0, n - -(-percent * n // 100))] if n <= SMALL_SET else []
     number, start = 1, SMALL_SET + 1
     while 100 * n >= percent * start:
         end = int(start * CLASS_RATIO) + 1
         if n < end:
-            differ = 2 * (end - 1) * (100 - percent) // (100 + percent)
-            out.append((number, differ + 4 + differ // 10))
+            most = 2 * (end - 1) * (100 - percent) // (100 + percent)
+            differ = min(n * (100 - percent) // percent, (n + end - 1) * (100 - percent) // (100 + percent))
+            out.append((number, most + 4 + most // 5, differ))
         number, start = number + 1, end
     return out
 
 
 def regions(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Ids of the regions that a sorted shingle set lies in."""
+    """Ids of the regions that a sorted shingle set lies in.
+
+    Linked sets agree in more parts than they need to, so the parts with the fewest
+    shingles, which unrelated documents share most easily, are left out: as many sizes
+    as leave one part beyond the possible differences.  Of two linked sets, the one that
+    leaves out more sizes still has an agreeing part, which the other one keeps too.
+    """
     found = []
-    for number, parts in size_classes(len(shingles), percent):
+    for number, parts, differ in size_classes(len(shingles), percent):
         if not parts:
-            found.append(mix(shingles, 20))
+            # Sets that overlap this much share one of their first shingles in any common order.
+            found.append(mix(shingles[: differ + 1], 20))
             continue
         part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        found.append(mix(np.add.reduceat(mix(shingles, 21), starts) + part[starts], 21 + number))
+        sizes = np.diff(np.append(starts, len(shingles)))
+        up_to = np.cumsum(np.bincount(sizes))
+        left_out = np.flatnonzero(up_to < max(1, len(starts) - differ))[-1]
+        ids = mix(np.add.reduceat(mix(shingles, 21), starts) + part[starts], 21 + number)
+        found.append(ids[sizes > left_out])
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
