@@ -158,7 +158,9 @@ def _clusters(single: DataFrame, width: int, percent: int) -> DataFrame:
     members = single.mapInArrow(emit, "doc long, region long")
     # Each document is tied to the first one of its region, not to all of them.
     ties = members.selectExpr("doc a", "first_value(doc) over (partition by region order by doc) b")
-    return stored(connected_components(ties.where("a != b")), "clusters")
+    # A document lies in many regions with different first ones; these are tied to the smallest of them.
+    ties = ties.where("a != b").distinct().selectExpr("a", "b", "min(b) over (partition by a) least")
+    return stored(connected_components(ties.selectExpr("if(b = least, a, b) a", "least b")), "clusters")
 
 
 def _sets(batches, width: int):
