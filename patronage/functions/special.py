@@ -38,8 +38,6 @@ LANCZOS_COEFFICIENTS = (
     1.5056327351493116e-7,
 )
 
-# Largest number of series terms summed for one row.
-MAX_SERIES_TERMS = 50_000
 _REL_EPS = 1e-17
 
 
@@ -71,36 +69,42 @@ def lgamma(x: str) -> Column:
     return F.expr(lgamma_sql(x))
 
 
-def hyp2f1_numpy(a, b, c, z, max_terms: int = MAX_SERIES_TERMS) -> np.ndarray:
-    """Gauss hypergeometric ``2F1(a, b; c; z)`` for ``0 <= z < 1``, vectorised over arrays.
+def hyp2f1_slope_numpy(a, b, c, z) -> np.ndarray:
+    """``(2F1(a, b; c; z) - 1) / b`` for ``0 <= z < 1``, vectorised over arrays; regular at ``b = 0``.
 
-    ``u_0 = 1``, ``u_(j+1) = u_j z (a+j)(b+j) / ((c+j)(j+1))``.  Each row stops
-    once it is past any sign change of ``(a+j)(b+j)`` and its latest term is
-    below ``1e-17`` of the sum; later iterations only touch unfinished rows.
-    NaN inputs give NaN.
+    The terms are ``t_1 = a z / c``, ``t_(j+1) = t_j z (a+j)(b+j) / ((c+j)(j+1))``.
+    Each row stops once it is past any sign change of ``(a+j)(b+j)`` and its latest
+    term is below ``1e-17`` of the sum, however many terms that takes; later
+    iterations only touch unfinished rows.  Other inputs, NaN included, give NaN.
     """
     a, b, c, z = (np.atleast_1d(np.asarray(v, dtype=float)) for v in np.broadcast_arrays(a, b, c, z))
-    total = np.ones_like(z)
-    u = np.ones_like(z)
+    known = np.isfinite(a + b + c) & (z >= 0) & (z < 1)
+    t = np.full(z.shape, np.nan)
+    t[known] = a[known] * z[known] / c[known]
+    total = t.copy()
     settle = np.maximum(np.maximum(-a, -b), 0.0) + 1.0
-    idx = np.flatnonzero(np.isfinite(a + b + c + z))
-    total[~np.isfinite(a + b + c + z)] = np.nan
-    j = 0
-    while idx.size and j < max_terms:
-        uj = u[idx] * z[idx] * (a[idx] + j) * (b[idx] + j) / ((c[idx] + j) * (j + 1.0))
-        u[idx] = uj
-        total[idx] += uj
+    idx = np.flatnonzero(known)
+    j = 1
+    while idx.size:
+        tj = t[idx] * z[idx] * (a[idx] + j) * (b[idx] + j) / ((c[idx] + j) * (j + 1.0))
+        t[idx] = tj
+        total[idx] += tj
         j += 1
-        idx = idx[(j <= settle[idx]) | (np.abs(uj) > _REL_EPS * np.abs(total[idx]))]
+        idx = idx[(j <= settle[idx]) | (np.abs(tj) > _REL_EPS * np.abs(total[idx]))]
     return total
 
 
+def hyp2f1_numpy(a, b, c, z) -> np.ndarray:
+    """Gauss hypergeometric ``2F1(a, b; c; z)`` for ``0 <= z < 1``, vectorised over arrays."""
+    return 1.0 + np.asarray(b, dtype=float) * hyp2f1_slope_numpy(a, b, c, z)
+
+
 @F.pandas_udf(T.DoubleType())
-def hyp2f1(a: pd.Series, b: pd.Series, c: pd.Series, z: pd.Series) -> pd.Series:
-    """``2F1(a, b; c; z)`` of four double columns, summed per Arrow batch with NumPy.
+def hyp2f1_slope(a: pd.Series, b: pd.Series, c: pd.Series, z: pd.Series) -> pd.Series:
+    """``(2F1(a, b; c; z) - 1) / b`` of four double columns, summed per Arrow batch with NumPy.
 
     The series needs from ten to several hundred terms per row depending on
     ``z``; a vectorised loop over the batch is several times faster than a
     per-row higher-order function, and only this function leaves the JVM.
     """
-    return pd.Series(hyp2f1_numpy(a.to_numpy(float), b.to_numpy(float), c.to_numpy(float), z.to_numpy(float)))
+    return pd.Series(hyp2f1_slope_numpy(a.to_numpy(float), b.to_numpy(float), c.to_numpy(float), z.to_numpy(float)))

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.special import hyp2f1, lgamma_sql, num
+from patronage.functions.special import hyp2f1_slope, lgamma_sql, num
 
 
 class BgNbdParams(NamedTuple):
@@ -78,15 +78,16 @@ def with_expected_purchases(
     big_a, big_b = f"({a} + {b} - 1D - {r})", f"({a} - 1D)"
     out = df.withColumns(helpers)
     series = {
-        f"__f{i}": hyp2f1(F.expr(big_a), F.expr(big_b), F.col("__c"), F.col(f"__z{i}"))
+        f"__f{i}": hyp2f1_slope(F.expr(big_a), F.expr(big_b), F.col("__c"), F.col(f"__z{i}"))
         for i in range(len(horizons))
     }
     out = out.withColumns(series)
     values = {}
     for i, (name, h) in enumerate(horizons.items()):
-        value = F.expr(
-            f"__c / ({a} - 1D) * (1D - pow(1D - __z{i}, {a} - 1D) * __f{i}) / __d"
-        )
+        # (1 - (1-z)^(a-1) 2F1) / (a-1), written so that nothing cancels at or near a = 1.
+        log_rest = f"ln(1D - __z{i})"
+        power = f"(CASE WHEN {big_b} = 0D THEN {log_rest} ELSE expm1({big_b} * {log_rest}) / {big_b} END)"
+        value = F.expr(f"__c * (-{power} - exp({big_b} * {log_rest}) * __f{i}) / __d")
         values[name] = F.lit(0.0) if h <= 0 else value
     out = out.withColumns(values)
     return out.drop(*helpers, *series)

@@ -146,7 +146,8 @@ def cohort_retention_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     least one cohort customer ordered; whether newer customers stay as long
     as older ones.
     """
-    current = current_orders(read_purchases(spark, base_dir))
+    needed = read_purchases(spark, base_dir).select(C.ORDER_ID, C.KEY, C.ORDER_TS, C.INGESTED_AT)
+    current = current_orders(needed)
     return cohort_activity(current).orderBy("cohort_month", "months_since")
 
 

@@ -176,7 +176,8 @@ def month_end_rfm_metrics(current: DataFrame, lag_days: int = C.AS_OF_LAG_DAYS)
     def total(c: str) -> Column:
         return F.coalesce(F.col(c), F.lit(0).cast(MONEY)).cast("double")
 
-    return carried.join(as_of, "month").select(
+    # One row per calendar month, so the join never shuffles customers by month.
+    return carried.join(F.broadcast(as_of), "month").select(
         C.KEY,
         F.last_day("month").alias("month_end"),
         F.datediff("__as_of", "last_day").cast("int").alias("recency"),

@@ -196,3 +196,20 @@ def test_probability_alive_matches_closed_form(spark):
     assert got[4] is None
     # A long silence after a busy start lowers the probability.
     assert got[3] < got[2] < got[1] == 1.0
+
+
+def test_expected_purchases_are_smooth_around_a_equal_one(spark):
+    df = spark.createDataFrame([(3.0, 20.0, 40.0), (1.0, 0.0, 0.3)], "frequency double, recency_cltv_weekly double, T_weekly double")
+
+    def expected(a):
+        rows = bgnbd.with_expected_purchases(df, {"e": 12.0}, (0.66, 0.91, a, 6.9)).collect()
+        return np.array([r["e"] for r in rows])
+
+    around = (expected(1 - 1e-4) + expected(1 + 1e-4)) / 2
+    for a in (1.0, 1 + 1e-13, 1 - 1e-9):
+        assert np.allclose(expected(a), around, rtol=1e-7)
+
+
+def test_series_is_summed_until_it_converges():
+    z = 1 - 1e-5
+    assert np.allclose(hyp2f1_numpy(1.0, 1.0, 2.0, z), -np.log1p(-z) / z, rtol=1e-10)
