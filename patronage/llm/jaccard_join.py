@@ -217,7 +217,11 @@ def _pivot_round(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame
 
 
 def join_cluster(members: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """The same join within one task: pivot after pivot until no document remains."""
+    """The same join within one task: pivot after pivot until no document remains.
+
+    Documents near a boundary are linked to several pivots.  The links are merged here,
+    so that one per document goes out and all of them connect what the found links connect.
+    """
     docs = members["doc"].to_numpy()
     sizes = np.array([len(s) for s in members["shingles"]])
     flat = np.concatenate(members["shingles"].to_list())
@@ -227,7 +231,7 @@ def join_cluster(members: pd.DataFrame, percent: int) -> pd.DataFrame:
     marked = np.zeros(len(known), bool)
     alive = np.ones(len(docs), bool)
     reach = (100 - percent) / 100 + 1e-9
-    links = []
+    top = np.arange(len(docs))
     for pivot in range(len(docs)):
         if not alive[pivot]:
             continue
@@ -239,12 +243,15 @@ def join_cluster(members: pd.DataFrame, percent: int) -> pd.DataFrame:
         linked = alive & (100 * common >= percent * union)
         distance = 1 - common / union
         alive[pivot] = linked[pivot] = False
-        links += [(docs[i], docs[pivot]) for i in np.flatnonzero(linked)]
+        joined = np.unique(np.append(top[linked], top[pivot]))
+        if len(joined) > 1:
+            top[np.isin(top, joined)] = joined[0]
         apart = alive & ~linked
         if not apart.any():
             break
         alive &= ~linked | (distance >= distance[apart].min() - reach)
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    tied = top != np.arange(len(docs))
+    return pd.DataFrame({"a": docs[tied], "b": docs[top[tied]]}, dtype="int64")
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id") -> DataFrame:
