@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patronage.functions.stats import exact_quantiles
+from patronage import config as C
+from patronage.functions.stats import exact_quantiles, quantile_column
 
 NUMERIC_TYPES = (T.DoubleType, T.FloatType, T.IntegerType, T.LongType, T.ShortType, T.DecimalType)
 
@@ -207,3 +208,24 @@ def approx_distinct_count(df: DataFrame, column: str, rsd: float = 0.01) -> Data
         F.count(F.lit(1)).alias("n_rows"),
         F.approx_count_distinct(F.col(column), rsd).alias("n_customers_approx"),
     )
+
+
+def describe_dates(
+    df: DataFrame, columns=C.DATE_COLUMNS, percents=(1, 25, 50, 90, 95, 96, 97, 98, 99)
+) -> DataFrame:
+    """One row per date column: count, mean, extremes and percentiles, as days since 1970-01-01.
+
+    One aggregate; its percentile buffers hold at most one entry per calendar day.
+    """
+    rows = []
+    for c in columns:
+        day = F.unix_date(F.col(c))
+        at = quantile_column(day, [p / 100 for p in percents])
+        rows.append(
+            F.struct(
+                F.lit(c).alias("column_name"), F.count(c).alias("n"), F.avg(day).alias("mean"),
+                F.min(c).alias("min"), *[at[i].alias(f"p{p:02d}") for i, p in enumerate(percents)],
+                F.max(c).alias("max"),
+            )
+        )
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))

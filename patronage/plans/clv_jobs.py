@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+import os
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from patronage import config as C
@@ -10,12 +14,12 @@ from patronage.operators import bgnbd, gamma_gamma
 from patronage.operators.clv import TIER_LABELS, add_lifetime_value, value_tiers
 from patronage.operators.lifetime import FEATURE_COLUMNS
 from patronage.operators.lifetime import lifetime_features as features_of
-from patronage.operators.model_fits import bgnbd_fit_by_group
+from patronage.operators.model_fits import BGNBD_PENALIZER, GAMMA_GAMMA_PENALIZER, bgnbd_fit_by_group
 from patronage.operators.model_fits import bgnbd_fit as fit_bgnbd
 from patronage.operators.model_fits import gamma_gamma_fit as fit_gamma_gamma
 from patronage.operators.reports import counts_over_labels, top_k
 from patronage.plans.common import segmented_snapshot, valid_snapshot
-from patronage.session import durable, new_output_path
+from patronage.session import durable, new_output_path, output_root
 from patronage.sources.snapshot import load_shoppers as split_load
 from patronage.sources.tables import write_table
 
@@ -229,7 +233,7 @@ def clv_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
 def bgnbd_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Penalised BG/NBD fit over all repeat buyers; stores the parameters."""
     fit = fit_bgnbd(_features(spark, base_dir))
-    return write_table(fit.withColumn("penalizer", F.lit(0.001)), new_output_path(spark, "bgnbd_params")).select(
+    return write_table(fit.withColumn("penalizer", F.lit(BGNBD_PENALIZER)), new_output_path(spark, "bgnbd_params")).select(
         "r", "alpha", "a", "b", "n_customers", "objective"
     )
 
@@ -237,7 +241,7 @@ def bgnbd_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 def gamma_gamma_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Penalised Gamma-Gamma fit over repeat buyers; stores the parameters and the q <= 1 flag."""
     fit = fit_gamma_gamma(_features(spark, base_dir))
-    return write_table(fit.withColumn("penalizer", F.lit(0.01)), new_output_path(spark, "gamma_gamma_params")).select(
+    return write_table(fit.withColumn("penalizer", F.lit(GAMMA_GAMMA_PENALIZER)), new_output_path(spark, "gamma_gamma_params")).select(
         "p", "q", "v", "n_customers", "objective", "q_le_1"
     )
 
@@ -254,26 +258,95 @@ CLV_COLUMNS = [
 ]
 
 
+# One row per fit of both models; ``input_hash`` tells which customers' features it was fitted to.
+MODEL_SCHEMA = (
+    "r double, alpha double, a double, b double, bgnbd_penalizer double, bgnbd_objective double,"
+    " p double, q double, v double, gamma_gamma_penalizer double, gamma_gamma_objective double,"
+    " input_hash string, fitted_at timestamp"
+)
+PARAMETERS = ["r", "alpha", "a", "b", "p", "q", "v"]
+
+
+def input_hash(features: DataFrame) -> str | None:
+    """An order-free hash of the model inputs."""
+    return features.agg(
+        F.sum(F.xxhash64(*FEATURE_COLUMNS).cast("decimal(38,0)")).cast("string")
+    ).first()[0]
+
+
+def fit_models(spark: SparkSession, features: DataFrame, name: str) -> Row:
+    """Fit both models to ``features`` and store their parameters among the fits called ``name``."""
+    bg = fit_bgnbd(features, penalizer=BGNBD_PENALIZER).first()
+    gg = fit_gamma_gamma(features, penalizer=GAMMA_GAMMA_PENALIZER).first()
+    fit = (
+        bg["r"], bg["alpha"], bg["a"], bg["b"], BGNBD_PENALIZER, bg["objective"],
+        gg["p"], gg["q"], gg["v"], GAMMA_GAMMA_PENALIZER, gg["objective"],
+        input_hash(features), datetime.datetime.now(datetime.timezone.utc),
+    )
+    return write_table(spark.createDataFrame([fit], MODEL_SCHEMA), new_output_path(spark, f"{name}_models")).first()
+
+
+def stored_models(spark: SparkSession, name: str, fitted_to: str | None = None) -> Row | None:
+    """The latest stored fit called ``name``, or None.
+
+    ``fitted_to`` keeps only fits to the features with this hash.
+    """
+    runs = os.path.join(output_root(spark), f"{name}_models", "run-*")
+    try:
+        fits = spark.read.schema(MODEL_SCHEMA).parquet(runs)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if fitted_to is not None:
+        fits = fits.where(F.col("input_hash") == fitted_to)
+    return fits.orderBy(F.desc("fitted_at")).first()
+
+
+def score_lifetime_value(features: DataFrame, models: Row) -> DataFrame:
+    """Add forecasts, expected order value, lifetime value and tier at the stored parameters."""
+    bg = bgnbd.BgNbdParams(*[models[n] for n in PARAMETERS[:4]])
+    gg = gamma_gamma.GammaGammaParams(*[models[n] for n in PARAMETERS[4:]])
+    scored = sales_forecast_of(features, bg).withColumn(
+        "exp_average_value", gamma_gamma.expected_order_value("frequency", "monetary_cltv_avg", *gg)
+    )
+    return value_tiers(durable(add_lifetime_value(scored, bg, gg)), "clv", "segment")
+
+
 def fitted_lifetime_value(spark: SparkSession, features: DataFrame, name: str) -> DataFrame:
     """Fit both models to ``features``, store the parameters, add forecasts, value and tier."""
     features = durable(features)
-    bg_fit = write_table(
-        fit_bgnbd(features).withColumn("penalizer", F.lit(0.001)),
-        new_output_path(spark, f"{name}_bgnbd_params"),
-    )
-    gg_fit = write_table(
-        fit_gamma_gamma(features).withColumn("penalizer", F.lit(0.01)),
-        new_output_path(spark, f"{name}_gamma_gamma_params"),
+    return score_lifetime_value(features, fit_models(spark, features, name))
+
+
+def clv_score_stored_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every repeat buyer with the models that :func:`clv_tier_job` stored last.
+
+    Nothing is fitted unless no fit is stored yet.
+    """
+    features = durable(_features(spark, base_dir).select(*FEATURE_COLUMNS))
+    models = stored_models(spark, "clv_tier_job") or fit_models(spark, features, "clv_tier_job")
+    used = [F.lit(models[n]).cast("double").alias(n) for n in PARAMETERS]
+    return score_lifetime_value(features, models).select(*CLV_COLUMNS, *used)
+
+
+def clv_tier_mix_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers per main channel and value tier, all four tiers listed for each channel.
+
+    Tiers are those of all customers; shows which channels bring top-tier ones.
+    """
+    channel = F.lower(F.trim(F.col(C.CHANNEL))).alias("channel")
+    tiers = fitted_lifetime_value(spark, _features(spark, base_dir, keep=[channel]), "clv_tier_mix")
+    counts = tiers.where(F.col("channel").isNotNull() & F.col("segment").isNotNull()).groupBy("channel").agg(
+        F.count(F.lit(1)).alias("channel_customers"),
+        F.array(
+            *[F.struct(F.lit(t).alias("segment"), F.count_if(F.col("segment") == t).alias("n_customers")) for t in TIER_LABELS]
+        ).alias("tiers"),
     )
-    b = bg_fit.first()
-    g = gg_fit.first()
-    bg = bgnbd.BgNbdParams(b["r"], b["alpha"], b["a"], b["b"])
-    gg = gamma_gamma.GammaGammaParams(g["p"], g["q"], g["v"])
-    scored = sales_forecast_of(features, bg).withColumn(
-        "exp_average_value", gamma_gamma.expected_order_value("frequency", "monetary_cltv_avg", *gg)
+    return counts.select("channel", "channel_customers", F.inline("tiers")).select(
+        "channel", "segment", "n_customers", "channel_customers",
+        (F.col("n_customers") / F.col("channel_customers")).alias("channel_share"),
     )
-    scored = durable(add_lifetime_value(scored, bg, gg))
-    return value_tiers(scored, "clv", "segment")
 
 
 def clv_tier_job(spark: SparkSession, base_dir: str) -> DataFrame:

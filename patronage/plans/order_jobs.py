@@ -11,6 +11,7 @@ from patronage import config as C
 from patronage.functions.dates import elapsed_weeks
 from patronage.operators import bgnbd
 from patronage.operators.lifetime import lifetime_features_from_totals
+from patronage.operators.model_fits import BGNBD_PENALIZER
 from patronage.operators.model_fits import bgnbd_fit as fit_bgnbd
 from patronage.operators.profile import approx_distinct_count
 from patronage.operators.rfm import (
@@ -205,11 +206,8 @@ def clv_tier_migration(
     )
 
 
-def clv_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit BG/NBD on orders up to the snapshot day and compare predicted with later purchases.
-
-    Writes a one-row summary of total predicted against total actual holdout purchases.
-    """
+def holdout_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, float]:
+    """Purchase-model inputs up to the snapshot day, later orders per customer, and the weeks they span."""
     cutoff = valid_snapshot(spark, base_dir).select(F.max(C.LAST_DATE)).first()[0]
     current = durable(
         current_orders(read_purchases(spark, base_dir)).where(F.col(C.KEY).isNotNull())
@@ -231,13 +229,21 @@ def clv_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
             elapsed_weeks(F.lit(as_of), F.col("__first")).alias("T_weekly"),
         )
     )
+    return features, (horizon_end - cutoff).days / 7.0
+
+
+def clv_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit BG/NBD on orders up to the snapshot day and compare predicted with later purchases.
+
+    Writes a one-row summary of total predicted against total actual holdout purchases.
+    """
+    features, weeks = holdout_features(spark, base_dir)
     # The model is fitted to repeat buyers; every customer with calibration orders is scored.
     fit = write_table(
-        fit_bgnbd(features.where(F.col("x") > 1)).withColumn("penalizer", F.lit(0.001)),
+        fit_bgnbd(features.where(F.col("x") > 1)).withColumn("penalizer", F.lit(BGNBD_PENALIZER)),
         new_output_path(spark, "holdout_bgnbd_params"),
     ).first()
     params = bgnbd.BgNbdParams(fit["r"], fit["alpha"], fit["a"], fit["b"])
-    weeks = (horizon_end - cutoff).days / 7.0
     scored = bgnbd.with_expected_purchases(features, {"predicted_holdout": weeks}, params).select(
         C.KEY, F.col("x").cast("long"), F.col("actual_holdout").cast("long"), "predicted_holdout"
     )
@@ -253,6 +259,35 @@ def clv_holdout_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored
 
 
+def bgnbd_penalizer_selection(
+    spark: SparkSession, base_dir: str, penalizers=(0.0001, 0.001, 0.01, 0.1)
+) -> DataFrame:
+    """Fit the purchase model with each penalizer and choose the one that predicts later orders best.
+
+    Fits see only the orders up to the snapshot day.  The smallest root mean squared
+    error wins, then the smaller penalizer; its parameters are stored.
+    """
+    features, weeks = holdout_features(spark, base_dir)
+    buyers = features.where(F.col("x") > 1)
+    error = F.col("predicted") - F.col("actual_holdout")
+    tried = []
+    for penalizer in penalizers:
+        fit = fit_bgnbd(buyers, penalizer=penalizer).first()
+        params = bgnbd.BgNbdParams(fit["r"], fit["alpha"], fit["a"], fit["b"])
+        totals = bgnbd.with_expected_purchases(buyers, {"predicted": weeks}, params).agg(
+            F.sum("actual_holdout"), F.sum("predicted"), F.sqrt(F.avg(error * error))
+        )
+        tried.append((float(penalizer), fit["n_customers"], *params, fit["objective"], *totals.first()))
+    best = min(tried, key=lambda row: (row[-1], row[0]))
+    result = spark.createDataFrame(
+        [(*row, row is best) for row in tried],
+        "penalizer double, n_customers long, r double, alpha double, a double, b double, objective double,"
+        " actual_total long, predicted_total double, rmse double, chosen boolean",
+    )
+    write_table(result.where("chosen"), new_output_path(spark, "selected_bgnbd_params"))
+    return result
+
+
 def holdout_by_clv_tier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted against actual holdout purchases per lifetime-value tier.
 

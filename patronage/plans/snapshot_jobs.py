@@ -214,3 +214,8 @@ def profile_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
         new_output_path(spark, "profile_online_value_box"),
     )
     return profile_snapshot(raw)
+
+
+def describe_dates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, extremes and percentiles of the prepared snapshot's date columns."""
+    return profile.describe_dates(prepared_snapshot(spark, base_dir))
