@@ -998,3 +998,36 @@ SELECT customer_id, e AS exp_sales_6_month FROM expected"""
 HEAD_ROWS = "SELECT * FROM shoppers ORDER BY master_id LIMIT 10"
 
 TAIL_ROWS = "SELECT * FROM (SELECT * FROM shoppers ORDER BY master_id DESC LIMIT 10) ORDER BY master_id"
+
+RECONCILE_SNAPSHOT_JOB = """
+WITH typed AS (
+  SELECT * REPLACE (TRY_CAST(first_order_date AS DATE) AS first_order_date,
+                    TRY_CAST(last_order_date AS DATE) AS last_order_date)
+  FROM shoppers
+), known AS (
+  SELECT *, coalesce(first_order_date <= last_order_date, false) AS valid FROM typed
+), log AS (
+  SELECT master_id, min(order_ts::DATE) AS first_day, max(order_ts::DATE) AS last_day,
+    count(*) FILTER (channel <> 'store') AS n_on, count(*) FILTER (channel = 'store') AS n_off,
+    coalesce(sum(amount::DECIMAL(38, 6)) FILTER (channel <> 'store'), 0)::DOUBLE AS v_on,
+    coalesce(sum(amount::DECIMAL(38, 6)) FILTER (channel = 'store'), 0)::DOUBLE AS v_off
+  FROM (SELECT DISTINCT ON (order_id) * FROM purchases ORDER BY order_id, ingested_at DESC)
+  WHERE master_id IS NOT NULL
+    AND order_ts::DATE <= (SELECT max(last_order_date) FROM known WHERE valid)
+  GROUP BY master_id
+), compared AS (
+  SELECT log.*, known.* EXCLUDE (master_id) FROM log LEFT JOIN known USING (master_id)
+  WHERE valid IS NOT FALSE
+), problems AS (
+  SELECT master_id, 'missing_customer' AS problem, (n_on + n_off)::DOUBLE AS excess FROM compared WHERE valid IS NULL
+  UNION ALL SELECT master_id, 'early_order', first_order_date - first_day FROM compared
+  UNION ALL SELECT master_id, 'late_order', last_day - last_order_date FROM compared
+  UNION ALL SELECT master_id, 'online_orders', n_on - order_num_total_ever_online FROM compared
+  UNION ALL SELECT master_id, 'offline_orders', n_off - order_num_total_ever_offline FROM compared
+  UNION ALL SELECT master_id, 'online_value',
+    round(round(v_on, 2) - round(customer_value_total_ever_online, 2), 2) FROM compared
+  UNION ALL SELECT master_id, 'offline_value',
+    round(round(v_off, 2) - round(customer_value_total_ever_offline, 2), 2) FROM compared
+)
+SELECT master_id, problem, excess FROM problems WHERE excess > 0
+"""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from patronage.operators.profile import describe_dates
 from patronage.plans import clv_jobs, order_jobs, rfm_jobs, tracking_jobs
+from patronage.plans.reference_sql import RECONCILE_SNAPSHOT_JOB
+from tests.helpers import assert_frames_match, duck
 
 D = datetime.date
 
@@ -58,6 +60,13 @@ def test_snapshot_problems(spark):
     }
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reconciliation_matches_reference_sql(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    found = tracking_jobs.reconcile_snapshot_job(spark, folder).toPandas()
+    assert_frames_match(found, duck(folder).execute(RECONCILE_SNAPSHOT_JOB).df())
+
+
 def test_campaign_response_covers_both_audiences(spark, base):
     found = tracking_jobs.campaign_response_job(spark, base).toPandas()
     sizes = found.groupby("audience")["n_customers"].sum()
