@@ -194,13 +194,21 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         .orderBy(F.desc("t"), "term")
         .limit(LEXICON_TERMS)
     )
-    found = [r["term"] for r in terms.collect()]
-    # Words that begin with a stem need no entry of their own.
-    stems = {t[:-1] for t in found if t.endswith("*")}
-    lexicon = tuple(t for t in found if not any(t.rstrip("*")[:n] in stems for n in range(1, len(t.rstrip("*")) + (t[-1] != "*"))))
+    # Words that begin with a stem stay in the lexicon: misspellings are only found for whole words.
+    lexicon = tuple(r["term"] for r in terms.collect())
     schema = "toxic int, " + ", ".join(f"{f} double" for f in FEATURES)
     rows = sample.select("toxic", "text").mapInPandas(functools.partial(_features, terms=lexicon), schema).toPandas()
-    return ToxicityModel(lexicon, fit_logistic(rows[list(FEATURES)].to_numpy(), rows["toxic"].to_numpy()))
+    x, y = rows[list(FEATURES)].to_numpy(), rows["toxic"].to_numpy()
+    return ToxicityModel(lexicon, fit_logistic(np.concatenate([x, _misspelt(x)]), np.concatenate([y, y])))
+
+
+def _misspelt(features: np.ndarray) -> np.ndarray:
+    """The features of the same texts if every term used in them were misspelled.
+
+    Few labelled texts misspell their terms, too few to learn from them what that means.
+    """
+    used, misspelled, *others = features.T
+    return np.column_stack([np.zeros(len(used)), np.log1p(np.expm1(used) + np.expm1(misspelled)), *others])
 
 
 def _stems(words: Column, letters: int) -> Column:

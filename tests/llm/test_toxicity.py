@@ -74,6 +74,19 @@ def test_unseen_texts_are_classified(spark, corpus):
     assert drop_toxic(docs, model).where("toxic = 1").count() <= 0.05 * 200
 
 
+def test_misspelled_terms_are_found_after_training(spark, corpus):
+    docs = spark.createDataFrame(corpus, "doc_id long, text string, toxic int")
+    model = train(docs, docs.select("doc_id", "toxic"))
+    trie = Trie(model.terms)
+    for term in (t for t in TERMS if len(t) >= 5):
+        for i in range(len(term)):
+            for edited in (term[:i] + "q" + term[i:], term[:i] + "q" + term[i + 1 :], term[:i] + term[i + 1 :]):
+                assert len(edited) < 5 or trie.near(edited), edited
+    texts = [(1, "you blqrgh and snqork, grmfel"), (2, "you and rain, sun")]
+    found = score(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()
+    assert {r["doc_id"]: r["predicted"] for r in found} == {1: 1, 2: 0}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (None, "", 2), (1, "snork " * 50_000, 3)], "doc_id long, text string, score int")
     model = ToxicityModel(TERMS)
