@@ -9,6 +9,7 @@ locating a few damaged records touches a few branches.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_right
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,9 @@ from patronage.llm.common import stored
 # Every record ends with two line ends.
 RECORD_END = "\r\n\r\n"
 RECORDS_PER_FILE = 5000
+# A task writes the files of one key range, of about so many records; larger tables than so many ranges get longer ones.
+RANGE_RECORDS = 5000
+MOST_RANGES = 10_000
 # A leaf range of the tree covers so many bytes, and a node so many ranges of the level below.
 LEAF_BYTES = 1 << 16
 FANOUT = 16
@@ -42,16 +46,40 @@ def warc_record(uri: Column, body: Column, record_id: Column) -> Column:
     )
 
 
+def key_ranges(pages: DataFrame, key: str = "page_id") -> DataFrame:
+    """Cut a table's keys into ranges of similar size, stored as the first key (``start``) of each but the lowest.
+
+    Spark samples the keys anew each time it deals rows out by range, so replicas only
+    get the same files if the ranges are found once and used for all of them.
+    """
+    keys = pages.select(F.col(key).alias("start")).where("start is not null")
+    count = min(-(-keys.count() // RANGE_RECORDS), MOST_RANGES)
+    dealt = keys.repartitionByRange(max(count, 1), "start")
+    starts = dealt.groupBy(F.spark_partition_id().alias("range")).agg(F.min("start").alias("start"))
+    return stored(starts.orderBy("start").offset(1).select("start"), "key-ranges")
+
+
 def write_archive(
-    pages: DataFrame, path: str, key: str = "page_id", uri: str = "url", body: str = "html", records: int = RECORDS_PER_FILE
+    pages: DataFrame, path: str, key: str = "page_id", uri: str = "url", body: str = "html",
+    records: int = RECORDS_PER_FILE, ranges: DataFrame | None = None,
 ) -> None:
     """Write pages as WARC files to a new folder, ordered by ``key``, at most ``records`` per file.
 
-    The same pages give the same files up to their names' random part.  Null values are
-    written as empty ones, repeated rows are all written, and an empty table gives files
-    without records.  Other columns are not read.
+    No file reaches over the end of a key range.  Replicas that are to be audited need the
+    same ``ranges``, from :func:`key_ranges`; the same pages then give the same files up to
+    their names' random part.  Without ``ranges`` they are found for this table alone.
+
+    Null values are written as empty ones, repeated rows are all written, and an empty table
+    gives files without records.  Other columns are not read.
     """
-    ordered = pages.select(key, uri, body).repartitionByRange(key).sortWithinPartitions(key, uri, body)
+    ranges = key_ranges(pages, key) if ranges is None else ranges
+    starts = sorted(r["start"] for r in ranges.collect())  # at most MOST_RANGES keys
+    number = F.udf(lambda k: 0 if k is None else bisect_right(starts, k), "int")
+    ordered = (
+        pages.select(key, uri, body)
+        .repartitionById(len(starts) + 1, number(F.col(key)))
+        .sortWithinPartitions(key, uri, body)
+    )
     text = ordered.select(warc_record(F.col(uri), F.col(body), F.col(key)))
     text.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records).text(path)
 

@@ -5,7 +5,7 @@ import glob
 import pytest
 
 from patronage.llm import warc
-from patronage.llm.warc import audit, read_archive, records_of, write_archive
+from patronage.llm.warc import audit, key_ranges, read_archive, records_of, write_archive
 
 
 @pytest.fixture
@@ -41,6 +41,19 @@ def test_damage_is_located(spark, pages, tmp_path, monkeypatch):
     assert read_archive(spark, str(tmp_path / "c")).count() == 0
 
 
+def test_large_replicas_differ_only_in_damaged_records(spark, tmp_path):
+    # Made-up pages, more per partition than Spark samples to deal them out by range.
+    pages = spark.range(0, 60_000, 1, 2).selectExpr("id page_id", "concat('https://example.org/', id) url", "'<p>a' html")
+    changed = pages.selectExpr("page_id", "url", "if(page_id % 10000 = 7, '<p>b', html) html")
+    ranges = key_ranges(pages)
+    assert ranges.count() == 11
+    for table, name in ((pages, "a"), (changed, "b")):
+        write_archive(table, str(tmp_path / name), ranges=ranges)
+    found = audit(*(read_archive(spark, str(tmp_path / name)) for name in "ab")).collect()
+    assert sorted((r["uri"], r["problem"]) for r in found) == [(f"https://example.org/{i}0007", "altered") for i in range(1, 6)] + [
+        ("https://example.org/7", "altered")]
+
+
 def test_unreadable_header_ends_at_the_next_record():
     record = b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     assert [x[:2] for x in records_of(record + b"?" + record[1:] + record)] == [(0, 38), (38, 38), (76, 38)]
