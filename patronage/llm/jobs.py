@@ -60,9 +60,12 @@ def token_file_index(spark: SparkSession, base_dir: str, tokenizer: str | None =
 
 
 def packed_pieces(spark: SparkSession, base_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in training sequences of 4096 tokens."""
+    """Where each piece of each document lies in training sequences of 4096 tokens, with a checksum of its ids."""
     docs = read_table(spark, base_dir, "documents")
-    return pack_documents(docs, tokenizer or tokenizer_file("word_bpe_49k.json"), END_ID)
+    pieces = pack_documents(docs, tokenizer or tokenizer_file("word_bpe_49k.json"), END_ID)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def near_equal_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ repeated.  What rounding leaves over is packed greedily, cut where a sequence en
 
 Only the histogram and the plan, both bounded by the sequence length, reach the
 driver; documents find their place from their rank among those of equal length.
+Each piece is delivered with its token ids.
 """
 
 from __future__ import annotations
 
 import functools
-import zlib
 
 import numpy as np
 import pandas as pd
@@ -27,10 +27,10 @@ from patronage.llm.tokens import Encoder, read_definition
 
 SEQUENCE = 4096
 STEPS = 400
-# Pieces of equal length are ranked in so many slots.
-SLOTS = 256
+# A task hands on its pieces when their ids take so many bytes.
+BATCH_BYTES = 16 << 20
 
-PIECES = "row long, doc_id long, doc_tokens long, start long, length int, ids_crc32 long, ids binary"
+PIECES = "task int, number long, doc_id long, doc_tokens long, start long, length int, ids binary"
 
 
 def combinations(counts: np.ndarray) -> np.ndarray:
@@ -112,8 +112,9 @@ def pack_documents(
 
     ``tokenizer`` is the path of a tokenizer file; ``end_id`` follows each document.
     Returns one row per piece: the key, ``start`` (the document's ids before it),
-    ``length``, ``ids_crc32`` (of its ids as unsigned 32-bit integers), ``doc_tokens``
-    (the document's ids), ``sequence_id`` and ``offset`` within the sequence.  All
+    ``length``, ``ids`` (as little-endian unsigned 32-bit integers), ``doc_tokens``
+    (the document's ids), ``sequence_id`` and ``offset`` within the sequence.  The
+    pieces of a sequence, in the order of their offsets, hold all its ids.  All
     sequences are full but at most one.
 
     Null and empty texts hold the end id alone.  Null keys stay null and rows that
@@ -125,88 +126,68 @@ def pack_documents(
         docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInArrow(encode, PIECES),
         "token-pieces",
     )
-    slot = F.pmod(F.xxhash64("row", "start"), F.lit(SLOTS)).alias("slot")
-    slots = stored(pieces.groupBy("length", slot).count(), "length-slots")
+    tasks = stored(pieces.groupBy("length", "task").count(), "task-lengths")
     counts = np.zeros(window + 1, np.int64)
-    for length, n in slots.groupBy("length").agg(F.sum("count")).collect():  # at most one row per length
+    for length, n in tasks.groupBy("length").agg(F.sum("count")).collect():  # at most one row per length
         counts[length] = n
-    earlier = W.partitionBy("length").orderBy("slot").rowsBetween(W.unboundedPreceding, -1)
-    starts = slots.select("length", "slot", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    number = F.row_number().over(W.partitionBy("length", "slot").orderBy("row", "start")) - 1
-    ranked = (
-        pieces.drop("ids")
-        .withColumn("slot", slot)
-        .withColumn("number", number)
-        .join(F.broadcast(starts), ["length", "slot"])  # at most window * SLOTS rows of 3 numbers
-        .withColumn("rank", F.col("number") + F.col("before"))
-        .drop("number", "before", "slot")
+    earlier = W.partitionBy("length").orderBy("task").rowsBetween(W.unboundedPreceding, -1)
+    before = stored(
+        tasks.select("length", "task", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before")), "task-ranks"
     )
-    place = functools.partial(_placed, plan=plan_sequences(counts)[0], window=window)
-    placed = stored(
-        ranked.mapInPandas(
-            place,
-            "row long, doc_id long, doc_tokens long, start long, length long, ids_crc32 long, sequence_id long,"
-            " offset long, piece long",
-        ),
-        "placed-pieces",
+    plan = plan_sequences(counts)[0]
+
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, rank: pd.Series) -> pd.DataFrame:
+        return _places(length.to_numpy(np.int64), rank.to_numpy(np.int64), plan, window)
+
+    placed = pieces.join(side(before, 24), ["length", "task"]).withColumn("place", place("length", F.col("number") + F.col("before")))
+    # A piece that reaches over the end of its sequence goes on at the start of the next one.
+    first = F.least(F.col("length"), window - F.col("place.offset")).cast("int")
+    part = lambda skip, length, sequence, offset: F.struct(
+        (F.col("start") + skip).alias("start"), length.cast("long").alias("length"),
+        F.substring("ids", 4 * skip + 1, 4 * length).alias("ids"), sequence.alias("sequence_id"), offset.alias("offset"),
     )
-    # Few pieces are cut; only their checksums are computed again, from the stored ids.
-    cut = placed.where("ids_crc32 is null")
-    held = pieces.select("row", F.col("start").alias("piece"), "ids").join(
-        side(cut.select("row", "piece").distinct(), 24), ["row", "piece"], "left_semi"
-    )
-    again = cut.drop("ids_crc32").join(held, ["row", "piece"]).mapInPandas(
-        _checksums,
-        "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long",
-    )
-    whole = placed.where("ids_crc32 is not null").select(again.columns)
-    return whole.union(again).withColumnRenamed("doc_id", key)
+    whole = part(F.lit(0), first, F.col("place.sequence_id"), F.col("place.offset"))
+    rest = part(first, F.col("length") - first, F.col("place.sequence_id") + 1, F.lit(0).cast("long"))
+    parts = F.when(first < F.col("length"), F.array(whole, rest)).otherwise(F.array(whole))
+    return placed.select(F.col("doc_id").alias(key), "doc_tokens", F.inline(parts))
 
 
 def _pieces(batches, definition: bytes, end_id: int, window: int):
-    """Whole sequences of each document and its rest; only the rest may be cut, so only its ids are kept."""
+    """Whole sequences of each document and its rest, numbered among the task's pieces of equal length."""
     encoder, end = Encoder.of(definition), end_id.to_bytes(4, "little")
-    row = TaskContext.get().partitionId() << 40
+    task, numbers = TaskContext.get().partitionId(), [0] * (window + 1)
     for batch in batches:
-        out = []
+        out, held = [], 0
         for key, text in zip(batch.column(0), batch.column(1)):
             ids = encoder.encode(text.as_py() or "") + end
-            row += 1
             for start in range(0, len(ids), 4 * window):
                 part = ids[start : start + 4 * window]
-                kept = None if len(part) == 4 * window else part
-                out.append((row, key.as_py(), len(ids) // 4, start // 4, len(part) // 4, zlib.crc32(part), kept))
+                length = len(part) // 4
+                out.append((task, numbers[length], key.as_py(), len(ids) // 4, start // 4, length, part))
+                numbers[length] += 1
+                held += len(part)
+                if held >= BATCH_BYTES:
+                    yield _batch(out)
+                    out, held = [], 0
         if out:
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary())
-            names = ["row", "doc_id", "doc_tokens", "start", "length", "ids_crc32", "ids"]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), types)], names)
+            yield _batch(out)
+
+
+def _batch(pieces: list[tuple]) -> pa.RecordBatch:
+    types = (pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary())
+    names = ["task", "number", "doc_id", "doc_tokens", "start", "length", "ids"]
+    return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*pieces), types)], names)
 
 
-def _placed(frames, plan: pd.DataFrame, window: int):
+def _places(length: np.ndarray, rank: np.ndarray, plan: pd.DataFrame, window: int) -> pd.DataFrame:
+    """Sequence and offset at which the pieces with these ranks among their length start."""
     first = plan["length"].to_numpy(np.int64) << 40 | plan["rank"].to_numpy(np.int64)
-    for pieces in frames:
-        rank, length = pieces["rank"].to_numpy(np.int64), pieces["length"].to_numpy(np.int64)
-        found = plan.iloc[np.searchsorted(first, length << 40 | rank, "right") - 1]
-        nth, times = rank - found["rank"].to_numpy(), found["times"].to_numpy()
-        loose = times == 0
-        offset = found["offset"].to_numpy() + np.where(loose, nth, nth % np.maximum(times, 1)) * length
-        out = pieces.drop(columns="rank").assign(
-            sequence_id=found["sequence"].to_numpy() + np.where(loose, offset // window, nth // np.maximum(times, 1)),
-            offset=np.where(loose, offset % window, offset),
-            piece=pieces["start"],
-            ids_crc32=pieces["ids_crc32"].astype("Int64"),
-        )
-        over = np.maximum(0, out["offset"] + out["length"] - window)
-        tail = out[over > 0].assign(length=over[over > 0], offset=0, ids_crc32=pd.NA)
-        tail["start"] += out["length"][over > 0] - tail["length"]
-        tail["sequence_id"] += 1
-        out["length"] -= over
-        out.loc[over > 0, "ids_crc32"] = pd.NA
-        yield pd.concat([out, tail.astype(out.dtypes)])
-
-
-def _checksums(frames):
-    for cut in frames:
-        skip = 4 * (cut["start"] - cut["piece"])
-        crc = [zlib.crc32(ids[a : a + 4 * n]) for ids, a, n in zip(cut["ids"], skip, cut["length"])]
-        yield cut.assign(ids_crc32=crc).drop(columns=["ids", "piece", "row"])
+    found = plan.iloc[np.searchsorted(first, length << 40 | rank, "right") - 1]
+    nth, times = rank - found["rank"].to_numpy(), found["times"].to_numpy()
+    loose = times == 0
+    offset = found["offset"].to_numpy() + np.where(loose, nth, nth % np.maximum(times, 1)) * length
+    return pd.DataFrame({
+        "sequence_id": found["sequence"].to_numpy() + np.where(loose, offset // window, nth // np.maximum(times, 1)),
+        "offset": np.where(loose, offset % window, offset),
+    })

@@ -76,7 +76,7 @@ def test_every_id_lies_in_one_piece(spark, window):
         if p["doc_id"] in texts:
             ids = texts[p["doc_id"]]
             assert p["start"] == covered[p["doc_id"]] and p["doc_tokens"] == len(ids)
-            assert p["ids_crc32"] == zlib.crc32(ids[p["start"] : p["start"] + p["length"]].tobytes())
+            assert p["ids"] == ids[p["start"] : p["start"] + p["length"]].tobytes()
             covered[p["doc_id"]] += p["length"]
     assert covered == {k: len(v) for k, v in texts.items()}
     ends = []
