@@ -63,8 +63,9 @@ def jaccard_components(
     the very threshold with a probability below one in ten million.
     """
     docs = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
+    docs = docs.withColumn("digest", F.xxhash64("text"))
     sets = stored(
-        docs.mapInArrow(functools.partial(_fingerprints, width=width), "doc long, n long, f1 long, f2 long"),
+        docs.mapInArrow(functools.partial(_fingerprints, width=width), "doc long, digest long, n long, f1 long, f2 long"),
         "shingle-counts",
     )
     equal = sets.where("n > 0 and doc is not null").groupBy("f1", "f2")
@@ -72,15 +73,16 @@ def jaccard_components(
     copies = (
         sets.where("n > 0 and doc is not null")
         .join(side(first.where("rows > 1"), 40), ["f1", "f2"])
-        .select("doc", "first")
+        .select("doc", "digest", "first")
         .where("doc != first")
     )
     copies = stored(copies, "copies")
-    # One document of each group of equal sets goes on.
-    single = docs.where("doc is not null").join(side(copies.select("doc").distinct(), 16), "doc", "left_anti")
+    # One document of each group of equal sets goes on; other texts under a copy's key go on too.
+    gone = side(copies.select("doc", "digest").distinct(), 24)
+    single = docs.where("doc is not null").join(gone, ["doc", "digest"], "left_anti").select("doc", "text")
     clusters = _clusters(single, width, percent)
     near = _links_in_clusters(single, clusters, width, percent)
-    found = stored(connected_components(near.union(copies.toDF("a", "b"))), "components")
+    found = stored(connected_components(near.union(copies.select("doc", "first"))), "components")
     return sets.join(side(found, 24), sets.doc == found.id, "left").select(
         F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
     )
@@ -94,7 +96,7 @@ def _fingerprints(batches, width: int):
             for s in shingle_sets(batch.column(1), width)
         ]
         n, f1, f2 = (pa.array(x, pa.int64()) for x in (zip(*rows) if rows else ([], [], [])))
-        yield pa.RecordBatch.from_arrays([batch.column(0), n, f1, f2], ["doc", "n", "f1", "f2"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), n, f1, f2], ["doc", "digest", "n", "f1", "f2"])
 
 
 def size_classes(n: int, percent: int) -> list[tuple[int, int, int]]:
@@ -210,7 +212,7 @@ def _pivot_round(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame
     nearest = seen.where("not linked").groupBy("cluster").agg(F.min("distance").alias("nearest"))
     reach = (100 - percent) / 100 + 1e-9
     rest = seen.join(nearest, "cluster").where(
-        (F.col("doc") != F.col("pivot")) & (~F.col("linked") | (F.col("distance") >= F.col("nearest") - reach))
+        ((F.col("doc") != F.col("pivot")) | (F.col("distance") > 0)) & (~F.col("linked") | (F.col("distance") >= F.col("nearest") - reach))
     )
     links = seen.where("linked and doc != pivot").select(F.col("doc").alias("a"), F.col("pivot").alias("b"))
     return links, stored(rest.select("cluster", "doc", "shingles"), "cluster-members")

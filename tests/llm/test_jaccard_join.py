@@ -73,3 +73,15 @@ def test_repeated_rows_null_keys_and_no_rows(spark):
     )
     assert sorted(r[0] or 0 for r in keep_one_of_each(docs).collect()) == [0, 1, 1, 3]
     assert jaccard_components(docs.limit(0)).count() == 0
+
+
+def test_each_text_of_a_repeated_key_keeps_its_links(spark):
+    words = lambda name, n: [f"{name}{i}" for i in range(n)]
+    base, x = words("a", 60), " ".join(words("x", 60))
+    late = base[:-5] + words("b", 5)
+    texts = [(1, x), (2, x), (2, " ".join(words("y", 60))), (3, " ".join(words("y", 59)))]
+    # Both texts of key 10 are alike, and each has a near copy that the other one has not.
+    texts += [(10, " ".join(base)), (10, " ".join(late))]
+    texts += [(11, " ".join(words("c", 5) + base[5:])), (12, " ".join(words("d", 5) + late[5:]))]
+    found = jaccard_components(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10, 12: 10}
