@@ -109,7 +109,7 @@ def nearest_vectors(
 
     Null keys and vectors that are null, empty, zero, hold null or non-finite components
     or differ in length from the commonest length take no part, as queries or as
-    neighbours.  Of equal vectors only the ``k + 1`` with the smallest keys are indexed;
+    neighbours.  Repeated rows count once in both tables.  Of equal vectors only the ``k + 1`` with the smallest keys are indexed;
     the others could never be returned.  Without usable vectors the result is empty.
     """
     vectors = usable(table.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector")))
@@ -118,7 +118,7 @@ def nearest_vectors(
         vectors.where("key is not null").distinct().withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"),
         "search-vectors",
     )
-    asked = usable(queries.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector")))
+    asked = usable(queries.select(F.col(key).cast("long").alias("key"), F.col(vector).alias("vector"))).distinct()
     widths = rows.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
     if widths is None:
         return table.sparkSession.createDataFrame([], f"query_id long, rank int, {key} long, score double")

@@ -79,3 +79,10 @@ def test_few_and_no_vectors(spark):
     for empty in (table.limit(0), spark.createDataFrame(odd_rows(2)[:3], SCHEMA)):
         assert nearest_vectors(empty, empty).count() == 0
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_a_repeated_query_has_each_neighbour_once(spark):
+    table = spark.createDataFrame([(i, [1.0, float(i)], 0, 0) for i in range(1, 6)], SCHEMA)
+    asked = table.where("vec_id = 1")
+    found = nearest_vectors(table, asked.union(asked), 3).orderBy("rank").collect()
+    assert [(r["rank"], r["vec_id"]) for r in found] == [(1, 5), (2, 4), (3, 3)]
