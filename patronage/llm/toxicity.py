@@ -21,8 +21,10 @@ from patronage.llm.common import stored
 
 # The lexicon and the model are learned from at most so many labelled documents.
 SAMPLE_DOCUMENTS = 20_000
-# Besides whole words, so many first letters of longer words can be terms, written "abcd*".
+# Besides whole words, so many first letters of words can be terms, written "abcd*".
 STEM_LETTERS = (4, 5)
+# A stem is a term only if so many different words that mark toxic texts begin with it.
+STEM_WORDS = 3
 # A term occurs in at least this share of the sample's toxic documents.
 TERM_SHARE = 0.005
 # A term is at least this many times as frequent in toxic documents as in others.
@@ -100,17 +102,19 @@ class Trie:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The lexicon, and an intercept and a weight per feature."""
+    """The lexicon, an intercept and a weight per feature, and ordinary words that only look like misspelled terms."""
 
     terms: tuple[str, ...]
     weights: tuple[float, ...] = (-3.0, 3.0, 1.0, 0.0, 0.0)
+    ordinary: tuple[str, ...] = ()
 
 
 class Reader:
     """Counts a model's terms in texts; words are looked up once per worker."""
 
-    def __init__(self, terms: tuple[str, ...]):
+    def __init__(self, terms: tuple[str, ...], ordinary: tuple[str, ...] = ()):
         self._trie = Trie(terms)
+        self._ordinary = frozenset(ordinary)
         self._known: dict[str, tuple[str, int] | None] = {}
 
     def features(self, text: str | None) -> tuple[float, float, float, float]:
@@ -121,7 +125,7 @@ class Reader:
         if len(known) > KEPT_WORDS:
             known.clear()
         for word in [w for w in distinct if w not in known]:
-            known[word] = self._trie.near(word)
+            known[word] = None if word in self._ordinary else self._trie.near(word)
         hits = {w for w in distinct if known[w]}
         if not hits:
             return 0.0, 0.0, 0.0, 0.0
@@ -147,8 +151,15 @@ class Reader:
         return not REPORTING.isdisjoint(words[first:i])
 
 
-def _features(frames, terms: tuple[str, ...]):
-    reader = Reader(terms)
+def _look_alikes(frames, terms: tuple[str, ...]):
+    trie = Trie(terms)
+    for f in frames:
+        near = [trie.near(w) for w in f["term"]]
+        yield f[[found is not None and found[1] > 0 for found in near]]
+
+
+def _features(frames, terms: tuple[str, ...], ordinary: tuple[str, ...]):
+    reader = Reader(terms, ordinary)
     for f in frames:
         found = np.array([reader.features(t) for t in f.pop("text")]).reshape(-1, len(FEATURES))
         yield f.assign(**dict(zip(FEATURES, found.T)))
@@ -178,28 +189,38 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         return ToxicityModel(())
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}_]+"), F.lit(0)))
     stems = (_stems(F.col("words"), n) for n in STEM_LETTERS)
-    counts = stored(
+    seen = stored(
         sample.select("toxic", words.alias("words"))
         .select("toxic", F.explode(F.concat(F.filter("words", lambda w: F.length(w) >= 3), *stems)).alias("term"))
         .groupBy("term")
         .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("o"))
-        .where("t > 1"),
+        .where("t > 1 or o > 1"),
         "toxicity-terms",
     )
+    counts = seen.where("t > 1")
     # So many toxic documents that no term is expected to occur only there by chance.
     chance = np.log(max(counts.count(), 2)) / np.log((toxic + other + 1) / toxic)
+    marking = F.col("t") / toxic >= TERM_ODDS * (F.col("o") + 0.5) / (other + 1)
+    is_word = ~F.col("term").endswith("*")
+    begun = F.explode(F.concat(*(_stems(F.array("term"), n) for n in STEM_LETTERS))).alias("term")
+    support = counts.where(marking & is_word).select(begun).groupBy("term").agg(F.count("*").alias("words"))
     terms = (
-        counts.where(F.col("t") >= max(chance, TERM_SHARE * toxic))
-        .where(F.col("t") / toxic >= TERM_ODDS * (F.col("o") + 0.5) / (other + 1))
+        counts.where(marking & (F.col("t") >= max(chance, TERM_SHARE * toxic)))
+        .join(support, "term", "left")
+        .where(is_word | (F.col("words") >= STEM_WORDS))
         .orderBy(F.desc("t"), "term")
         .limit(LEXICON_TERMS)
     )
     # Words that begin with a stem stay in the lexicon: misspellings are only found for whole words.
     lexicon = tuple(r["term"] for r in terms.collect())
+    others = seen.where(is_word & ~marking & (F.col("o") > 1)).select("term")
+    alike = others.mapInPandas(functools.partial(_look_alikes, terms=lexicon), "term string")
+    ordinary = tuple(sorted(r["term"] for r in alike.collect()))  # words of the sample one edit away from a term
     schema = "toxic int, " + ", ".join(f"{f} double" for f in FEATURES)
-    rows = sample.select("toxic", "text").mapInPandas(functools.partial(_features, terms=lexicon), schema).toPandas()
+    read = functools.partial(_features, terms=lexicon, ordinary=ordinary)
+    rows = sample.select("toxic", "text").mapInPandas(read, schema).toPandas()
     x, y = rows[list(FEATURES)].to_numpy(), rows["toxic"].to_numpy()
-    return ToxicityModel(lexicon, fit_logistic(np.concatenate([x, _misspelt(x)]), np.concatenate([y, y])))
+    return ToxicityModel(lexicon, fit_logistic(np.concatenate([x, _misspelt(x)]), np.concatenate([y, y])), ordinary)
 
 
 def _misspelt(features: np.ndarray) -> np.ndarray:
@@ -212,8 +233,8 @@ def _misspelt(features: np.ndarray) -> np.ndarray:
 
 
 def _stems(words: Column, letters: int) -> Column:
-    longer = F.filter(words, lambda w: F.length(w) > letters)
-    return F.array_distinct(F.transform(longer, lambda w: F.concat(F.substring(w, 1, letters), F.lit("*"))))
+    enough = F.filter(words, lambda w: F.length(w) >= letters)
+    return F.array_distinct(F.transform(enough, lambda w: F.concat(F.substring(w, 1, letters), F.lit("*"))))
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 50) -> tuple[float, ...]:
@@ -246,7 +267,7 @@ def score(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str
 
 
 def _scores(frames, model: ToxicityModel):
-    reader, weights = Reader(model.terms), np.array(model.weights)
+    reader, weights = Reader(model.terms, model.ordinary), np.array(model.weights)
     for f in frames:
         yield pd.DataFrame({"key": f["key"], "score": _probabilities(reader, weights, f["text"])})
 
@@ -262,11 +283,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> Dat
 
     @F.pandas_udf("double")
     def probability(texts: pd.Series) -> pd.Series:
-        return pd.Series(_probabilities(_reader(model.terms), reader_weights, texts))
+        return pd.Series(_probabilities(_reader(model.terms, model.ordinary), reader_weights, texts))
 
     return docs.where(probability(F.col(text).cast("string")) < 0.5)
 
 
 @functools.lru_cache(maxsize=1)
-def _reader(terms: tuple[str, ...]) -> Reader:
-    return Reader(terms)
+def _reader(terms: tuple[str, ...], ordinary: tuple[str, ...]) -> Reader:
+    return Reader(terms, ordinary)

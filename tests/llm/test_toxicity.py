@@ -87,6 +87,16 @@ def test_misspelled_terms_are_found_after_training(spark, corpus):
     assert {r["doc_id"]: r["predicted"] for r in found} == {1: 1, 2: 0}
 
 
+def test_ordinary_words_that_resemble_terms_are_no_terms(spark, corpus):
+    # Made-up words: toxic ones of one stem, and an ordinary one that differs from a term in a letter.
+    more = [(i, f"{t} {('zorbs', 'zorbed', 'zorby', 'zorbing')[i // 6 % 4] if y else 'snark'}", y) for i, t, y in corpus]
+    docs = spark.createDataFrame(more, "doc_id long, text string, toxic int")
+    model = train(docs, docs.select("doc_id", "toxic"))
+    reader = Reader(model.terms, model.ordinary)
+    assert reader.features("blar blart grum grumpy snark") == (0, 0, 0, 0)
+    assert reader.features("zorb")[0] > 0 and reader.features("zorblings")[0] > 0 and reader.features("snurk")[1] > 0
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 1), (None, "", 2), (1, "snork " * 50_000, 3)], "doc_id long, text string, score int")
     model = ToxicityModel(TERMS)
