@@ -12,6 +12,7 @@ from patronage.llm.jaccard_join import jaccard_components
 from patronage.llm.mixing import mix_plan
 from patronage.llm.packing import pack_documents
 from patronage.llm.secrets import secret_report
+from patronage.llm.sharding import shard_rows
 from patronage.llm.token_files import read_token_files, write_token_files
 from patronage.llm.vector_dedup import near_vectors
 from patronage.llm.vector_search import nearest_vectors
@@ -76,3 +77,12 @@ def near_equal_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def secrets_found(spark: SparkSession, base_dir: str) -> DataFrame:
     """Secrets in every document, by kind and position."""
     return secret_report(read_table(spark, base_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shard of every document among 40, its slot there, and its shard among 41."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read_table(spark, base_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return shard_rows(rows, 40).select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
