@@ -1,28 +1,32 @@
 """Exact Jaccard similarity join of documents over word shingles.
 
-The join works in the metric space of shingle sets under the Jaccard distance.
-Most documents share no shingle with any other, so they lie at distance 1 from
-every pivot document and no pivot can tell them apart.  The space is therefore
-cut in two steps:
-
-1. *Regions of equal content.*  The range of shingle hashes is divided into a
-   few more parts than two linked sets can differ in, so two linked documents
-   agree entirely in some part that is not empty.  Documents that agree in a part
-   share a region; chains of shared regions form clusters.
-2. *Pivots inside a cluster.*  A pivot's distance to every member is computed.
-   Members within the threshold are linked to it.  By the triangle inequality a
-   linked member can reach an unlinked one only if it lies in a window next to
-   the nearest unlinked one; the others are done.  What remains is joined again
-   with another pivot, as Spark joins while a cluster is large and within one
-   task when it is small.
-
-Links inside a pivot's ball are implied by the links to the pivot, so a large
-group of near copies yields one link per member, not one per pair.
+The join works in the metric space of shingle sets under the Jaccard distance.  Most
+documents share nothing with any other, so they lie at distance 1 from every pivot
+document and no pivot drawn at random can tell them apart.  Pivots are therefore found by
+content:
+
+1. *Cells.*  The range of shingle hashes is divided into a few more parts than two linked
+   sets can differ in, so two linked documents agree entirely in some part that is not
+   empty.  The first document with a part's content is a pivot, and every document with
+   that content lies in the pivot's cell.  A document on the boundary of several cells lies
+   in each of them, so linked documents always meet in a cell.
+2. *Joining a cell.*  A pivot's distance to every member is computed and members within the
+   threshold are linked to it.  By the triangle inequality a linked member can reach an
+   unlinked one only if it lies in a window next to the nearest unlinked one; the others are
+   done.  What remains is joined again with the next pivot.
+3. *Large cells* are spread over tasks.  Each round measures all members against many
+   pivots.  Documents that are connected already need no comparison with each other, so the
+   next pivots come from those outside the largest connected part; a cell of near copies is
+   done after a round or two, whatever its size.
+
+Links inside a pivot's ball are implied by the links to the pivot, so a large group of near
+copies yields one link per member, not one per pair.
 """
 
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -38,8 +42,10 @@ from patronage.llm.hashing import mix, shingle_sets
 SMALL_SET = 24
 # Each size class ends at this many times its start.
 CLASS_RATIO = 1.6
-# A cluster with at most this many documents is finished within one task.
-TASK_DOCUMENTS = 5000
+# A cell with at most this many shingles in all its sets is joined within one task.
+TASK_SHINGLES = 1_000_000
+# Pivots of a large cell in its first round; each further round takes PIVOT_GROWTH times as many, up to MOST_PIVOTS.
+FIRST_PIVOTS, PIVOT_GROWTH, MOST_PIVOTS = 64, 8, 4096
 
 
 def jaccard_components(
@@ -80,8 +86,7 @@ def jaccard_components(
     # One document of each group of equal sets goes on; other texts under a copy's key go on too.
     gone = side(copies.select("doc", "digest").distinct(), 24)
     single = docs.where("doc is not null").join(gone, ["doc", "digest"], "left_anti").select("doc", "text")
-    clusters = _clusters(single, width, percent)
-    near = _links_in_clusters(single, clusters, width, percent)
+    near = _links(single, _cells(single, width, percent), sets, width, percent)
     found = stored(connected_components(near.union(copies.select("doc", "first"))), "components")
     return sets.join(side(found, 24), sets.doc == found.id, "left").select(
         F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
@@ -154,106 +159,199 @@ def _regions(batches, width: int, percent: int):
             )
 
 
-def _clusters(single: DataFrame, width: int, percent: int) -> DataFrame:
-    """Documents connected through shared regions: ``id``, ``component``."""
-    emit = functools.partial(_regions, width=width, percent=percent)
-    members = single.mapInArrow(emit, "doc long, region long")
-    # Each document is tied to the first one of its region, not to all of them.
-    ties = members.selectExpr("doc a", "first_value(doc) over (partition by region order by doc) b")
-    # A document lies in many regions with different first ones; these are tied to the smallest of them.
-    ties = ties.where("a != b").distinct().selectExpr("a", "b", "min(b) over (partition by a) least")
-    return stored(connected_components(ties.selectExpr("if(b = least, a, b) a", "least b")), "clusters")
+def _cells(single: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each pivot with the documents of its cell, itself included: ``cell``, ``doc``."""
+    members = single.mapInArrow(functools.partial(_regions, width=width, percent=percent), "doc long, region long")
+    firsts = members.groupBy("region").agg(F.min("doc").alias("cell"), F.max("doc").alias("last")).where("cell != last")
+    firsts = stored(firsts.select("region", "cell"), "shared-regions")
+    return stored(members.join(side(firsts, 16), "region").select("cell", "doc").distinct(), "cells")
 
 
-def _sets(batches, width: int):
-    for batch in batches:
-        sets = [s.view(np.int64) for s in shingle_sets(batch.column(2), width)]
-        offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-        flat = pa.array(np.concatenate(sets) if sets else np.empty(0, np.int64))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.ListArray.from_arrays(pa.array(offsets), flat)],
-            ["cluster", "doc", "shingles"],
-        )
-
-
-def _links_in_clusters(single: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
+def _links(single: DataFrame, cells: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
     """Links that connect exactly the documents that are similar: ``a``, ``b``."""
-    members = single.join(side(clusters, 24), single.doc == clusters.id).select("component", "doc", "text")
-    left = stored(
-        members.mapInArrow(functools.partial(_sets, width=width), "cluster long, doc long, shingles array<long>"),
-        "cluster-members",
-    )
-    links = None
-    while True:
-        found, left = _pivot_round(left, percent)
-        links = found if links is None else links.union(found)
-        largest = left.groupBy("cluster").count().agg(F.max("count")).first()[0]
-        if (largest or 0) <= TASK_DOCUMENTS:
-            break
-    finish = functools.partial(join_cluster, percent=percent)
-    return links.union(left.groupBy("cluster").applyInPandas(finish, "a long, b long"))
-
-
-def _pivot_round(members: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Join every cluster with one pivot; the links found and the members that remain."""
-    pivots = members.groupBy("cluster").agg(F.min(F.struct("doc", "shingles")).alias("p"))
-    common = F.size(F.array_intersect("shingles", "p.shingles"))
-    seen = (
-        members.join(pivots, "cluster")
-        .withColumn("common", common)
-        .withColumn("all", F.size("shingles") + F.size("p.shingles") - F.col("common"))
-        .select(
-            "cluster", "doc", "shingles", F.col("p.doc").alias("pivot"),
-            (100 * F.col("common") >= percent * F.col("all")).alias("linked"),
-            (1 - F.col("common") / F.col("all")).alias("distance"),
-        )
-    )
-    seen = stored(seen, "pivot-distances")
-    nearest = seen.where("not linked").groupBy("cluster").agg(F.min("distance").alias("nearest"))
-    reach = (100 - percent) / 100 + 1e-9
-    rest = seen.join(nearest, "cluster").where(
-        ((F.col("doc") != F.col("pivot")) | (F.col("distance") > 0)) & (~F.col("linked") | (F.col("distance") >= F.col("nearest") - reach))
+    sizes = cells.join(sets.groupBy("doc").agg(F.sum("n").alias("n")), "doc").groupBy("cell").agg(F.sum("n").alias("n"))
+    large = stored(
+        sizes.where(F.col("n") > TASK_SHINGLES).select("cell", F.ceil(F.col("n") / TASK_SHINGLES).alias("chunks")), "large-cells"
     )
-    links = seen.where("linked and doc != pivot").select(F.col("doc").alias("a"), F.col("pivot").alias("b"))
-    return links, stored(rest.select("cluster", "doc", "shingles"), "cluster-members")
-
-
-def join_cluster(members: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """The same join within one task: pivot after pivot until no document remains.
-
-    Documents near a boundary are linked to several pivots.  The links are merged here,
-    so that one per document goes out and all of them connect what the found links connect.
+    texts = single.join(side(cells, 24), "doc")
+    small = texts.join(side(large, 24), "cell", "left_anti").select("cell", "doc", "text")
+    small = small.repartition("cell").sortWithinPartitions("cell", "doc")
+    links = small.mapInArrow(functools.partial(_join_cells, width=width, percent=percent), "a long, b long")
+    if large.limit(1).count():
+        chunk = F.pmod(F.xxhash64("doc"), F.col("chunks")).alias("chunk")
+        spread = texts.join(side(large, 24), "cell").select("cell", chunk, "doc", "text")
+        spread = spread.mapInArrow(functools.partial(_sets, width=width), "cell long, chunk long, doc long, shingles array<long>")
+        links = links.union(_join_large(stored(spread, "large-cell-sets"), large, percent))
+    return stored(links, "near-links")
+
+
+def cell_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each cell, from batches ordered by cell."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        cells = batch.column(0).to_numpy(zero_copy_only=False)
+        bounds = [0, *(np.flatnonzero(cells[1:] != cells[:-1]) + 1).tolist(), len(cells)]
+        if held and held[0].column(0)[0].as_py() != cells[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        for start, end in zip(bounds, bounds[1:]):
+            held.append(batch.slice(start, end - start))
+            if end < len(cells):
+                yield pa.Table.from_batches(held)
+                held = []
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _join_cells(batches, width: int, percent: int):
+    for cell in cell_slices(batches):
+        sets = list(shingle_sets(cell.column("text"), width))
+        a, b = join_sets(cell.column("doc").to_numpy(), sets, percent)
+        if len(a):
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+class SetTable:
+    """Shingle sets laid out so that one set is compared with all of them at once."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets])
+        self.known, self._codes = np.unique(np.concatenate(sets), return_inverse=True)
+        self._starts = np.concatenate([[0], np.cumsum(self.sizes)])
+        self._marked = np.zeros(len(self.known) + 1, bool)
+
+    def compare(self, codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Common and united shingles of every set with the one that has these codes."""
+        self._marked[codes] = True
+        running = np.concatenate([[0], np.cumsum(self._marked[self._codes])])
+        self._marked[codes] = False
+        common = running[self._starts[1:]] - running[self._starts[:-1]]
+        return common, self.sizes + size - common
+
+    def own(self, i: int) -> np.ndarray:
+        return self._codes[self._starts[i] : self._starts[i + 1]]
+
+    def codes_of(self, shingles: np.ndarray) -> np.ndarray:
+        """Codes of the shingles that occur in the table."""
+        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
+        return at[self.known[at] == shingles]
+
+
+def join_sets(docs: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join the documents of one cell, pivot after pivot, until none remains.
+
+    Documents near a boundary are linked to several pivots.  The links are merged here, so
+    that one per document goes out and all of them connect what the found links connect.
     """
-    docs = members["doc"].to_numpy()
-    sizes = np.array([len(s) for s in members["shingles"]])
-    flat = np.concatenate(members["shingles"].to_list())
-    known, codes = np.unique(flat, return_inverse=True)
-    owner = np.repeat(np.arange(len(docs)), sizes)
-    starts = np.concatenate([[0], np.cumsum(sizes)])
-    marked = np.zeros(len(known), bool)
+    table = SetTable(sets)
     alive = np.ones(len(docs), bool)
     reach = (100 - percent) / 100 + 1e-9
     top = np.arange(len(docs))
-    for pivot in range(len(docs)):
-        if not alive[pivot]:
-            continue
-        own = codes[starts[pivot] : starts[pivot + 1]]
-        marked[own] = True
-        common = np.bincount(owner[marked[codes]], minlength=len(docs))
-        marked[own] = False
-        union = sizes + sizes[pivot] - common
+    while alive.any():
+        # Connected documents need no comparison with each other, so none of the largest part becomes a pivot.
+        outside = alive & (top != np.bincount(top[alive]).argmax())
+        if not outside.any():
+            break
+        pivot = outside.argmax()
+        common, union = table.compare(table.own(pivot), table.sizes[pivot])
         linked = alive & (100 * common >= percent * union)
         distance = 1 - common / union
+        joined = np.unique(top[linked])
+        top[np.isin(top, joined)] = joined[0]
         alive[pivot] = linked[pivot] = False
-        joined = np.unique(np.append(top[linked], top[pivot]))
-        if len(joined) > 1:
-            top[np.isin(top, joined)] = joined[0]
         apart = alive & ~linked
         if not apart.any():
             break
         alive &= ~linked | (distance >= distance[apart].min() - reach)
     tied = top != np.arange(len(docs))
-    return pd.DataFrame({"a": docs[tied], "b": docs[top[tied]]}, dtype="int64")
+    return docs[tied], docs[top[tied]]
+
+
+def _sets(batches, width: int):
+    for batch in batches:
+        sets = [s.view(np.int64) for s in shingle_sets(batch.column(3), width)]
+        offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+        flat = pa.array(np.concatenate(sets) if sets else np.empty(0, np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns[:3], pa.ListArray.from_arrays(pa.array(offsets), flat)], ["cell", "chunk", "doc", "shingles"]
+        )
+
+
+def _join_large(members: DataFrame, large: DataFrame, percent: int) -> DataFrame:
+    """Join large cells in rounds.  The sets are stored once; a round passes on ids alone."""
+    everywhere = large.select("cell", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"))
+    waiting, core, links, count = members.select("cell", "doc"), None, None, FIRST_PIVOTS
+    while True:
+        # One pivot per share of the hash range: the choice needs no sorting of a whole cell.
+        share = F.pmod(F.xxhash64("doc", F.lit(count)), F.lit(count))
+        pivots = waiting.groupBy("cell", share.alias("share")).agg(F.min("doc").alias("doc")).drop("share")
+        pivots = stored(members.join(side(stored(pivots, "pivots"), 24), ["cell", "doc"]).select(
+            "cell", F.col("doc").alias("pivot"), "shingles"), "pivot-sets")
+        measure = functools.partial(_measure, percent=percent)
+        found = members.groupBy("cell", "chunk").cogroup(pivots.join(everywhere, "cell").groupBy("cell", "chunk"))
+        found = stored(found.applyInPandas(measure, "cell long, doc long, pivot long, member boolean"), "measured")
+        near = found.where("doc != pivot").select(F.col("doc").alias("a"), F.col("pivot").alias("b"))
+        links = near if links is None else links.union(near)
+        # Pivots with a common member belong to one part of the cell.
+        parts = found.where("not member").select("cell", "doc", "pivot").distinct().groupBy("cell").applyInPandas(
+            _pivot_parts, "cell long, pivot long, part long"
+        )
+        linked = found.where("member").join(side(stored(parts, "pivot-parts"), 32), ["cell", "pivot"]).select("cell", "doc", "part")
+        if core is None:
+            sizes = linked.groupBy("cell", "part").count()
+            grown = sizes.groupBy("cell").agg(F.max_by("part", F.struct("count", "part")).alias("part"))
+        else:
+            grown = linked.join(core, ["cell", "doc"], "left_semi").select("cell", "part").distinct()
+        # All documents of the core are connected; a part that shares one with it joins it.
+        joined = linked.join(side(stored(grown, "grown-parts"), 24), ["cell", "part"]).select("cell", "doc")
+        core = stored(joined if core is None else core.union(joined).distinct(), "connected-core")
+        done = core.union(pivots.select("cell", F.col("pivot").alias("doc")))
+        waiting = stored(waiting.join(done, ["cell", "doc"], "left_anti"), "waiting")
+        if not waiting.limit(1).count():
+            return links
+        count = min(count * PIVOT_GROWTH, MOST_PIVOTS)
+
+
+def _measure(members: pd.DataFrame, pivots: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Link a chunk's members to pivots within the threshold.
+
+    Returns a row per linked member with one of its pivots, and rows (``member`` is false)
+    that tie each pivot to the first one it shares a member with, perhaps itself.
+    """
+    names = pivots["pivot"].to_numpy()
+    first, top = np.full(len(members), -1), np.arange(len(names))
+    if len(members) and len(names):
+        table = SetTable([s.view(np.uint64) for s in members["shingles"]])
+        for i, shingles in enumerate(pivots["shingles"]):
+            common, union = table.compare(table.codes_of(shingles.view(np.uint64)), len(shingles))
+            linked = 100 * common >= percent * union
+            joined = np.unique(np.append(top[first[linked & (first >= 0)]], i))
+            top[np.isin(top, joined)] = joined[0]
+            first[linked & (first < 0)] = i
+    linked = first >= 0
+    return pd.DataFrame({
+        "cell": np.append(members["cell"][linked], pivots["cell"]).astype("int64"),
+        "doc": np.append(members["doc"][linked], names).astype("int64"),
+        "pivot": np.append(names[first[linked]], names[top]).astype("int64"),
+        "member": np.arange(linked.sum() + len(names)) < linked.sum(),
+    })
+
+
+def _pivot_parts(ties: pd.DataFrame) -> pd.DataFrame:
+    """Connected parts of one cell's pivots."""
+    top = {p: p for p in ties["doc"]}
+
+    def find(p):
+        while top[p] != p:
+            top[p] = p = top[top[p]]
+        return p
+
+    for a, b in zip(ties["doc"], ties["pivot"]):
+        a, b = find(a), find(b)
+        top[max(a, b)] = min(a, b)
+    return pd.DataFrame({"cell": ties["cell"].iloc[0], "pivot": list(top), "part": [find(p) for p in top]})
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id") -> DataFrame:

@@ -56,9 +56,10 @@ def varied_rows():
     return rows + [(k + i, t) for i, t in enumerate(odd)]
 
 
-@pytest.mark.parametrize(("width", "percent", "task"), [(4, 85, 2000), (5, 80, 2)])
+@pytest.mark.parametrize(("width", "percent", "task"), [(4, 85, 1_000_000), (5, 80, 300)])
 def test_equals_comparing_all_pairs(spark, monkeypatch, width, percent, task):
-    monkeypatch.setattr(jaccard_join, "TASK_DOCUMENTS", task)
+    monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", task)
+    monkeypatch.setattr(jaccard_join, "FIRST_PIVOTS", 2)
     rows = varied_rows()
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
     found = {r[0]: (r[1], r[2]) for r in jaccard_components(docs, width, percent).collect()}
@@ -85,3 +86,17 @@ def test_each_text_of_a_repeated_key_keeps_its_links(spark):
     texts += [(11, " ".join(words("c", 5) + base[5:])), (12, " ".join(words("d", 5) + late[5:]))]
     found = jaccard_components(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["component_id"] for r in found} == {1: 1, 2: 1, 3: 1, 10: 10, 11: 10, 12: 10}
+
+
+def test_one_large_cell_takes_few_rounds(spark, monkeypatch):
+    # Thousands of near copies of one text, a few that only resemble each other, and a passage in all of them.
+    monkeypatch.setattr(jaccard_join, "TASK_SHINGLES", 50_000)
+    rounds = []
+    monkeypatch.setattr(jaccard_join, "stored", lambda df, name, keep=jaccard_join.stored: rounds.append(name) or keep(df, name))
+    base = [f"w{i}" for i in range(100)]
+    texts = [" ".join(base[:i % 90] + [f"x{i}"] + base[i % 90 + 1 :]) for i in range(6000)]
+    texts += [" ".join(base[:70] + [f"y{i // 2}-{j}" for j in range(30)]) for i in range(40)]
+    found = jaccard_components(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    want = {i: 0 if i < 6000 else i // 2 * 2 for i in range(6040)}
+    assert {r["doc_id"]: r["component_id"] for r in found} == want
+    assert 1 <= rounds.count("measured") <= 3
