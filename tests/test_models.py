@@ -169,11 +169,11 @@ def test_grouped_minimize_matches_single(spark):
     rows = [(g, float(x), float(m)) for g in ("a", "b") for x, m in [(2, 10.0), (3, 12.0), (5, 9.0), (2, 30.0), (4, 11.0)]]
     df = spark.createDataFrame(rows, "g string, __x double, __m double")
     grouped = minimize(
-        ObjectiveEvaluator(df, kernels.gamma_gamma_loglik, ("__x", "__m"), 0.01, group="g"),
+        ObjectiveEvaluator(df, kernels.gamma_gamma_loglik, kernels.gamma_gamma_derivatives, ("__x", "__m"), 0.01, group="g"),
         {"a": np.zeros(3), "b": np.zeros(3)},
     )
     single = minimize(
-        ObjectiveEvaluator(df.where("g = 'a'"), kernels.gamma_gamma_loglik, ("__x", "__m"), 0.01),
+        ObjectiveEvaluator(df.where("g = 'a'"), kernels.gamma_gamma_loglik, kernels.gamma_gamma_derivatives, ("__x", "__m"), 0.01),
         {None: np.zeros(3)},
     )
     assert grouped["a"][1] == pytest.approx(single[None][1], abs=1e-9)
@@ -213,3 +213,36 @@ def test_expected_purchases_are_smooth_around_a_equal_one(spark):
 def test_series_is_summed_until_it_converges():
     z = 1 - 1e-5
     assert np.allclose(hyp2f1_numpy(1.0, 1.0, 2.0, z), -np.log1p(-z) / z, rtol=1e-10)
+
+
+@pytest.mark.parametrize(("model", "point"), [("bgnbd", (0.7, 3.0, 1.2, 2.5)), ("bgnbd", (8.0, 0.5, 0.01, 0.3)), ("gamma_gamma", (2.0, 3.0, 15.0))])
+def test_derivatives_match_differences(model, point):
+    rng = np.random.default_rng(0)
+    x = rng.integers(model == "gamma_gamma", 9, 60).astype(float)
+    age = rng.uniform(1, 50, 60)
+    inputs = (x, np.where(x > 0, age * rng.uniform(0, 1, 60), 0), age) if model == "bgnbd" else (x, rng.gamma(3, 20, 60))
+    value, slopes = getattr(kernels, f"{model}_loglik"), getattr(kernels, f"{model}_derivatives")
+    gradient, hessian = slopes(*inputs, *point)
+    for i, p in enumerate(point):
+        up, down = (tuple(q + s * 1e-4 * p * (i == j) for j, q in enumerate(point)) for s in (1, -1))
+        assert (value(*inputs, *up).sum() - value(*inputs, *down).sum()) / (2e-4 * p) == pytest.approx(gradient[i], rel=1e-5)
+        assert (slopes(*inputs, *up)[0] - slopes(*inputs, *down)[0]) / (2e-4 * p) == pytest.approx(hessian[i], rel=1e-5, abs=1e-4)
+
+
+def test_estimators_fit_save_load_and_score_like_the_jobs(spark, tmp_path):
+    from patronage.operators.estimators import BgNbd, BgNbdModel, GammaGamma, GammaGammaModel
+
+    df = spark.createDataFrame(_bgnbd_sample(300, 0.7, 3.0, 1.5, 3.0, 30.0, seed=3), FEATURES).where("frequency > 0")
+    fit, spend = bgnbd_fit(df).first(), gamma_gamma_fit(df).first()
+    models = BgNbd().fit(df), GammaGamma(penalizer=0.01).fit(df)
+    assert models[0].parameters == pytest.approx(tuple(fit[n] for n in ("r", "alpha", "a", "b")), rel=1e-6)
+    assert models[1].parameters == pytest.approx(tuple(spend[n] for n in ("p", "q", "v")), rel=1e-6)
+    for model, kind in zip(models, (BgNbdModel, GammaGammaModel)):
+        model.save(str(tmp_path / kind.__name__))
+        again = kind.load(str(tmp_path / kind.__name__))
+        assert again.parameters == model.parameters
+        assert again.transform(df).exceptAll(model.transform(df)).count() == 0
+    scored = models[0].transform(df).join(
+        bgnbd.with_expected_purchases(df, {"job": 12.0}, models[0].parameters), df.columns
+    )
+    assert scored.where("abs(job - exp_sales_3_month) > 1e-12").count() == 0
