@@ -6,19 +6,11 @@ median of 1, 2, 3, 4 is 2.5).
 
 Spark's ``percentile`` aggregate computes exactly this but keeps every
 distinct value of a group in one buffer, merged in one task for a global
-quantile.  That is safe for columns with few distinct values (days, order
-counts) and not for money at scale.  ``exact_quantiles`` therefore starts with
-one statistics pass (count, min, max and an approximate distinct count per
-column) and then:
-
-* columns whose distinct count is below ``PERCENTILE_DISTINCT_LIMIT`` use one
-  ``percentile`` aggregate (its buffer is bounded by that limit);
-* other columns find the needed order statistics by histogram refinement:
-  each pass counts values per equal-width bucket of the intervals still
-  holding a needed rank (a partial aggregate, so only bucket counts are
-  shuffled) and narrows every interval to one bucket's actual minimum and
-  maximum; an interval with few values left is collected and sorted on the
-  driver, and one whose minimum equals its maximum is resolved at once.
+quantile.  :func:`exact_quantiles` selects the needed values digit by digit
+instead: the bits of a double, read as a whole number, sort like the doubles.
+A pass counts values per next 16 bits and keeps, for every needed position, the
+one group that holds it.  Four passes fix all 64 bits, whatever the data; a
+group of equal values ends the search earlier.
 """
 
 from __future__ import annotations
@@ -26,17 +18,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-# Distinct values up to which one ``percentile`` buffer is acceptable.
-PERCENTILE_DISTINCT_LIMIT = 200_000
-# Buckets per interval and refinement pass.
-BUCKETS = 1024
-# Interval size at which the remaining values are brought to the driver.
-COLLECT_LIMIT = 20_000
-MAX_PASSES = 16
+DIGIT_BITS = 16
 
 
 def quantile_column(col: str | Column, probs: Sequence[float]) -> Column:
@@ -51,167 +40,72 @@ def interpolate(lo_value: float, hi_value: float, fraction: float) -> float:
     return lo_value + fraction * (hi_value - lo_value)
 
 
-def exact_quantiles(
-    df: DataFrame,
-    columns: Sequence[str],
-    probs: Sequence[float],
-    distinct_limit: int = PERCENTILE_DISTINCT_LIMIT,
-) -> dict[str, list[float | None]]:
+def order_bits(values: np.ndarray) -> np.ndarray:
+    """Whole numbers that sort like the doubles (and, given as doubles' bits, the bits again)."""
+    bits = (values + 0.0).view(np.int64) if values.dtype == np.float64 else values
+    return np.where(bits < 0, bits ^ np.int64((1 << 63) - 1), bits)
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], probs: Sequence[float]) -> dict[str, list[float | None]]:
     """Exact quantiles of several columns; ``{column: [q(p) for p in probs]}``.
 
-    A column without non-null values gives ``None`` at every probability.
-    Only statistics, bucket counts and at most ``COLLECT_LIMIT`` values per
-    needed rank reach the driver.
+    A column without non-null values gives ``None`` at every probability; NaN
+    counts as the largest value.  Only one row per column and probability
+    reaches the driver in each pass.
     """
     columns = list(columns)
-    values = df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+
+    @F.pandas_udf("long")
+    def bits(values: pd.Series) -> pd.Series:
+        return pd.Series(order_bits(values.to_numpy(np.float64)))
+
+    each = F.array(*(F.struct(F.lit(i).alias("col"), F.col(c).cast("double").alias("v")) for i, c in enumerate(columns)))
+    values = df.select(F.inline(each)).where("v is not null").select("col", bits("v").alias("bits"))
     values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = values.agg(
-            *[
-                F.struct(
-                    F.count(f"c{i}").alias("n"),
-                    F.min(f"c{i}").alias("lo"),
-                    F.max(f"c{i}").alias("hi"),
-                    F.approx_count_distinct(f"c{i}").alias("d"),
-                ).alias(f"s{i}")
-                for i in range(len(columns))
-            ]
-        ).first()
-        small = [i for i in range(len(columns)) if stats[f"s{i}"]["d"] <= distinct_limit]
-        large = [i for i in range(len(columns)) if i not in small and stats[f"s{i}"]["n"]]
-        out: dict[str, list[float | None]] = {}
-        if small:
-            row = values.agg(*[quantile_column(f"c{i}", probs).alias(f"q{i}") for i in small]).first()
-            for i in small:
-                q = row[f"q{i}"]
-                out[columns[i]] = list(q) if q is not None else [None] * len(probs)
-        if large:
-            ranks = {}
-            for i in large:
-                n = stats[f"s{i}"]["n"]
-                ranks[i] = sorted({k for p in probs for k in (math.floor((n - 1) * p), math.ceil((n - 1) * p))})
-            found = order_statistics(values, {i: stats[f"s{i}"] for i in large}, ranks)
-            for i in large:
-                n = stats[f"s{i}"]["n"]
-                qs = []
-                for p in probs:
-                    pos = (n - 1) * p
-                    lo_k, hi_k = math.floor(pos), math.ceil(pos)
-                    qs.append(interpolate(found[i][lo_k], found[i][hi_k], pos - lo_k))
-                out[columns[i]] = qs
-        for i, c in enumerate(columns):
-            out.setdefault(c, [None] * len(probs))
-        return out
+        sizes, found = _select(values, probs)
     finally:
         values.unpersist()
-
-
-def order_statistics(values: DataFrame, stats: dict, ranks: dict) -> dict:
-    """Values at 0-based ``ranks[i]`` of column ``c<i>`` of ``values``, by histogram refinement.
-
-    An interval is ``(lo, hi, below, count)``: ``count`` values lie in
-    ``[lo, hi]`` and ``below`` values are smaller.
-    """
-    found: dict = {i: {} for i in ranks}
-    # Per column: list of (interval, ranks inside it).
-    open_: dict = {}
-    for i, rs in ranks.items():
-        s = stats[i]
-        open_[i] = [((s["lo"], s["hi"], 0, s["n"]), list(rs))]
-    for _ in range(MAX_PASSES):
-        _resolve_trivial(open_, found)
-        to_split = {i: [iv for iv in ivs if iv[0][3] > COLLECT_LIMIT] for i, ivs in open_.items()}
-        if not any(to_split.values()):
-            break
-        counts = _bucket_counts(values, to_split)
-        for i, ivs in to_split.items():
-            for j, ((lo, hi, below, _), rs) in enumerate(ivs):
-                buckets = sorted(counts.get((i, j), []))
-                narrowed = {}
-                start = below
-                for b, cnt, bmin, bmax in buckets:
-                    inside = [k for k in rs if start <= k < start + cnt]
-                    if inside:
-                        narrowed[b] = ((bmin, bmax, start, cnt), inside)
-                    start += cnt
-                open_[i].remove(((lo, hi, below, ivs[j][0][3]), rs))
-                open_[i].extend(narrowed.values())
-    _resolve_trivial(open_, found)
-    _collect_remaining(values, open_, found)
-    return found
-
-
-def _resolve_trivial(open_: dict, found: dict) -> None:
-    for i, ivs in open_.items():
-        keep = []
-        for (lo, hi, below, count), rs in ivs:
-            if lo == hi:
-                for k in rs:
-                    found[i][k] = lo
-            else:
-                keep.append(((lo, hi, below, count), rs))
-        open_[i] = keep
-
-
-def _bucket_of(v: Column, lo: float, hi: float) -> Column:
-    width = (hi - lo) / BUCKETS
-    b = F.floor((v - F.lit(lo)) / F.lit(width)).cast("int")
-    return F.least(F.greatest(b, F.lit(0)), F.lit(BUCKETS - 1))
-
-
-def _bucket_counts(values: DataFrame, to_split: dict) -> dict:
-    """One aggregate: count, min and max per (column, interval, bucket)."""
-    parts = []
-    for i, ivs in to_split.items():
-        if not ivs:
-            continue
-        v = F.col(f"c{i}")
-        interval = None
-        bucket = None
-        for j, ((lo, hi, _, _), _) in enumerate(ivs):
-            cond = (v >= F.lit(lo)) & (v <= F.lit(hi))
-            interval = F.when(cond, F.lit(j)) if interval is None else interval.when(cond, F.lit(j))
-            bucket = F.when(cond, _bucket_of(v, lo, hi)) if bucket is None else bucket.when(cond, _bucket_of(v, lo, hi))
-        parts.append(
-            F.struct(F.lit(i).alias("col"), interval.alias("iv"), bucket.alias("b"), v.alias("v"))
-        )
-    rows = (
-        values.select(F.explode(F.array(*parts)).alias("r"))
-        .select("r.*")
-        .where(F.col("iv").isNotNull())
-        .groupBy("col", "iv", "b")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"))
-        .collect()  # at most BUCKETS rows per open interval
-    )
-    out: dict = {}
-    for r in rows:
-        out.setdefault((r["col"], r["iv"]), []).append((r["b"], r["n"], r["mn"], r["mx"]))
+    out: dict[str, list[float | None]] = {}
+    for i, c in enumerate(columns):
+        places = [(sizes[i] - 1) * p for p in probs] if i in sizes else []
+        out[c] = [
+            interpolate(found[i, math.floor(at)], found[i, math.ceil(at)], at - math.floor(at)) for at in places
+        ] or [None] * len(probs)
     return out
 
 
-def _collect_remaining(values: DataFrame, open_: dict, found: dict) -> None:
-    """Bring the few values of each remaining interval to the driver and pick the ranks."""
-    parts = []
-    for i, ivs in open_.items():
-        for j, ((lo, hi, _, _), _) in enumerate(ivs):
-            v = F.col(f"c{i}")
-            parts.append(
-                F.when((v >= F.lit(lo)) & (v <= F.lit(hi)), F.struct(F.lit(i).alias("col"), F.lit(j).alias("iv"), v.alias("v")))
-            )
-    if not parts:
-        return
-    rows = (
-        values.select(F.explode(F.array(*parts)).alias("r"))
-        .where(F.col("r").isNotNull())
-        .select("r.*")
-        .collect()  # at most COLLECT_LIMIT values per open interval
-    )
-    grouped: dict = {}
-    for r in rows:
-        grouped.setdefault((r["col"], r["iv"]), []).append(r["v"])
-    for i, ivs in open_.items():
-        for j, ((_, _, below, _), rs) in enumerate(ivs):
-            vals = sorted(grouped.get((i, j), []))
-            for k in rs:
-                found[i][k] = vals[k - below]
+def _select(values: DataFrame, probs: Sequence[float]) -> tuple[dict, dict]:
+    """Each column's number of values, and the values at the positions around ``(n-1)p``."""
+    sizes: dict[int, int] = {}
+    found: dict[tuple[int, int], float] = {}
+    open_: list[tuple[int, int, int, int]] = []  # column, digits so far, position among them, position in the column
+    for shift in range(64 - DIGIT_BITS, -1, -DIGIT_BITS):
+        digits = F.shiftright("bits", shift).alias("digits")
+        if sizes:
+            wanted = values.sparkSession.createDataFrame(open_, "col int, known long, at long, place long")
+            groups = F.broadcast(wanted.select("col", "known").distinct())  # a row per column and probability at most
+            rows = values.withColumn("known", F.shiftright("bits", shift + DIGIT_BITS)).join(groups, ["col", "known"])
+        else:
+            rows = values.withColumn("known", F.lit(0).cast("long"))
+        counts = rows.groupBy("col", "known", digits).agg(F.count("*").alias("n"), F.min("bits").alias("lo"), F.max("bits").alias("hi"))
+        group = W.partitionBy("col", "known")
+        counts = counts.withColumn("before", F.sum("n").over(group.orderBy("digits")) - F.col("n"))
+        if sizes:
+            counts = counts.join(F.broadcast(wanted), ["col", "known"])
+        else:
+            counts = counts.withColumn("size", F.sum("n").over(group))
+            around = [end((F.col("size") - 1) * F.lit(float(p))).cast("long") for p in probs for end in (F.floor, F.ceil)]
+            counts = counts.withColumn("at", F.explode(F.array_distinct(F.array(*around)))).withColumn("place", F.col("at"))
+        hits = counts.where("at >= before and at < before + n").collect()
+        if not sizes:
+            sizes = {r["col"]: r["size"] for r in hits}
+        open_ = []
+        for r in hits:
+            if r["lo"] == r["hi"]:
+                found[r["col"], r["place"]] = float(order_bits(np.array([r["lo"]])).view(np.float64)[0])
+            else:
+                open_.append((r["col"], r["digits"], r["at"] - r["before"], r["place"]))
+        if not open_:
+            break
+    return sizes, found

@@ -171,29 +171,27 @@ def test_approx_scores_differ_only_near_edges(spark, data_root):
         assert len(differing) <= 0.01 * n
 
 
-@pytest.mark.parametrize("collect_limit,buckets", [(50, 8), (20_000, 1024)])
-def test_exact_quantiles_by_selection_match_numpy(spark, monkeypatch, collect_limit, buckets):
+def test_exact_quantiles_match_numpy(spark):
     import numpy as np
 
-    from patronage.functions import stats
-
-    monkeypatch.setattr(stats, "COLLECT_LIMIT", collect_limit)
-    monkeypatch.setattr(stats, "BUCKETS", buckets)
     rng = np.random.default_rng(5)
     n = 3001
     heavy = np.round(rng.lognormal(3, 2, n), 2)
     heavy[: n // 3] = 12.5  # one value holding a third of the rows
     heavy[7] = 1e9
+    signed = rng.normal(0, 1e-3, n) * 10.0 ** rng.integers(-300, 300, n)
+    signed[:5] = [0.0, -0.0, -1e308, 5e-324, -5e-324]
     small = rng.integers(0, 5, n).astype(float)
-    rows = [(float(x), float(y) if i % 11 else None) for i, (x, y) in enumerate(zip(heavy, small))]
-    df = spark.createDataFrame(rows, "h double, s double").repartition(3)
+    rows = [(float(x), float(y) if i % 11 else None, float(z)) for i, (x, y, z) in enumerate(zip(heavy, small, signed))]
+    df = spark.createDataFrame(rows, "h double, s double, g double").repartition(3)
     probs = [0.0, 0.01, 0.2, 0.25, 0.5, 0.9, 0.99, 1.0]
-    got = stats.exact_quantiles(df, ["h", "s"], probs, distinct_limit=0)
+    got = exact_quantiles(df, ["h", "s", "g"], probs)
     s_values = np.array([r[1] for r in rows if r[1] is not None])
     assert np.allclose(got["h"], np.quantile(heavy, probs), rtol=1e-12)
     assert np.allclose(got["s"], np.quantile(s_values, probs), rtol=1e-12)
-    empty = spark.createDataFrame([(None,)], "h double")
-    assert stats.exact_quantiles(empty, ["h"], [0.5], distinct_limit=0) == {"h": [None]}
+    assert np.allclose(got["g"], np.quantile(signed, probs), rtol=1e-12, atol=0)
+    empty = spark.createDataFrame([(None, 1.0)], "h double, s double")
+    assert exact_quantiles(empty, ["h", "s"], [0.5]) == {"h": [None], "s": [1.0]}
 
 
 def test_order_log_laws(spark, data_root):
