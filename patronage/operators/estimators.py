@@ -60,6 +60,10 @@ class BgNbdModel(_Configured, Model, _PurchaseColumns):
     def parameters(self) -> bgnbd.BgNbdParams:
         return bgnbd.BgNbdParams(*(self.get(n) for n in ("r", "alpha", "a", "b")))
 
+    def setHorizons(self, horizons: dict[str, float]) -> BgNbdModel:
+        """Forecast these columns, each for so many weeks."""
+        return self._set(outputCols=list(horizons), horizons=list(horizons.values()))
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return bgnbd.with_expected_purchases(
             dataset, dict(zip(self.get("outputCols"), self.get("horizons"))), self.parameters,

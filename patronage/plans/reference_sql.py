@@ -1031,3 +1031,54 @@ WITH typed AS (
 )
 SELECT master_id, problem, excess FROM problems WHERE excess > 0
 """
+
+# Current versions of the orders of known customers.
+KNOWN_ORDERS_CTE = """o AS (
+  SELECT order_id, master_id, order_ts, channel, amount, categories, order_ts::DATE AS day
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS version FROM purchases)
+  WHERE version = 1 AND master_id IS NOT NULL
+)"""
+
+SECOND_ORDER_TIMING = f"""
+WITH {VALID_SHOPPERS_CTE}, {KNOWN_ORDERS_CTE},
+span AS (SELECT min(day) AS lo, max(day) AS hi FROM o),
+placed AS (
+  SELECT channel, day, row_number() OVER w AS k, lead(day) OVER w AS next_day FROM o
+  WHERE master_id NOT IN (SELECT master_id FROM valid, span WHERE first_order_date < lo)
+  WINDOW w AS (PARTITION BY master_id ORDER BY order_ts, order_id)
+),
+waited AS (
+  SELECT channel, date_diff('day', day, coalesce(next_day, hi)) AS days, count(*) AS n, count(next_day) AS returned
+  FROM placed, span WHERE k = 1 GROUP BY ALL
+),
+risk AS (SELECT *, sum(n) OVER (PARTITION BY channel ORDER BY days DESC) AS at_risk FROM waited)
+SELECT channel AS first_channel, days::INTEGER AS days, at_risk::BIGINT AS n_at_risk, returned AS n_returned,
+  1 - product(1 - returned / at_risk) OVER (PARTITION BY channel ORDER BY days) AS share_returned
+FROM risk WHERE returned > 0
+"""
+
+CATEGORY_CROSS_SALES = f"""
+WITH {KNOWN_ORDERS_CTE},
+b AS (
+  SELECT DISTINCT master_id, upper(trim(c)) AS category
+  FROM (SELECT master_id, unnest(categories) AS c FROM o) WHERE trim(c) <> ''
+),
+n AS (SELECT category, count(*) AS buyers FROM b GROUP BY category),
+both_ AS (
+  SELECT x.category, y.category AS other_category, count(*) AS n_both FROM b x JOIN b y USING (master_id) GROUP BY ALL
+)
+SELECT x.category, y.category AS other_category, x.buyers AS n_customers, coalesce(n_both, 0) AS n_both,
+  coalesce(n_both, 0) / x.buyers AS share,
+  coalesce(n_both, 0) / x.buyers / (y.buyers / (SELECT count(DISTINCT master_id) FROM b)) AS lift
+FROM n x JOIN n y ON x.category <> y.category
+LEFT JOIN both_ ON both_.category = x.category AND both_.other_category = y.category
+"""
+
+SPEND_INDEPENDENCE_CHECK = f"""
+WITH f AS (SELECT frequency AS x, monetary_cltv_avg AS m FROM ({LIFETIME_FEATURES}) WHERE monetary_cltv_avg IS NOT NULL),
+r AS (
+  SELECT x, m, rank() OVER (ORDER BY x) + (count(*) OVER (PARTITION BY x) - 1) / 2 AS rx,
+    rank() OVER (ORDER BY m) + (count(*) OVER (PARTITION BY m) - 1) / 2 AS rm FROM f
+)
+SELECT count(*) AS n_customers, corr(x, m) AS pearson, corr(rx, rm) AS spearman FROM r
+"""

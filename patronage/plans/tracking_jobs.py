@@ -91,22 +91,50 @@ def segment_runs(scored: DataFrame) -> DataFrame:
     )
 
 
-def segment_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each customer's RFM segments over time; writes the segment history table.
+def month_end_segments(orders: DataFrame) -> DataFrame:
+    """Each customer's segment at the end of every month with orders.
 
-    Scores every month end of a month with orders.  Month ends that cannot be scored,
-    because quantile edges repeat, are left out.
+    Month ends that cannot be scored, because quantile edges repeat, are left out.
     """
-    orders = durable(_orders(spark, base_dir))
     months = orders.select(F.last_day(F.col(C.ORDER_TS).cast("date")).alias("month_end")).distinct()
     # One row per calendar month.
     metrics = durable(month_end_rfm_metrics(orders).join(F.broadcast(months), "month_end"))
-    scored = label_segments(rfm_scores_by_group(metrics, "month_end")).where(
+    return label_segments(rfm_scores_by_group(metrics, "month_end")).where(
         F.col("recency_score").isNotNull() & F.col("monetary_score").isNotNull()
     )
+
+
+def segment_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's RFM segments over time; writes the segment history table."""
+    scored = month_end_segments(durable(_orders(spark, base_dir)))
     return write_table(segment_runs(scored), new_output_path(spark, "segment_history"))
 
 
+def revenue_by_past_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every month's buyers, orders and revenue by the segment customers were in before the month began.
+
+    Customers without an earlier order count as "new".  Months without an earlier scored
+    month end are left out.
+    """
+    orders = durable(_orders(spark, base_dir))
+    scored = durable(month_end_segments(orders).select(C.KEY, "month_end", "segment"))
+    bought = orders.groupBy(C.KEY, F.trunc(C.ORDER_TS, "month").alias("month")).agg(
+        F.count("*").alias("orders"), F.sum(F.col(C.AMOUNT).cast(MONEY)).alias("spend")
+    )
+    # Both month tables have a row per calendar month.
+    months = bought.select("month").distinct().join(F.broadcast(scored.select("month_end").distinct()), F.expr("month_end < month"))
+    months = durable(months.groupBy("month").agg(F.max("month_end").alias("month_end")))
+    before = scored.join(F.broadcast(months), "month_end").select(C.KEY, "month", "segment")
+    known = bought.join(F.broadcast(months.select("month")), "month")
+    totals = before.join(known, [C.KEY, "month"], "full").groupBy("month", F.coalesce("segment", F.lit("new")).alias("segment")).agg(
+        F.count("segment").alias("customers"), F.count("orders").alias("n_buyers"),
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("n_orders"),
+        F.coalesce(F.sum("spend").cast("double"), F.lit(0.0)).alias("revenue"),
+    )
+    size = F.when(F.col("segment") != "new", F.col("customers")).alias("segment_customers")
+    return totals.select("month", "segment", size, "n_buyers", "n_orders", "revenue")
+
+
 def monthly_refresh_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge new orders into the snapshot and show each customer's change of segment and value tier.
 
