@@ -8,9 +8,11 @@ locating a few damaged records touches a few branches.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
-from bisect import bisect_right
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +22,10 @@ from patronage.llm.common import stored
 # Every record ends with two line ends.
 RECORD_END = "\r\n\r\n"
 RECORDS_PER_FILE = 5000
-# A task writes the files of one key range, of about so many records; larger tables than so many ranges get longer ones.
-RANGE_RECORDS = 5000
-MOST_RANGES = 10_000
+# A task writes the files of one key range, of about so many bytes before compression.
+RANGE_BYTES = 32 << 20
+# Readers take a file as one value, so a file of the largest records stays below this.
+FILE_BYTES = 1 << 30
 # A leaf range of the tree covers so many bytes, and a node so many ranges of the level below.
 LEAF_BYTES = 1 << 16
 FANOUT = 16
@@ -46,14 +49,15 @@ def warc_record(uri: Column, body: Column, record_id: Column) -> Column:
     )
 
 
-def key_ranges(pages: DataFrame, key: str = "page_id") -> DataFrame:
+def key_ranges(pages: DataFrame, key: str = "page_id", uri: str = "url", body: str = "html") -> DataFrame:
     """Cut a table's keys into ranges of similar size, stored as the first key (``start``) of each but the lowest.
 
     Spark samples the keys anew each time it deals rows out by range, so replicas only
     get the same files if the ranges are found once and used for all of them.
     """
+    size = sum((F.coalesce(F.octet_length(c), F.lit(0)) for c in (uri, body)), F.lit(300)).cast("long")
+    count = -(-(pages.agg(F.sum(size)).first()[0] or 0) // RANGE_BYTES)
     keys = pages.select(F.col(key).alias("start")).where("start is not null")
-    count = min(-(-keys.count() // RANGE_RECORDS), MOST_RANGES)
     dealt = keys.repartitionByRange(max(count, 1), "start")
     starts = dealt.groupBy(F.spark_partition_id().alias("range")).agg(F.min("start").alias("start"))
     return stored(starts.orderBy("start").offset(1).select("start"), "key-ranges")
@@ -61,27 +65,40 @@ def key_ranges(pages: DataFrame, key: str = "page_id") -> DataFrame:
 
 def write_archive(
     pages: DataFrame, path: str, key: str = "page_id", uri: str = "url", body: str = "html",
-    records: int = RECORDS_PER_FILE, ranges: DataFrame | None = None,
+    records: int = RECORDS_PER_FILE, ranges: DataFrame | None = None, versions: dict[str, Column] | None = None,
 ) -> None:
-    """Write pages as WARC files to a new folder, ordered by ``key``, at most ``records`` per file.
+    """Write pages as compressed WARC files to a new folder, ordered by ``key``, at most ``records`` per file.
 
     No file reaches over the end of a key range.  Replicas that are to be audited need the
     same ``ranges``, from :func:`key_ranges`; the same pages then give the same files up to
-    their names' random part.  Without ``ranges`` they are found for this table alone.
+    their names' random part.  Without ``ranges`` they are found for this table alone.  With
+    ``versions``, the pages are dealt out once and written several times, each time with
+    another body, to folders named ``version=<name>``.
 
     Null values are written as empty ones, repeated rows are all written, and an empty table
-    gives files without records.  Other columns are not read.
+    gives files without records.  Very large pages make files of fewer records.  Other
+    columns are not read.
     """
-    ranges = key_ranges(pages, key) if ranges is None else ranges
-    starts = sorted(r["start"] for r in ranges.collect())  # at most MOST_RANGES keys
-    number = F.udf(lambda k: 0 if k is None else bisect_right(starts, k), "int")
-    ordered = (
-        pages.select(key, uri, body)
-        .repartitionById(len(starts) + 1, number(F.col(key)))
-        .sortWithinPartitions(key, uri, body)
-    )
-    text = ordered.select(warc_record(F.col(uri), F.col(body), F.col(key)))
-    text.write.option("lineSep", RECORD_END).option("maxRecordsPerFile", records).text(path)
+    ranges = key_ranges(pages, key, uri, body) if ranges is None else ranges
+    # One key per RANGE_BYTES of pages: 3 million for 100 TB.
+    starts = np.array(sorted(r["start"] for r in ranges.collect()))
+
+    @F.pandas_udf("int")
+    def number(keys: pd.Series) -> pd.Series:
+        found = pd.Series(0, keys.index)
+        known = keys.notna()
+        found[known] = np.searchsorted(starts, keys[known].to_numpy(starts.dtype), "right")
+        return found
+
+    largest = pages.agg(F.max(F.octet_length(body))).first()[0] or 0
+    bodies = versions or {"": F.col(body)}
+    each = F.array(*(F.struct(F.lit(name).alias("version"), text.alias("body")) for name, text in bodies.items()))
+    dealt = pages.select(key, uri, body).repartitionById(len(starts) + 1, number(F.col(key)) if len(starts) else F.lit(0))
+    ordered = dealt.select(F.col(key).alias("key"), F.col(uri).alias("uri"), F.inline(each)).sortWithinPartitions("version", "key", "uri", "body")
+    text = ordered.select("version", warc_record(F.col("uri"), F.col("body"), F.col("key")).alias("value"))
+    writer = (text if versions else text.select("value")).write.option("lineSep", RECORD_END).option("compression", "gzip")
+    writer = writer.option("maxRecordsPerFile", max(1, min(records, FILE_BYTES // (largest + 1))))
+    (writer.partitionBy("version") if versions else writer).text(path)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -119,7 +136,8 @@ def records_of(content: memoryview) -> list[tuple[int, int, str]]:
 def _records(batches):
     for batch in batches:
         for name, content in zip(batch.column(0), batch.column(1)):
-            data = memoryview(content.as_buffer())
+            data = content.as_buffer().to_pybytes()
+            data = memoryview(gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data)
             rows = [(name.as_py(), a, n, uri, hashlib.sha256(data[a : a + n]).hexdigest()) for a, n, uri in records_of(data)]
             if rows:
                 types = (pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string())

@@ -1,8 +1,10 @@
 """Archive files are read back, and every made-up damage to a replica is located."""
 
 import glob
+import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.llm import warc
 from patronage.llm.warc import audit, key_ranges, read_archive, records_of, write_archive
@@ -20,7 +22,7 @@ def test_records_are_read_back(spark, pages, tmp_path):
     found = read_archive(spark, str(tmp_path / "a")).collect()
     assert len(found) == 303 and {r["uri"] for r in found} == {r["url"] or "" for r in pages.collect()}
     for name in glob.glob(str(tmp_path / "a" / "part-*")):
-        with open(name, "rb") as f:
+        with gzip.open(name, "rb") as f:
             data = f.read()
         assert all(data[a : a + 5] == b"WARC/" and data[: a + n].endswith(b"\r\n\r\n") for a, n, _ in records_of(data))
         assert sum(n for _, n, _ in records_of(data)) == len(data)
@@ -41,12 +43,13 @@ def test_damage_is_located(spark, pages, tmp_path, monkeypatch):
     assert read_archive(spark, str(tmp_path / "c")).count() == 0
 
 
-def test_large_replicas_differ_only_in_damaged_records(spark, tmp_path):
+def test_large_replicas_differ_only_in_damaged_records(spark, tmp_path, monkeypatch):
     # Made-up pages, more per partition than Spark samples to deal them out by range.
     pages = spark.range(0, 60_000, 1, 2).selectExpr("id page_id", "concat('https://example.org/', id) url", "'<p>a' html")
     changed = pages.selectExpr("page_id", "url", "if(page_id % 10000 = 7, '<p>b', html) html")
+    monkeypatch.setattr(warc, "RANGE_BYTES", 2_000_000)
     ranges = key_ranges(pages)
-    assert ranges.count() == 11
+    assert ranges.count() == 9
     for table, name in ((pages, "a"), (changed, "b")):
         write_archive(table, str(tmp_path / name), ranges=ranges)
     found = audit(*(read_archive(spark, str(tmp_path / name)) for name in "ab")).collect()
@@ -57,3 +60,14 @@ def test_large_replicas_differ_only_in_damaged_records(spark, tmp_path):
 def test_unreadable_header_ends_at_the_next_record():
     record = b"WARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     assert [x[:2] for x in records_of(record + b"?" + record[1:] + record)] == [(0, 38), (38, 38), (76, 38)]
+
+
+def test_versions_share_their_files_and_large_pages_make_small_ones(spark, pages, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 9000)
+    monkeypatch.setattr(warc, "RANGE_BYTES", 50_000)
+    changed = F.when(F.col("page_id") == 42, "made-up damage").otherwise(F.col("html"))
+    write_archive(pages, str(tmp_path / "a"), versions={"one": F.col("html"), "two": changed})
+    one, two = (read_archive(spark, str(tmp_path / "a" / f"version={v}")) for v in ("one", "two"))
+    assert one.count() == two.count() == 303
+    assert one.groupBy("file").count().agg({"count": "max"}).first()[0] <= 9
+    assert {r["uri"] for r in audit(one, two).collect()} >= {"https://example.org/42"}
