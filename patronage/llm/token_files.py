@@ -1,6 +1,6 @@
 """Token ids in files of fixed-width packed integers.
 
-A file is one segment of a corpus in document order::
+A file holds segments of a corpus in document order, one after another::
 
     magic     8 bytes   b"TOKPACK1"
     width     uint32    bits per id
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import functools
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,11 @@ from pyspark.sql import functions as F
 from patronage.llm.tokens import Encoder, read_definition
 
 MAGIC = b"TOKPACK1"
-# A segment is closed when it holds this many ids.
-SEGMENT_IDS = 1 << 23
+# A segment is closed when it holds this many ids; a file holds this many segments.
+SEGMENT_IDS = 1 << 20
+SEGMENTS_PER_FILE = 16
+# Ids packed in one pass, a multiple of 8 so that each pass ends at a byte.
+PACKED_IDS = 1 << 16
 NULL_KEY = -(1 << 63)
 
 
@@ -38,8 +42,8 @@ def pack(ids: np.ndarray, width: int) -> bytes:
     if width in (8, 16, 32):
         return ids.astype(f"<u{width // 8}").tobytes()
     out = []
-    for i in range(0, len(ids), 1 << 20):  # a multiple of 8 ids ends at a byte
-        part = ids[i : i + (1 << 20)].astype(np.uint32)
+    for i in range(0, len(ids), PACKED_IDS):
+        part = ids[i : i + PACKED_IDS].astype(np.uint32)
         bits = (part[:, None] >> np.arange(width, dtype=np.uint32)) & 1
         out.append(np.packbits(bits.astype(np.uint8).ravel(), bitorder="little").tobytes())
     return b"".join(out)
@@ -64,7 +68,7 @@ def segment(keys: list[int | None], documents: list[bytes], width: int) -> bytes
 
 
 class Segment:
-    """Random access to the documents of one file's content."""
+    """Random access to the documents of a segment.  ``size`` is its length in bytes, line feed included."""
 
     def __init__(self, content: bytes | memoryview):
         if bytes(content[:8]) != MAGIC:
@@ -73,6 +77,7 @@ class Segment:
         self.keys = [None if k == NULL_KEY else k for k in np.frombuffer(content, "<i8", n, 16).tolist()]
         self.starts = np.frombuffer(content, "<u8", n + 1, 16 + 8 * n).tolist()
         self._ids = memoryview(content)[16 + 16 * n + 8 :]
+        self.size = 16 + 16 * n + 8 + -(-self.starts[-1] * self.width // 8) + 1
 
     def ids(self, document: int) -> np.ndarray:
         return unpack(self._ids, self.width, self.starts[document], self.starts[document + 1])
@@ -92,23 +97,30 @@ def write_token_files(
     ordered = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).repartitionByRange("key")
     encode = functools.partial(_segments, definition=read_definition(tokenizer), end_id=end_id)
     packed = ordered.sortWithinPartitions("key").mapInArrow(encode, "content binary")
-    packed.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
+    packed.select(F.col("content").cast("string")).write.option("maxRecordsPerFile", SEGMENTS_PER_FILE).text(path)
 
 
 def _segments(batches, definition: bytes, end_id: int):
     encoder, end = Encoder.of(definition), end_id.to_bytes(4, "little")
     width = max(encoder.vocabulary - 1, end_id).bit_length()
     keys, documents, held = [], [], 0
+
+    def closed():
+        content = segment(keys, documents, width)
+        keys.clear()
+        documents.clear()
+        return pa.record_batch([pa.array([content], pa.binary())], ["content"])
+
     for batch in batches:
         for key, text in zip(batch.column(0), batch.column(1)):
             keys.append(key.as_py())
             documents.append(encoder.encode(text.as_py() or "") + end)
             held += len(documents[-1]) // 4
             if held >= SEGMENT_IDS:
-                yield pa.record_batch([pa.array([segment(keys, documents, width)], pa.binary())], ["content"])
-                keys, documents, held = [], [], 0
+                held = 0
+                yield closed()
     if keys:
-        yield pa.record_batch([pa.array([segment(keys, documents, width)], pa.binary())], ["content"])
+        yield closed()
 
 
 def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
@@ -118,7 +130,7 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     held = files.where("length(content) > 8").mapInArrow(
         _documents, "path string, key long, first long, start long, n_tokens long, ids_crc32 long, total long"
     )
-    totals = held.where("start = 0").groupBy("path").agg(F.min("first").alias("first"), F.max("total").alias("total"))
+    totals = held.groupBy("path").agg(F.min("first").alias("first"), F.max("total").alias("total"))
     before = W.orderBy("first", "path").rowsBetween(W.unboundedPreceding, -1)
     offsets = totals.select("path", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("before"))
     return held.join(offsets, "path").select(
@@ -126,17 +138,29 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     )
 
 
+def segments_of(content: pa.Buffer) -> Iterator[Segment]:
+    """The segments of a file's content."""
+    data, at = memoryview(content), 0
+    while at + 8 < len(data):
+        found = Segment(data[at:])
+        at += found.size
+        yield found
+
+
 def _documents(batches):
     for batch in batches:
         for path, content in zip(batch.column(0), batch.column(1)):
-            data = Segment(content.as_buffer())
-            n = len(data.keys)
-            first = NULL_KEY if data.keys[0] is None else data.keys[0]
-            crcs = [zlib.crc32(data.ids(i).astype("<u4").tobytes()) for i in range(n)]
-            starts = np.array(data.starts, np.int64)
-            columns = [
-                pa.array([path.as_py()] * n), pa.array(data.keys, pa.int64()), pa.array([first] * n, pa.int64()),
-                pa.array(starts[:-1]), pa.array(np.diff(starts)), pa.array(crcs, pa.int64()),
-                pa.array([data.starts[-1]] * n, pa.int64()),
-            ]
-            yield pa.record_batch(columns, ["path", "key", "first", "start", "n_tokens", "ids_crc32", "total"])
+            first, before = None, 0
+            for part in segments_of(content.as_buffer()):
+                n = len(part.keys)
+                if first is None:
+                    first = NULL_KEY if part.keys[0] is None else part.keys[0]
+                crcs = [zlib.crc32(part.ids(i).astype("<u4").tobytes()) for i in range(n)]
+                starts = np.array(part.starts, np.int64)
+                columns = [
+                    pa.array([path.as_py()] * n), pa.array(part.keys, pa.int64()), pa.array([first] * n, pa.int64()),
+                    pa.array(starts[:-1] + before), pa.array(np.diff(starts)), pa.array(crcs, pa.int64()),
+                ]
+                before += part.starts[-1]
+                columns.append(pa.array([before] * n, pa.int64()))
+                yield pa.record_batch(columns, ["path", "key", "first", "start", "n_tokens", "ids_crc32", "total"])

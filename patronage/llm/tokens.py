@@ -6,7 +6,9 @@ import os
 import re
 
 # A word's ids are kept for the next text; the table is emptied at this size.
-KEPT_WORDS = 400_000
+KEPT_BYTES = 80 << 20
+# What a word takes in the table besides its characters and ids.
+WORD_BYTES = 180
 # A single blank between other characters: every tokenizer here starts a new piece there.
 SINGLE_BLANK = re.compile(r"(?<=\S)(?= \S)")
 # Latin letters, perhaps after a blank and before punctuation or a line feed and more letters.
@@ -41,6 +43,7 @@ class Encoder:
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._bytes = [i.to_bytes(4, "little") for i in range(self.vocabulary)]
         self._known: dict[str, bytes] = {}
+        self._held = 0
         self._style = next(
             (s for s in ((b, lower) for b in (True, False) for lower in (False, True))
              if all(self._plain(w, *s) == self._full(w) for w in PROBES)),
@@ -63,8 +66,9 @@ class Encoder:
         try:
             return b"".join(map(self._known.__getitem__, words))
         except KeyError:
-            if len(self._known) > KEPT_WORDS:
+            if self._held > KEPT_BYTES:
                 self._known.clear()
+                self._held = 0
             return b"".join([self._known.get(w) or self._learn(w) for w in words])
 
     def _learn(self, word: str) -> bytes:
@@ -77,6 +81,7 @@ class Encoder:
             known = self._known
             ids = b"".join([known.get(x) or self._learn(x) for x in plain.groups() if x])
         self._known[word] = ids
+        self._held += WORD_BYTES + len(word) + len(ids)
         return ids
 
     def _full(self, text: str) -> bytes:
