@@ -203,10 +203,15 @@ def secret_report(docs: DataFrame, key: str = "doc_id") -> DataFrame:
 def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[REDACTED]") -> DataFrame:
     """Replace every secret in the texts by ``mask``; all rows and columns stay.
 
-    Overlapping secrets get one mask.  Texts without secrets, null ones included,
-    are unchanged.  A column ``n_chars`` follows the new length.
+    Overlapping secrets get one mask.  Texts without secrets, null and empty ones
+    included, are unchanged, and so are repeated rows and very long texts apart from
+    their secrets.  A column ``n_chars`` follows the new length.  An empty table gives an
+    empty result.
     """
-    found = find_secrets(docs, text, into="_secrets")
+    # Helper columns get names that the table does not use.
+    longest = max(map(len, docs.columns))
+    spans, masked = "s" * (longest + 1), "m" * (longest + 1)
+    found = find_secrets(docs, text, into=spans)
 
     def step(acc, s):
         gap = F.substr(F.col(text), acc["at"] + 1, s["start"] - acc["at"])
@@ -219,11 +224,11 @@ def redact_secrets(docs: DataFrame, text: str = "text", mask: str = "[REDACTED]"
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     clean = F.aggregate(
-        "_secrets", start, step, lambda acc: F.concat(acc["out"], F.substr(F.col(text), acc["at"] + 1, F.length(text)))
+        spans, start, step, lambda acc: F.concat(acc["out"], F.substr(F.col(text), acc["at"] + 1, F.length(text)))
     )
-    changed = F.size("_secrets") > 0
-    out = found.withColumn("_text", F.when(changed, clean).otherwise(F.col(text)))
-    columns = {text: F.col("_text")}
+    changed = F.size(spans) > 0
+    out = found.withColumn(masked, F.when(changed, clean).otherwise(F.col(text)))
+    columns = {text: F.col(masked)}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(changed, F.length("_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(changed, F.length(masked)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return out.select(*(columns[c].alias(c) if c in columns else F.col(f"`{c}`") for c in docs.columns))
