@@ -72,6 +72,18 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def sample_values(df: DataFrame, key: str, n: int = 5) -> DataFrame:
+    """One row per column: ``column_name``, and its values as text in the first (``head``) and last (``tail``) rows by ``key``."""
+
+    def ends(order, name: str) -> DataFrame:
+        rows = df.orderBy(order).limit(n)
+        values = [F.sort_array(F.collect_list(F.struct(F.col(key).alias("k"), F.col(c).cast("string").alias("v")))) for c in df.columns]
+        columns = [F.struct(F.lit(c).alias("column_name"), v["v"].alias(name)) for c, v in zip(df.columns, values)]
+        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+    return ends(F.asc(key), "head").join(ends(F.desc(key), "tail"), "column_name")
+
+
 def table_has_null(df: DataFrame) -> DataFrame:
     """One row: whether any value of the table is null."""
     return null_profile(df).agg(F.coalesce(F.max("has_null"), F.lit(False)).alias("has_null"))

@@ -293,3 +293,11 @@ def test_store_segment_mix_reads_store_orders_only(spark):
         ("ST-1", "champions", 2, 3, 15.0, 1.0),
         ("ST-2", None, 1, 1, 2.5, 1.0),  # customer C has no segment
     ]
+
+
+def test_sample_values_are_the_first_and_last_rows(spark):
+    from patronage.operators.profile import sample_values
+
+    df = spark.createDataFrame([(f"k{i:02d}", float(i) if i else None) for i in range(9)], "k string, v double").repartition(3)
+    found = {r["column_name"]: (r["head"], r["tail"]) for r in sample_values(df, "k", 2).collect()}
+    assert found == {"k": (["k00", "k01"], ["k07", "k08"]), "v": ([None, "1.0"], ["7.0", "8.0"])}
