@@ -8,8 +8,8 @@ Spark's ``percentile`` aggregate computes exactly this but keeps every
 distinct value of a group in one buffer, merged in one task for a global
 quantile.  :func:`exact_quantiles` selects the needed values digit by digit
 instead: the bits of a double, read as a whole number, sort like the doubles.
-A pass counts values per next 16 bits and keeps, for every needed position, the
-one group that holds it.  Four passes fix all 64 bits, whatever the data; a
+A pass counts values per next 20 or so bits and keeps, for every needed position, the
+one group that holds it.  Three passes fix all 64 bits, whatever the data; a
 group of equal values ends the search earlier.
 """
 
@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-DIGIT_BITS = 16
+# Each pass fixes the bits down to this one.
+PASSES = (42, 20, 0)
 
 
 def quantile_column(col: str | Column, probs: Sequence[float]) -> Column:
@@ -80,12 +81,13 @@ def _select(values: DataFrame, probs: Sequence[float]) -> tuple[dict, dict]:
     sizes: dict[int, int] = {}
     found: dict[tuple[int, int], float] = {}
     open_: list[tuple[int, int, int, int]] = []  # column, digits so far, position among them, position in the column
-    for shift in range(64 - DIGIT_BITS, -1, -DIGIT_BITS):
+    above = 0
+    for shift in PASSES:
         digits = F.shiftright("bits", shift).alias("digits")
         if sizes:
             wanted = values.sparkSession.createDataFrame(open_, "col int, known long, at long, place long")
             groups = F.broadcast(wanted.select("col", "known").distinct())  # a row per column and probability at most
-            rows = values.withColumn("known", F.shiftright("bits", shift + DIGIT_BITS)).join(groups, ["col", "known"])
+            rows = values.withColumn("known", F.shiftright("bits", above)).join(groups, ["col", "known"])
         else:
             rows = values.withColumn("known", F.lit(0).cast("long"))
         counts = rows.groupBy("col", "known", digits).agg(F.count("*").alias("n"), F.min("bits").alias("lo"), F.max("bits").alias("hi"))
@@ -106,6 +108,7 @@ def _select(values: DataFrame, probs: Sequence[float]) -> tuple[dict, dict]:
                 found[r["col"], r["place"]] = float(order_bits(np.array([r["lo"]])).view(np.float64)[0])
             else:
                 open_.append((r["col"], r["digits"], r["at"] - r["before"], r["place"]))
+        above = shift
         if not open_:
             break
     return sizes, found
