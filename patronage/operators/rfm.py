@@ -43,9 +43,6 @@ SEGMENT_NAMES = [name for _, name in SEGMENT_RULES]
 
 ALL_RF_CODES = [f"{r}{f}" for r in range(1, 6) for f in range(1, 6)]
 
-# Largest rule table accepted; rules are applied as one expression.
-MAX_RULES = 1000
-
 SCORES = 5
 
 
@@ -119,19 +116,21 @@ def approx_rfm_scores(df: DataFrame, k: int = SCORES, accuracy: int = 10_000) ->
     """Recency and monetary scores from approximate quantile edges, for very large tables.
 
     Each interior edge is a value of the column whose rank is within
-    ``n / accuracy`` of the exact position (a mergeable sketch per task, so
-    memory stays bounded whatever the number of distinct values).  A score can
+    ``n / accuracy`` of the rank nearest to the exact position (a mergeable sketch per
+    task, so memory stays bounded whatever the number of distinct values).  A score can
     differ from the exact one only for values between an approximate and the
     exact edge, and then by one.
     """
-    probs = [i / k for i in range(1, k)]
+    counts = df.agg(F.count("recency"), F.count("monetary")).first()
+    # The sketch answers p with the value at rank ceil(p * n), counted from 1.
+    r_probs, m_probs = ([(round(i * (n - 1) / k) + 0.5) / n if n else 0.0 for i in range(1, k)] for n in counts)
     row = df.agg(
         F.min(F.col("recency").cast("double")).alias("r_lo"),
         F.max(F.col("recency").cast("double")).alias("r_hi"),
-        F.percentile_approx(F.col("recency").cast("double"), probs, accuracy).alias("r_q"),
+        F.percentile_approx(F.col("recency").cast("double"), r_probs, accuracy).alias("r_q"),
         F.min("monetary").alias("m_lo"),
         F.max("monetary").alias("m_hi"),
-        F.percentile_approx(F.col("monetary"), probs, accuracy).alias("m_q"),
+        F.percentile_approx(F.col("monetary"), m_probs, accuracy).alias("m_q"),
     ).first()
     edges = {}
     for name, prefix in (("recency", "r"), ("monetary", "m")):
@@ -160,8 +159,6 @@ def segment_expression(code: Column, rules: Sequence[tuple[str, str]] = SEGMENT_
 
     A code no rule matches keeps the code itself; a null code gives null.
     """
-    if len(rules) > MAX_RULES:
-        raise ValueError(f"{len(rules)} segment rules; at most {MAX_RULES} are supported")
     expr = None
     for pattern, name in rules:
         cond = code.rlike(f"^(?:{pattern})$")
@@ -183,15 +180,16 @@ def label_segments(
 
 
 def rules_from_table(rules: DataFrame) -> list[tuple[str, str]]:
-    """Ordered (pattern, segment) pairs from a stored rule table.
+    """The segment of every recency-frequency code, from a stored table of ordered patterns.
 
-    The table is small by nature (one row per segment rule); its size is
-    checked before it is brought to the driver.
+    Spark matches the rules with the 25 possible codes, and each code takes the segment
+    of its first rule.  So at most 25 pairs of a code and its segment reach the driver,
+    however many rules the table has.
     """
-    rows = rules.orderBy("rule_no").select("pattern", "segment").limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule table has more than {MAX_RULES} rows")
-    return [(r["pattern"], r["segment"]) for r in rows]
+    codes = rules.sparkSession.createDataFrame([(c,) for c in ALL_RF_CODES], "code string")
+    matched = rules.join(F.broadcast(codes), F.expr("code rlike concat('^(?:', pattern, ')$')"))
+    first = matched.groupBy("code").agg(F.min(F.struct("rule_no", "segment")).alias("rule"))
+    return [(r["code"], r["segment"]) for r in first.select("code", "rule.segment").collect()]
 
 
 def rfm_segmented(

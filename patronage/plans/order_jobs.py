@@ -25,6 +25,7 @@ from patronage.plans.clv_jobs import fitted_lifetime_value
 from patronage.plans.common import valid_snapshot
 from patronage.session import durable, new_output_path
 from patronage.sources.order_log import (
+    TOTALS_COLUMNS,
     cohort_activity,
     current_orders,
     month_end_rfm_metrics,
@@ -57,13 +58,15 @@ def validate_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     return write_table(failing, new_output_path(spark, "purchases_quarantine"))
 
 
-def snapshot_of_purchases(spark: SparkSession, base_dir: str, until=None) -> DataFrame:
-    return snapshot_from_orders(current_orders(read_purchases(spark, base_dir)), until=until)
+def order_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current orders with the columns that customer totals need; baskets are not read."""
+    return current_orders(read_purchases(spark, base_dir), TOTALS_COLUMNS)
 
 
 def snapshot_from_purchases(spark: SparkSession, base_dir: str, until=None) -> DataFrame:
     """One snapshot row per customer rolled up from the order log; writes the snapshot table."""
-    snap = snapshot_of_purchases(spark, base_dir, until)
+    log = read_purchases(spark, base_dir)
+    snap = snapshot_from_orders(current_orders(log, [*TOTALS_COLUMNS, C.ORDER_CATEGORIES]), until=until)
     return write_table(snap, new_output_path(spark, "snapshot_from_purchases"))
 
 
@@ -74,9 +77,7 @@ def refresh_snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     the merge reads only current order versions and orders after the
     snapshot's latest day, so a repeated run adds nothing.
     """
-    snapshot = valid_snapshot(spark, base_dir)
-    current = current_orders(read_purchases(spark, base_dir))
-    merged = refresh_snapshot(snapshot, current)
+    merged = refresh_snapshot(valid_snapshot(spark, base_dir), order_totals(spark, base_dir))
     return write_table(merged, new_output_path(spark, "shoppers_refreshed"))
 
 
@@ -88,7 +89,7 @@ def rfm_of_snapshot(snap: DataFrame) -> DataFrame:
 
 def rfm_from_purchases(spark: SparkSession, base_dir: str, until=None) -> DataFrame:
     """RFM scores and segments straight from the order log."""
-    snap = durable(snapshot_of_purchases(spark, base_dir, until))
+    snap = durable(snapshot_from_orders(order_totals(spark, base_dir), until=until))
     return rfm_of_snapshot(snap).select(
         C.KEY, "recency", "frequency", "monetary",
         "recency_score", "frequency_score", "monetary_score", "segment",
@@ -99,7 +100,7 @@ def segment_migration(
     spark: SparkSession, base_dir: str, before=MIGRATION_CUTOFF, after=None
 ) -> DataFrame:
     """Customers per (segment at an earlier cut-off, segment now); 'absent' if not yet a customer."""
-    current = durable(current_orders(read_purchases(spark, base_dir)))
+    current = durable(order_totals(spark, base_dir))
     then = rfm_of_snapshot(durable(snapshot_from_orders(current, until=before))).select(
         C.KEY, F.col("segment").alias("segment_before")
     )
@@ -127,7 +128,7 @@ def rfm_segment_trend_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    current = current_orders(read_purchases(spark, base_dir))
+    current = order_totals(spark, base_dir)
     metrics = durable(month_end_rfm_metrics(current))
     scored = label_segments(rfm_scores_by_group(metrics, "month_end"), SEGMENT_RULES)
     per_segment = scored.groupBy("month_end", "segment").agg(
@@ -147,8 +148,7 @@ def cohort_retention_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     least one cohort customer ordered; whether newer customers stay as long
     as older ones.
     """
-    needed = read_purchases(spark, base_dir).select(C.ORDER_ID, C.KEY, C.ORDER_TS, C.INGESTED_AT)
-    current = current_orders(needed)
+    current = current_orders(read_purchases(spark, base_dir), [C.KEY, C.ORDER_TS])
     return cohort_activity(current).orderBy("cohort_month", "months_since")
 
 
@@ -158,14 +158,14 @@ def store_customer_value(spark: SparkSession, base_dir: str) -> DataFrame:
     Segments are those of the snapshot rolled up from all current orders;
     compares stores by the value of the customers they serve.
     """
-    current = durable(current_orders(read_purchases(spark, base_dir)))
+    current = durable(current_orders(read_purchases(spark, base_dir), [*TOTALS_COLUMNS, C.STORE_CODE]))
     segments = rfm_of_snapshot(durable(snapshot_from_orders(current))).select(C.KEY, "segment")
     return store_segment_mix(current, segments).orderBy(C.STORE_CODE, "segment")
 
 
 def clv_from_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lifetime value and tiers from the order log, with both models fitted to it."""
-    snap = durable(snapshot_of_purchases(spark, base_dir))
+    snap = durable(snapshot_from_orders(order_totals(spark, base_dir)))
     features = lifetime_features_from_totals(snap)
     result = fitted_lifetime_value(spark, features, "clv_from_purchases")
     return write_table(
@@ -188,7 +188,7 @@ def clv_tier_migration(
     cut-off is counted under ``absent``.  Shows which customers rose into the
     top tier and which slipped, for retention budgets.
     """
-    current = durable(current_orders(read_purchases(spark, base_dir)))
+    current = durable(order_totals(spark, base_dir))
 
     def tiers_at(until, name: str, column: str) -> DataFrame:
         snap = durable(snapshot_from_orders(current, until=until))
@@ -210,7 +210,7 @@ def holdout_features(spark: SparkSession, base_dir: str) -> tuple[DataFrame, flo
     """Purchase-model inputs up to the snapshot day, later orders per customer, and the weeks they span."""
     cutoff = valid_snapshot(spark, base_dir).select(F.max(C.LAST_DATE)).first()[0]
     current = durable(
-        current_orders(read_purchases(spark, base_dir)).where(F.col(C.KEY).isNotNull())
+        current_orders(read_purchases(spark, base_dir), [C.KEY, C.ORDER_TS]).where(F.col(C.KEY).isNotNull())
     )
     day = F.col(C.ORDER_TS).cast("date")
     horizon_end = current.select(F.max(day)).first()[0]
@@ -300,8 +300,7 @@ def holdout_by_clv_tier(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     scored = clv_holdout_evaluation(spark, base_dir)
     cutoff = valid_snapshot(spark, base_dir).select(F.max(C.LAST_DATE)).first()[0]
-    current = current_orders(read_purchases(spark, base_dir))
-    snap = durable(snapshot_from_orders(current, until=cutoff))
+    snap = durable(snapshot_from_orders(order_totals(spark, base_dir), until=cutoff))
     tiers = fitted_lifetime_value(
         spark, lifetime_features_from_totals(snap), "holdout_tiers"
     ).select(F.col("customer_id").alias(C.KEY), F.col("segment").alias("tier"))

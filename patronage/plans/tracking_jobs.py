@@ -17,14 +17,12 @@ from patronage.operators.lifetime import FEATURE_COLUMNS, lifetime_features
 from patronage.operators.rfm import label_segments, rfm_scores_by_group, rfm_segmented
 from patronage.plans.clv_jobs import fit_models, input_hash, score_lifetime_value, stored_models
 from patronage.plans.common import segmented_snapshot, stored_segment_rules, valid_snapshot
-from patronage.plans.order_jobs import refresh_snapshot_upsert
+from patronage.plans.order_jobs import order_totals, refresh_snapshot_upsert
 from patronage.session import durable, new_output_path
 from patronage.sources.order_log import (
     MONEY,
-    current_orders,
     customer_order_totals,
     month_end_rfm_metrics,
-    read_purchases,
 )
 from patronage.sources.snapshot import load_shoppers
 from patronage.sources.tables import write_table
@@ -32,10 +30,7 @@ from patronage.sources.tables import write_table
 
 def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current orders of known customers, with the columns these jobs need."""
-    log = read_purchases(spark, base_dir).select(
-        C.ORDER_ID, C.KEY, C.ORDER_TS, C.INGESTED_AT, C.ORDER_CHANNEL, C.AMOUNT
-    )
-    return current_orders(log).where(F.col(C.KEY).isNotNull())
+    return order_totals(spark, base_dir).where(F.col(C.KEY).isNotNull())
 
 
 def campaign_response_job(spark: SparkSession, base_dir: str, days: int | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ recomputed from the same physical plan, which gives the same rows.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -106,3 +107,8 @@ def output_root(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's copy of table ``name``; never reused."""
     return os.path.join(output_root(spark), name, f"run-{uuid.uuid4().hex}")
+
+
+def state_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which a job that reads ``source`` keeps its progress from run to run."""
+    return os.path.join(output_root(spark), name, f"source-{hashlib.sha256(source.encode()).hexdigest()[:16]}")

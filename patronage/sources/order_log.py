@@ -35,6 +35,9 @@ PURCHASES_SCHEMA = T.StructType(
 
 PURCHASE_COLUMNS = [f.name for f in PURCHASES_SCHEMA.fields]
 
+# What order counts, spend, days and channels of customers are computed from.
+TOTALS_COLUMNS = [C.ORDER_ID, C.KEY, C.ORDER_TS, C.INGESTED_AT, C.ORDER_CHANNEL, C.AMOUNT]
+
 # Reasons of failed order rows, in the order the rules are tried.
 ORDER_RULES = ("missing_amount", "bad_amount", "bad_items", "time_order", "missing_store")
 
@@ -46,13 +49,14 @@ def read_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "purchases", schema=PURCHASES_SCHEMA)
 
 
-def current_orders(log: DataFrame) -> DataFrame:
+def current_orders(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``order_id``: its row with the latest ``ingested_at``, columns unchanged.
 
-    ``max_by`` is combined within each task before the shuffle, so repeated
-    deliveries of an order cost one record per task.
+    ``columns`` (default: all) are the columns to keep besides ``order_id``; others are
+    not read from the stored log.  ``max_by`` is combined within each task before the
+    shuffle, so repeated deliveries of an order cost one record per task.
     """
-    cols = [c for c in log.columns if c != C.ORDER_ID]
+    cols = [c for c in columns or log.columns if c != C.ORDER_ID]
     latest = log.groupBy(C.ORDER_ID).agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(C.INGESTED_AT)).alias("__row")
     )
@@ -281,11 +285,14 @@ def snapshot_from_orders(current: DataFrame, until=None, interest_months: int =
     """One snapshot row per customer from current order versions.
 
     ``until`` (a date) keeps orders placed on or before it.  Categories come
-    from orders placed after the latest kept order day minus ``interest_months``.
+    from orders placed after the latest kept order day minus ``interest_months``;
+    orders without the categories column give a snapshot without it.
     """
     orders = current.where(F.col(C.KEY).isNotNull())
     if until is not None:
         orders = orders.where(_day() <= F.lit(until).cast("date"))
+    if C.ORDER_CATEGORIES not in current.columns:
+        return customer_order_totals(orders).select(*[c for c in SNAPSHOT_COLUMNS if c != C.CATEGORIES])
     # Totals, categories and the latest day all read the kept orders:
     # materialise them once instead of de-duplicating the log three times.
     orders = durable(

@@ -1,6 +1,7 @@
 """Small hand-built frames with ties, nulls and awkward sizes."""
 
 import datetime
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -301,3 +302,38 @@ def test_sample_values_are_the_first_and_last_rows(spark):
     df = spark.createDataFrame([(f"k{i:02d}", float(i) if i else None) for i in range(9)], "k string, v double").repartition(3)
     found = {r["column_name"]: (r["head"], r["tail"]) for r in sample_values(df, "k", 2).collect()}
     assert found == {"k": (["k00", "k01"], ["k07", "k08"]), "v": ([None, "1.0"], ["7.0", "8.0"])}
+
+
+def test_a_rule_table_of_any_size_gives_each_code_its_first_rule(spark):
+    from patronage.operators.rfm import rules_from_table
+
+    rows = [(i, "[6-9][0-9]", "none") for i in range(2000)] + [(3001, "5[1-5]", "late"), (3000, "5[45]", "best"), (3002, "1", "part")]
+    found = dict(rules_from_table(spark.createDataFrame(rows, "rule_no long, pattern string, segment string")))
+    assert found == {"51": "late", "52": "late", "53": "late", "54": "best", "55": "best"}
+
+
+def test_approximate_edges_lie_at_the_nearest_ranks(spark):
+    from patronage.operators.rfm import approx_rfm_scores
+
+    for n in (595, 601, 1003):
+        rows = spark.range(n).selectExpr("cast(id as string) master_id", "cast(id as int) recency", "cast(id as double) monetary")
+        scores = approx_rfm_scores(rows).groupBy("monetary_score").agg(F.max("monetary")).collect()
+        edges = {r[0]: r[1] for r in scores}
+        for j in range(1, 5):
+            assert abs(edges[j] - j * (n - 1) / 5) <= 0.5
+
+
+def test_approximate_counts_and_percentiles_are_close(spark, data_root):
+    from patronage.plans import order_jobs, snapshot_jobs
+    from patronage.sources.order_log import read_purchases
+
+    base = os.path.join(data_root, "sf0.01")
+    log = read_purchases(spark, base)
+    rows, customers = order_jobs.approx_distinct_customers(spark, base).first()
+    assert rows == log.count()
+    assert customers == pytest.approx(log.agg(F.countDistinct("master_id")).first()[0], rel=0.04)
+    close, exact = (f(spark, base).toPandas() for f in (snapshot_jobs.approx_describe_percentiles, snapshot_jobs.describe_percentiles))
+    names = [c for c in close.columns if close[c].dtype == float]
+    assert names and close.set_index(close.columns[0])[names].sort_index().to_numpy() == pytest.approx(
+        exact.set_index(exact.columns[0])[names].sort_index().to_numpy(), rel=0.05
+    )

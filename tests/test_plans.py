@@ -98,3 +98,12 @@ def test_holdout_by_tier_adds_up_to_the_holdout_evaluation(spark, data_root):
     assert sum(r["n_customers"] for r in rows) == n
     assert sum(r["actual_total"] for r in rows) == actual
     assert math.isclose(sum(r["predicted_total"] for r in rows), predicted, rel_tol=1e-9)
+
+
+def test_segments_from_orders_read_no_baskets(spark, data_root):
+    from patronage.plans.order_jobs import order_totals
+    from patronage.sources.order_log import snapshot_from_orders
+
+    snapshot = snapshot_from_orders(order_totals(spark, os.path.join(data_root, "sf0.001")))
+    read = [line for line in plan_of(snapshot).splitlines() if "ReadSchema" in line]
+    assert read and not any("categories" in line or "store_code" in line for line in read)
