@@ -25,11 +25,10 @@ SAMPLE_DOCUMENTS = 20_000
 STEM_LETTERS = (4, 5)
 # A stem is a term only if so many different words that mark toxic texts begin with it.
 STEM_WORDS = 3
-# A term occurs in at least this share of the sample's toxic documents.
+# A term occurs in at least this share of the sample's toxic documents, which also bounds the lexicon.
 TERM_SHARE = 0.005
 # A term is at least this many times as frequent in toxic documents as in others.
 TERM_ODDS = 20.0
-LEXICON_TERMS = 5000
 # Words on either side of a hit that are searched for signs of quotation.
 CONTEXT = 4
 REPORTING = frozenset("said says called calls quote quoted quotes wrote writes term word slur insult reported".split())
@@ -209,7 +208,6 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         .join(support, "term", "left")
         .where(is_word | (F.col("words") >= STEM_WORDS))
         .orderBy(F.desc("t"), "term")
-        .limit(LEXICON_TERMS)
     )
     # Words that begin with a stem stay in the lexicon: misspellings are only found for whole words.
     lexicon = tuple(r["term"] for r in terms.collect())
