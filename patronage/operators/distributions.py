@@ -7,6 +7,7 @@ bins; the bin list is joined on so empty bins appear with ``n = 0``.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +44,14 @@ def _empty(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame([], "bin int, lower double, upper double, n long")
 
 
-def histogram_fixed(df: DataFrame, column: str, k: int = 10) -> DataFrame:
-    """``k`` equal-width bins over ``[min, max]`` of the non-null values."""
-    stats = df.agg(F.min(F.col(column).cast("double")).alias("lo"), F.max(F.col(column).cast("double")).alias("hi")).first()
-    if stats["lo"] is None:
-        return _empty(df)
-    return _bins_table(df, column, k, stats["lo"], stats["hi"])
+def histogram_fixed(df: DataFrame, column: str, k: int = 10, span: tuple | None = None) -> DataFrame:
+    """``k`` equal-width bins over ``[min, max]`` of the non-null values.
+
+    ``span`` is that minimum and maximum, if they are already known.
+    """
+    v = F.col(column).cast("double")
+    lo, hi = span or df.agg(F.min(v), F.max(v)).first()
+    return _empty(df) if lo is None else _bins_table(df, column, k, lo, hi)
 
 
 def auto_bin_count(n: int, lo: float, hi: float, q1: float, q3: float) -> int:
@@ -76,14 +79,14 @@ def histogram_auto(df: DataFrame, column: str) -> DataFrame:
     return _bins_table(df, column, k, stats["lo"], stats["hi"])
 
 
-def box_summary(df: DataFrame, column: str, whisker: float = 1.5) -> DataFrame:
+def box_summary(df: DataFrame, column: str, whisker: float = 1.5, quartiles: Sequence | None = None) -> DataFrame:
     """Quartiles, whiskers (most extreme values within ``whisker`` IQR) and outlier counts.
 
-    The quartiles (three numbers) come from :func:`exact_quantiles`; one
-    aggregate then applies them as literals.
+    The quartiles (three numbers) come from :func:`exact_quantiles`, unless they are
+    already known; one aggregate then applies them as literals.
     """
     v = F.col(column).cast("double")
-    q = exact_quantiles(df, [column], [0.25, 0.5, 0.75])[column]
+    q = quartiles or exact_quantiles(df, [column], [0.25, 0.5, 0.75])[column]
     if q[0] is None:
         return df.sparkSession.createDataFrame(
             [(0, None, None, None, None, None, None, 0, 0)],

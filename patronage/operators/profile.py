@@ -72,6 +72,35 @@ def null_profile(df: DataFrame) -> DataFrame:
     )
 
 
+def column_summary(df: DataFrame) -> DataFrame:
+    """One row per column: position, type, row and null counts, and statistics of numeric columns.
+
+    Counts and moments of all columns come from one aggregate, beside the passes that
+    find the quartiles.  Statistics are null for other types and for columns without values.
+    """
+    numeric = numeric_columns(df)
+    quartiles = exact_quantiles(df, numeric, _DESCRIBE_PROBS)
+    rows = []
+    for i, f in enumerate(df.schema.fields, start=1):
+        c = F.col(f.name).cast("double") if f.name in numeric else F.lit(None).cast("double")
+        at = quartiles.get(f.name, [None] * 3)
+        rows.append(
+            F.struct(
+                F.lit(f.name).alias("column_name"),
+                F.lit(i).alias("position"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.count(F.lit(1)).alias("n_rows"),
+                F.count_if(F.col(f.name).isNull()).alias("n_null"),
+                F.avg(c).alias("mean"),
+                F.stddev_samp(c).alias("std"),
+                F.min(c).alias("min"),
+                *[F.lit(q).cast("double").alias(p) for p, q in zip(("p25", "p50", "p75"), at)],
+                F.max(c).alias("max"),
+            )
+        )
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def sample_values(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     """One row per column: ``column_name``, and its values as text in the first (``head``) and last (``tail``) rows by ``key``."""
 

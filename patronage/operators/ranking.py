@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.session import durable
@@ -21,10 +21,18 @@ _PID = "__range_id"
 _MID = "__local_id"
 
 
-def _range_count(df: DataFrame, requested: int | None) -> int:
-    if requested:
-        return requested
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def _ranged(df: DataFrame, order_by: Sequence[Column], num_ranges: int | None) -> DataFrame:
+    """Rows in sorted ranges, with the range's id and an id that ascends within it.
+
+    Without ``num_ranges`` adaptive execution merges neighbouring ranges of small tables.
+    """
+    ranges = (num_ranges,) if num_ranges else ()
+    return durable(
+        df.repartitionByRange(*ranges, *order_by)
+        .sortWithinPartitions(*order_by)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_MID, F.monotonically_increasing_id())
+    )
 
 
 def global_row_number(
@@ -39,20 +47,14 @@ def global_row_number(
     numbering to be deterministic.  Returns the numbered rows and ``n``.
     """
     spark = df.sparkSession
-    ranged = (
-        df.repartitionByRange(_range_count(df, num_ranges), *order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_MID, F.monotonically_increasing_id())
-    )
-    ranged = durable(ranged)
+    ranged = _ranged(df, order_by, num_ranges)
     counts = ranged.groupBy(_PID).count().collect()  # one row per range
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r[_PID]):
         offsets.append((row[_PID], running))
         running += row["count"]
     offset_df = spark.createDataFrame(offsets or [(0, 0)], f"{_PID} int, __offset long")
-    # The offset table has one row per range, a bound fixed by num_ranges.
+    # The offset table has one row per range.
     numbered = ranged.join(F.broadcast(offset_df), _PID).withColumn(
         name,
         F.col("__offset")
@@ -96,25 +98,24 @@ def rank_within_groups(
 ) -> DataFrame:
     """Rank 1..n_g by (``value``, ``key``) within each ``group``; null values get null.
 
-    One global numbering over (group, value, key); each group's start comes
-    from a per-group count, so a group holding most rows is still split over
-    many tasks.  Adds ``<name>_n``, the group's non-null count.
+    Rows are sorted in ranges of (group, value, key), and each range counts its rows per
+    group.  A row's rank is its place in its range plus the group's rows in earlier
+    ranges.  Rows meet these counts by range and group, so a group that holds most rows
+    stays split over many tasks.  Adds ``<name>_n``, the group's non-null count.
     """
     present = df.where(F.col(value).isNotNull() & F.col(group).isNotNull())
-    numbered, _ = global_row_number(
-        present, [F.col(group).asc(), F.col(value).asc(), F.col(key).asc()], "__g", num_ranges
-    )
-    sizes = present.groupBy(group).agg(F.count(F.lit(1)).alias(f"{name}_n"))
-    starts = sizes.withColumn(
-        "__start",
-        F.sum(f"{name}_n").over(
-            _ordered_window(group)
-        )
-        - F.col(f"{name}_n"),
+    ranged = _ranged(present, [F.col(group).asc(), F.col(value).asc(), F.col(key).asc()], num_ranges)
+    parts = ranged.groupBy(_PID, group).agg(F.count(F.lit(1)).alias("__n"), F.min(_MID).alias("__first"))
+    # At most one row per range and one per group.
+    of_group = Window.partitionBy(group)
+    offsets = parts.select(
+        _PID,
+        group,
+        (F.sum("__n").over(of_group.orderBy(_PID)) - F.col("__n") - F.col("__first") + 1).alias("__shift"),
+        F.sum("__n").over(of_group).alias(f"{name}_n"),
     )
-    ranked = numbered.join(starts, group).withColumn(
-        name, F.col("__g") - F.col("__start")
-    ).drop("__g", "__start")
+    ranked = ranged.join(offsets, [_PID, group]).withColumn(name, F.col(_MID) + F.col("__shift"))
+    ranked = ranked.drop(_PID, _MID, "__shift")
     missing = (
         df.where(F.col(value).isNull() | F.col(group).isNull())
         .withColumn(name, F.lit(None).cast("long"))
@@ -123,13 +124,6 @@ def rank_within_groups(
     return ranked.unionByName(missing)
 
 
-def _ordered_window(group: str):
-    from pyspark.sql import Window
-
-    # The per-group table has one row per group; ordering it in one task is cheap.
-    return Window.orderBy(F.col(group).asc()).rowsBetween(Window.unboundedPreceding, 0)
-
-
 def rank_bin(rank: Column, n: Column, k: int) -> Column:
     """Near-equal-size bin 1..k of rank ``i`` among ``n``: ``max(1, ceil(k(i-1)/(n-1)))``.
 

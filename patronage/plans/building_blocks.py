@@ -18,10 +18,10 @@ from patronage.operators import bgnbd
 from patronage.operators.clv import add_lifetime_value
 from patronage.operators.prepare import channel_totals as add_totals
 from patronage.operators.prepare import parse_date_columns as parse_dates
-from patronage.operators.profile import describe_percentiles, sample_values
+from patronage.operators.profile import column_summary, describe_percentiles, sample_values
 from patronage.operators.reports import value_counts as counts_of
 from patronage.plans.common import prepared_snapshot, segmented_snapshot, valid_snapshot
-from patronage.plans.snapshot_jobs import PREPARED_NUMERIC, profile_snapshot
+from patronage.plans.snapshot_jobs import PREPARED_NUMERIC
 from patronage.sources.snapshot import read_shoppers
 
 SAMPLE_ROWS = 10
@@ -37,7 +37,7 @@ def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 def profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shape, types, nulls, statistics and first and last values of every column of the stored snapshot."""
     raw = read_shoppers(spark, base_dir)
-    return profile_snapshot(raw).join(sample_values(raw, C.KEY), "column_name")
+    return column_summary(raw).join(sample_values(raw, C.KEY), "column_name")
 
 
 def project_rename(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -163,57 +163,28 @@ def cap_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
     return cap_columns(valid_snapshot(spark, base_dir)).select(C.KEY, *C.CHANNEL_COLUMNS)
 
 
-def profile_snapshot(raw: DataFrame) -> DataFrame:
-    """One row per column: position, type, row and null counts, and numeric statistics."""
-    fields = raw.schema.fields
-    info = profile.table_info(raw)
-    nulls = profile.null_profile(raw).select("column_name", "n_null")
-    numeric = [f.name for f in fields if f.name in profile.numeric_columns(raw)]
-    stats = profile.describe_numeric(raw, numeric).select(
-        "column_name", "mean", "std", "min", "p25", "p50", "p75", "max"
-    )
-    # All three tables have one row per column of the input.
-    return (
-        info.join(nulls, "column_name")
-        .join(stats, "column_name", "left")
-        .select(
-            "column_name",
-            F.col("position").cast("int"),
-            "data_type",
-            "n_rows",
-            "n_null",
-            "mean",
-            "std",
-            "min",
-            "p25",
-            "p50",
-            "p75",
-            "max",
-        )
-        .orderBy("position")
-    )
-
-
 def profile_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile of the stored snapshot, with channel, category and spend side tables.
 
-    Writes the channel and category value counts, the ten-bin histogram and the
-    box summary of online spend, and returns the per-column profile.
+    Writes the per-column profile, the channel and category value counts, and the
+    ten-bin histogram and box summary of online spend; returns the profile.
     """
     raw = read_shoppers(spark, base_dir)
     write_table(reports.value_counts(raw, C.CHANNEL), new_output_path(spark, "profile_channel_counts"))
     write_table(
         reports.value_counts(raw, C.CATEGORIES), new_output_path(spark, "profile_category_counts")
     )
+    summary = write_table(profile.column_summary(raw), new_output_path(spark, "profile_columns"))
+    spend = summary.where(F.col("column_name") == C.VALUE_ONLINE).first()
     write_table(
-        distributions.histogram_fixed(raw, C.VALUE_ONLINE, 10),
+        distributions.histogram_fixed(raw, C.VALUE_ONLINE, 10, span=(spend["min"], spend["max"])),
         new_output_path(spark, "profile_online_value_histogram"),
     )
     write_table(
-        distributions.box_summary(raw, C.VALUE_ONLINE),
+        distributions.box_summary(raw, C.VALUE_ONLINE, quartiles=[spend[q] for q in ("p25", "p50", "p75")]),
         new_output_path(spark, "profile_online_value_box"),
     )
-    return profile_snapshot(raw)
+    return summary.orderBy("position")
 
 
 def describe_dates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from patronage.operators.ranking import rank_first
+from patronage.operators.ranking import rank_first, rank_within_groups
 from patronage.plans import rfm_jobs, snapshot_jobs
 
 
@@ -49,6 +49,26 @@ def test_rank_is_a_permutation_independent_of_partitioning(spark, values, parts,
     assert got == expected
 
 
+@settings(max_examples=8, deadline=None)
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["hot", "hot", "hot", "small", None]), st.sampled_from([None, 0.0, 1.0, 2.5])),
+        min_size=1,
+        max_size=60,
+    ),
+    ranges=st.sampled_from([None, 1, 5]),
+)
+def test_ranks_within_groups_restart_where_groups_are_split_over_ranges(spark, rows, ranges):
+    keyed = [(f"k{i:03d}", g, v) for i, (g, v) in enumerate(rows)]
+    df = spark.createDataFrame(keyed, "key string, grp string, x double")
+    got = {r["key"]: (r["r"], r["r_n"]) for r in rank_within_groups(df, "grp", "x", "key", "r", ranges).collect()}
+    expected = {k: (None, None) for k, _, _ in keyed}
+    for group in {g for _, g, _ in keyed if g}:
+        members = sorted((v, k) for k, g, v in keyed if g == group and v is not None)
+        expected.update({k: (i, len(members)) for i, (_, k) in enumerate(members, start=1)})
+    assert got == expected
+
+
 def test_segment_trend_equals_snapshots_cut_at_each_month_end(spark, data_root):
     import datetime
 
