@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,19 +24,20 @@ from patronage.operators.rfm import (
 )
 from patronage.plans.clv_jobs import fitted_lifetime_value
 from patronage.plans.common import valid_snapshot
-from patronage.session import durable, new_output_path
+from patronage.session import durable, new_output_path, state_path
 from patronage.sources.order_log import (
     TOTALS_COLUMNS,
     cohort_activity,
     current_orders,
     month_end_rfm_metrics,
     read_purchases,
+    refresh_customers,
     refresh_snapshot,
     snapshot_from_orders,
     store_segment_mix,
     validate_orders,
 )
-from patronage.sources.tables import write_table
+from patronage.sources.tables import table_path, write_table
 
 # Default earlier cut-off day of the segment migration report.
 MIGRATION_CUTOFF = datetime.date(2023, 12, 31)
@@ -70,15 +72,36 @@ def snapshot_from_purchases(spark: SparkSession, base_dir: str, until=None) -> D
     return write_table(snap, new_output_path(spark, "snapshot_from_purchases"))
 
 
+# One row per stored refresh: the snapshot it belongs to, the latest ``ingested_at`` it has seen, and its folder.
+REFRESH_SCHEMA = "snapshot string, seen timestamp_ntz, path string, written_at timestamp"
+
+
 def refresh_snapshot_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge orders after the snapshot's latest order day into the typed snapshot.
 
-    Writes the merged snapshot as a new table version keyed by ``master_id``;
-    the merge reads only current order versions and orders after the
-    snapshot's latest day, so a repeated run adds nothing.
+    Each run starts from the last stored refresh and merges the customers whose orders
+    arrived since, keyed by ``master_id``, into a new version of the table.  A version
+    counts once it is listed among the refreshes, so a run that failed leaves the last one
+    in force.  A newly delivered snapshot starts afresh.
     """
-    merged = refresh_snapshot(valid_snapshot(spark, base_dir), order_totals(spark, base_dir))
-    return write_table(merged, new_output_path(spark, "shoppers_refreshed"))
+    snapshot, log = valid_snapshot(spark, base_dir), read_purchases(spark, base_dir)
+    refreshes = os.path.join(state_path(spark, "shoppers_refreshes", table_path(base_dir, "purchases")), "list")
+    spark.createDataFrame([], REFRESH_SCHEMA).write.mode("ignore").json(refreshes)
+    row_hash = F.xxhash64(*sorted(snapshot.columns)).cast("decimal(38,0)")
+    identity = snapshot.agg(F.concat_ws("/", F.count("*"), F.sum(row_hash))).first()[0]
+    seen = log.agg(F.max(C.INGESTED_AT)).first()[0]
+    stored = spark.read.schema(REFRESH_SCHEMA).json(refreshes).where(F.col("snapshot") == identity)
+    last = stored.orderBy(F.desc("written_at")).first()
+    if last is None or last["seen"] is None:
+        merged = refresh_snapshot(snapshot, order_totals(spark, base_dir))
+    else:
+        previous = spark.read.parquet(last["path"])
+        merged = refresh_customers(snapshot, previous, log.select(*TOTALS_COLUMNS), last["seen"])
+    path = new_output_path(spark, "shoppers_refreshed")
+    result = write_table(merged, path)
+    listed = spark.createDataFrame([(identity, seen, path, datetime.datetime.now(datetime.timezone.utc))], REFRESH_SCHEMA)
+    listed.coalesce(1).write.mode("append").json(refreshes)
+    return result
 
 
 def rfm_of_snapshot(snap: DataFrame) -> DataFrame:

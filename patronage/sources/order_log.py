@@ -308,15 +308,45 @@ def snapshot_from_orders(current: DataFrame, until=None, interest_months: int =
     )
 
 
-def refresh_snapshot(snapshot: DataFrame, current: DataFrame) -> DataFrame:
+def changed_customers(log: DataFrame, since) -> DataFrame:
+    """Customers whose orders may differ from those known when ``since`` was the latest ``ingested_at``.
+
+    An order that moved to another customer changes both.
+    """
+    arrived = log.where(F.col(C.INGESTED_AT) >= F.lit(since)).select(C.ORDER_ID).distinct()
+    return log.join(arrived, C.ORDER_ID, "left_semi").where(F.col(C.KEY).isNotNull()).select(C.KEY).distinct()
+
+
+def refresh_customers(snapshot: DataFrame, previous: DataFrame, log: DataFrame, since) -> DataFrame:
+    """Bring ``previous``, an earlier refresh of ``snapshot``, up to date with the grown order log.
+
+    Only customers with orders ingested since then are merged again, from their snapshot
+    row and all their later orders, so late and corrected orders count once.  The result
+    equals one refresh with the whole log, without shuffling the whole log.
+    """
+    changed = durable(changed_customers(log, since))
+    # Every version of an order is needed to tell which customer it belongs to now.
+    theirs = log.join(changed, C.KEY, "left_semi").select(C.ORDER_ID).distinct()
+    current = current_orders(log.join(theirs, C.ORDER_ID, "left_semi"), TOTALS_COLUMNS)
+    merged = refresh_snapshot(
+        snapshot.join(changed, C.KEY, "left_semi"),
+        current.join(changed, C.KEY, "left_semi"),
+        cutoff=snapshot.select(F.max(C.LAST_DATE)).scalar(),
+    )
+    return previous.join(changed, C.KEY, "left_anti").unionByName(merged)
+
+
+def refresh_snapshot(snapshot: DataFrame, current: DataFrame, cutoff: Column | None = None) -> DataFrame:
     """Merge orders placed after the snapshot's latest order day into the snapshot.
 
     Existing customers with new orders get their counts and spend added and
     their latest days and channel moved forward; new customers are inserted
     with ``order_channel`` null and ``[]`` categories.  Running it again on
-    its own output changes nothing.
+    its own output changes nothing.  ``cutoff`` is that day where ``snapshot``
+    holds only some of the customers.
     """
-    cutoff = snapshot.select(F.max(C.LAST_DATE)).scalar()
+    if cutoff is None:
+        cutoff = snapshot.select(F.max(C.LAST_DATE)).scalar()
     fresh = current.where(F.col(C.KEY).isNotNull() & (_day() > cutoff))
     new = customer_order_totals(fresh).select(
         F.col(C.KEY), *[F.col(c).alias(f"__new_{c}") for c in SNAPSHOT_COLUMNS if c not in (C.KEY, C.CATEGORIES)]
