@@ -6,6 +6,8 @@ are transformers that add forecasts to any table with the input columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -54,20 +56,23 @@ class BgNbdModel(_Configured, Model, _PurchaseColumns):
     customers = _number("customers", "customers that the model was fitted to")
     horizons = Param(Params._dummy(), "horizons", "weeks to forecast", typeConverter=TypeConverters.toListFloat)
     outputCols = Param(Params._dummy(), "outputCols", "a column per horizon", typeConverter=TypeConverters.toListString)
-    _defaults = _PurchaseColumns._defaults | {"horizons": [12.0, 24.0], "outputCols": ["exp_sales_3_month", "exp_sales_6_month"]}
+    logCols = Param(Params._dummy(), "logCols", "logarithms of the first forecasts", typeConverter=TypeConverters.toListString)
+    _defaults = _PurchaseColumns._defaults | {
+        "horizons": [12.0, 24.0], "outputCols": ["exp_sales_3_month", "exp_sales_6_month"], "logCols": [],
+    }
 
     @property
     def parameters(self) -> bgnbd.BgNbdParams:
         return bgnbd.BgNbdParams(*(self.get(n) for n in ("r", "alpha", "a", "b")))
 
-    def setHorizons(self, horizons: dict[str, float]) -> BgNbdModel:
-        """Forecast these columns, each for so many weeks."""
-        return self._set(outputCols=list(horizons), horizons=list(horizons.values()))
+    def setHorizons(self, horizons: dict[str, float], logs: Sequence[str] = ()) -> BgNbdModel:
+        """Forecast these columns, each for so many weeks; ``logs`` names columns for their logarithms."""
+        return self._set(outputCols=list(horizons), horizons=list(horizons.values()), logCols=list(logs))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return bgnbd.with_expected_purchases(
             dataset, dict(zip(self.get("outputCols"), self.get("horizons"))), self.parameters,
-            self.get("frequencyCol"), self.get("recencyCol"), self.get("ageCol"),
+            self.get("frequencyCol"), self.get("recencyCol"), self.get("ageCol"), self.get("logCols"),
         )
 
 

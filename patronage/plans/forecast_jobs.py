@@ -89,10 +89,11 @@ def purchase_model_renewal_job(spark: SparkSession, base_dir: str, days: int = Q
     BgNbd().fit(purchase_features(orders, earlier)).save(path)
     customers = durable(purchase_features(orders, cutoff))
     actual, predicted = F.col("actual"), F.col("predicted")
-    surprise = F.when(actual > 0, actual * F.ln(actual / predicted)).otherwise(0.0)
+    # Forecasts of accounts with very many orders can round to 0; their logarithms stay exact.
+    surprise = F.when(actual > 0, actual * (F.ln(actual) - F.col("ln_predicted"))).otherwise(0.0)
     tried = []
     for name, until, model in (("saved", earlier, BgNbdModel.load(path)), ("fresh", cutoff, BgNbd().fit(customers))):
-        forecast = model.setHorizons({"predicted": days / 7.0}).transform(customers)
+        forecast = model.setHorizons({"predicted": days / 7.0}, logs=["ln_predicted"]).transform(customers)
         figures = forecast.agg(F.count("*"), F.sum("actual"), F.sum("predicted"), F.avg(2 * (surprise - actual + predicted))).first()
         fit = (name, until, int(model.get("customers")), *model.parameters, model.get("objective"))
         tried.append((model, (*fit, *figures)))

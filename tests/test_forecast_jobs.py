@@ -43,6 +43,15 @@ def test_the_better_purchase_model_is_kept(spark, base):
     assert saved["chosen"] == (saved["deviance"] <= fresh["deviance"]) != fresh["chosen"]
 
 
+def test_models_are_compared_despite_an_account_with_millions_of_orders(spark, base, monkeypatch):
+    features = forecast_jobs.purchase_features
+    walk_in = [("walk-in", 3e6, 100.0, 101.0, 1000)]  # made up: its forecast rounds to 0
+    added = spark.createDataFrame(walk_in, "master_id string, frequency double, recency_cltv_weekly double, T_weekly double, actual long")
+    monkeypatch.setattr(forecast_jobs, "purchase_features", lambda *args: features(*args).unionByName(added))
+    found = forecast_jobs.purchase_model_renewal_job(spark, base).collect()
+    assert all(0 < r["deviance"] < float("inf") for r in found) and [r["chosen"] for r in found].count(True) == 1
+
+
 def test_control_groups_have_their_exact_share(spark, base):
     groups = behaviour_jobs.campaign_control_groups(spark, base).toPandas()
     for _, g in groups.groupby(["audience", "segment"]):
