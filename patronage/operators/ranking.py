@@ -10,7 +10,8 @@ with the customer key).  A single hot value is split across ranges by the key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os.path
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -124,6 +125,46 @@ def rank_within_groups(
     return ranked.unionByName(missing)
 
 
+def rows_at_places(df: DataFrame, group: str, parts: Sequence[Column], places: Callable[[Column], Column]) -> DataFrame:
+    """The sort keys found at given places of each group's ascending order.
+
+    ``parts`` order the rows one after the other; a first part with few distinct values
+    keeps the work small.  Rows are only counted per value of a part, and then only those
+    that agree with a wanted place in the parts before, so they are neither sorted nor
+    shuffled.  ``places`` gives an array of places, counted from 0, for a group's size.
+
+    Returns ``group``, ``size``, ``place`` and the parts as ``part_0``, ``part_1``...
+    """
+    names = [f"part_{i}" for i in range(len(parts))]
+    # A null part inside a struct is the least value and equals itself.
+    rows = df.select(group, *[F.struct(p.alias("v")).alias(n) for n, p in zip(names, parts)])
+    found = None
+    for i, name in enumerate(names):
+        known = [group, *names[:i]]
+        # A row per group and place at most.
+        near = rows if found is None else rows.join(F.broadcast(found.select(*known).distinct()), known, "left_semi")
+        counts = near.groupBy(*known, name).agg(F.count("*").alias("__n"))
+        together = Window.partitionBy(*known)
+        counts = counts.withColumn("__before", F.sum("__n").over(together.orderBy(name)) - F.col("__n"))
+        if found is None:
+            counts = counts.withColumn("size", F.sum("__n").over(together))
+            counts = counts.withColumn("place", F.explode(F.array_distinct(places(F.col("size"))))).withColumn("__at", F.col("place"))
+        else:
+            counts = counts.join(F.broadcast(found), known)
+        here = counts.where("__at >= __before AND __at < __before + __n")
+        found = durable(here.select(*known, name, "size", "place", (F.col("__at") - F.col("__before")).alias("__at")))
+    return found.select(group, "size", "place", *[F.col(f"{n}.v").alias(n) for n in names])
+
+
+def key_parts(df: DataFrame, key: str) -> list[Column]:
+    """A key as parts for :func:`rows_at_places`: text is split after the first characters that differ."""
+    if df.schema[key].dataType.typeName() != "string":
+        return [F.col(key)]
+    ends = df.agg(F.min(key), F.max(key)).first()
+    alike = len(os.path.commonprefix([end or "" for end in ends]))
+    return [F.substring(key, 1, alike + 3), F.col(key)]
+
+
 def rank_bin(rank: Column, n: Column, k: int) -> Column:
     """Near-equal-size bin 1..k of rank ``i`` among ``n``: ``max(1, ceil(k(i-1)/(n-1)))``.
 

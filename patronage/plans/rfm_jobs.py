@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -241,5 +242,5 @@ def rfm_scores_per_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     metrics = metrics_of(valid_snapshot(spark, base_dir), keep=[C.CHANNEL]).withColumn(
         "channel", F.lower(F.trim(F.col(C.CHANNEL)))
     ).where(F.col("channel").isNotNull())
-    scored = rfm_scores_by_group(metrics, "channel")
+    scored = rfm_scores_by_group(metrics.persist(StorageLevel.MEMORY_AND_DISK), "channel")
     return scored.select(C.KEY, "channel", "recency_score", "frequency_score", "monetary_score")

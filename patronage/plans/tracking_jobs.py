@@ -21,8 +21,9 @@ from patronage.plans.order_jobs import order_totals, refresh_snapshot_upsert
 from patronage.session import durable, new_output_path
 from patronage.sources.order_log import (
     MONEY,
+    customer_months,
     customer_order_totals,
-    month_end_rfm_metrics,
+    month_end_metrics_of,
 )
 from patronage.sources.snapshot import load_shoppers
 from patronage.sources.tables import write_table
@@ -86,14 +87,12 @@ def segment_runs(scored: DataFrame) -> DataFrame:
     )
 
 
-def month_end_segments(orders: DataFrame) -> DataFrame:
-    """Each customer's segment at the end of every month with orders.
+def month_end_segments(monthly: DataFrame) -> DataFrame:
+    """Each customer's segment at the end of every month with orders, from customers' monthly orders.
 
     Month ends that cannot be scored, because quantile edges repeat, are left out.
     """
-    months = orders.select(F.last_day(F.col(C.ORDER_TS).cast("date")).alias("month_end")).distinct()
-    # One row per calendar month.
-    metrics = durable(month_end_rfm_metrics(orders).join(F.broadcast(months), "month_end"))
+    metrics = month_end_metrics_of(monthly, quiet_months=False)
     return label_segments(rfm_scores_by_group(metrics, "month_end")).where(
         F.col("recency_score").isNotNull() & F.col("monetary_score").isNotNull()
     )
@@ -101,7 +100,7 @@ def month_end_segments(orders: DataFrame) -> DataFrame:
 
 def segment_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each customer's RFM segments over time; writes the segment history table."""
-    scored = month_end_segments(durable(_orders(spark, base_dir)))
+    scored = month_end_segments(customer_months(_orders(spark, base_dir)))
     return write_table(segment_runs(scored), new_output_path(spark, "segment_history"))
 
 
@@ -111,19 +110,20 @@ def revenue_by_past_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     Customers without an earlier order count as "new".  Months without an earlier scored
     month end are left out.
     """
-    orders = durable(_orders(spark, base_dir))
-    scored = durable(month_end_segments(orders).select(C.KEY, "month_end", "segment"))
-    bought = orders.groupBy(C.KEY, F.trunc(C.ORDER_TS, "month").alias("month")).agg(
-        F.count("*").alias("orders"), F.sum(F.col(C.AMOUNT).cast(MONEY)).alias("spend")
-    )
+    monthly = durable(customer_months(_orders(spark, base_dir)))
+    scored = month_end_segments(monthly).select(C.KEY, "month_end", "segment")
     # Both month tables have a row per calendar month.
-    months = bought.select("month").distinct().join(F.broadcast(scored.select("month_end").distinct()), F.expr("month_end < month"))
+    months = monthly.select("month").distinct().join(F.broadcast(scored.select("month_end").distinct()), F.expr("month_end < month"))
     months = durable(months.groupBy("month").agg(F.max("month_end").alias("month_end")))
     before = scored.join(F.broadcast(months), "month_end").select(C.KEY, "month", "segment")
-    known = bought.join(F.broadcast(months.select("month")), "month")
-    totals = before.join(known, [C.KEY, "month"], "full").groupBy("month", F.coalesce("segment", F.lit("new")).alias("segment")).agg(
-        F.count("segment").alias("customers"), F.count("orders").alias("n_buyers"),
-        F.coalesce(F.sum("orders"), F.lit(0)).alias("n_orders"),
+    bought = monthly.join(F.broadcast(months.select("month")), "month").select(C.KEY, "month", "n_orders", "spend")
+    # Split by customer, a customer's rows stay side by side and take little room.
+    both = before.unionByName(bought, allowMissingColumns=True).repartition(C.KEY).groupBy(C.KEY, "month").agg(
+        *[F.max(c).alias(c) for c in ("segment", "n_orders", "spend")]
+    )
+    totals = both.groupBy("month", F.coalesce("segment", F.lit("new")).alias("segment")).agg(
+        F.count("segment").alias("customers"), F.count("n_orders").alias("n_buyers"),
+        F.coalesce(F.sum("n_orders"), F.lit(0)).alias("n_orders"),
         F.coalesce(F.sum("spend").cast("double"), F.lit(0.0)).alias("revenue"),
     )
     size = F.when(F.col("segment") != "new", F.col("customers")).alias("segment_customers")

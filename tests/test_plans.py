@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from patronage.operators.ranking import rank_first, rank_within_groups
+from patronage.operators.rfm import rfm_scores_by_group
 from patronage.plans import rfm_jobs, snapshot_jobs
 
 
@@ -69,6 +70,18 @@ def test_ranks_within_groups_restart_where_groups_are_split_over_ranges(spark, r
     assert got == expected
 
 
+def test_scores_by_group_leave_rows_where_they_are(spark):
+    df = spark.range(200).selectExpr(
+        "if(id < 190, 'hot', 'small') as grp", "if(id = 7, null, concat('customer-', id)) as key",
+        "cast(id % 90 as int) as recency", "cast(id % 3 as double) as frequency", "cast(id * id as double) as monetary",
+    )
+    scored = rfm_scores_by_group(df, "grp", "key")
+    plan = plan_of(scored)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan and "SortMergeJoin" not in plan
+    hot = sorted((r["frequency"], r["key"] or "", r["frequency_score"]) for r in scored.where("grp = 'hot'").collect())
+    assert [score for _, _, score in hot] == [max(1, -(-5 * i // 189)) for i in range(190)]
+
+
 def test_segment_trend_equals_snapshots_cut_at_each_month_end(spark, data_root):
     import datetime
 
