@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from patronage.operators.profile import describe_dates
 from patronage.plans import clv_jobs, order_jobs, rfm_jobs, tracking_jobs
 from patronage.plans.reference_sql import RECONCILE_SNAPSHOT_JOB
+from patronage.sources.order_log import customer_months
 from tests.helpers import assert_frames_match, duck
 
 D = datetime.date
@@ -105,3 +106,9 @@ def test_segment_history_has_one_segment_per_month_end(spark, base):
     found = tracking_jobs.segment_history_job(spark, base)
     last = found.where("valid_to is null")
     assert last.count() == found.select("master_id").distinct().count()
+
+
+def test_no_task_gets_all_rows_of_a_month_end(spark, base):
+    monthly = customer_months(order_jobs.order_totals(spark, base))
+    plan = tracking_jobs.month_end_segments(monthly)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(month_end" not in plan
