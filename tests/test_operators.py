@@ -249,6 +249,18 @@ def test_month_end_metrics_carry_totals_through_quiet_months(spark):
     ]
 
 
+def test_quiet_months_of_customers_are_not_stored(spark, monkeypatch):
+    from patronage.sources import order_log
+
+    stored = []
+    monkeypatch.setattr(order_log, "durable", lambda df: stored.append(df.count()) or df)
+    times = [datetime.datetime(2020, 1, 5), datetime.datetime(2023, 12, 5)]
+    orders = [(i, f"c{i}", t, "store", 1.0) for i, t in enumerate(times * 20)]
+    df = spark.createDataFrame(orders, "order_id long, master_id string, order_ts timestamp, channel string, amount double")
+    assert order_log.month_end_rfm_metrics(df).count() == 20 * 48 + 20
+    assert max(stored) <= 48
+
+
 def test_cohort_activity_counts_each_customer_once_per_month(spark):
     from patronage.sources.order_log import cohort_activity
 
