@@ -159,8 +159,8 @@ def _pieces(batches, definition: bytes, end_id: int, window: int):
     task, numbers = TaskContext.get().partitionId(), [0] * (window + 1)
     for batch in batches:
         out, held = [], 0
-        for key, text in zip(batch.column(0), batch.column(1)):
-            ids = encoder.encode(text.as_py() or "") + end
+        for key, ids in zip(batch.column(0), encoder.encode_all(batch.column(1))):
+            ids += end
             for start in range(0, len(ids), 4 * window):
                 part = ids[start : start + 4 * window]
                 length = len(part) // 4

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# Texts of so many bytes are encoded together.
+SHARED_BYTES = 16 << 20
 # A word's ids are kept for the next text; the table is emptied at this size.
 KEPT_BYTES = 80 << 20
 # What a word takes in the table besides its characters and ids.
@@ -14,6 +21,10 @@ SINGLE_BLANK = re.compile(r"(?<=\S)(?= \S)")
 # Latin letters, perhaps after a blank and before punctuation or a line feed and more letters.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 PLAIN_WORD = re.compile(rf"( ?[{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)(?:(\n)([{LETTERS}]+[!-&(-/:-@\[-`{{-~]*))?")
+# Accents that follow their letter; whether the two become one character can depend on the letter's case.
+ACCENTS = r"[\x{300}-\x{36F}]"
+# A Latin letter before punctuation: a word ends between them.
+WORD_END = rf"([{LETTERS}])([!-&(-/:-@\[-`{{-~])"
 # Words that show whether plain words can be given to the merge model directly.
 PROBES = (" the", " Zebra", " niño", " ÜBERMÄSSIG", "Élan")
 # Byte-level models write each byte as a character: printable ones as themselves,
@@ -49,6 +60,10 @@ class Encoder:
              if all(self._plain(w, *s) == self._full(w) for w in PROBES)),
             None,
         )
+        # Whether blanks only part words, so that more of them can be put before punctuation.
+        self._parted = self._style and self._full("a  b.\n c") == b"".join(map(self._full, ("a", "b", ".", "c")))
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._left_alone = "(?i)" + "|".join([*special, ACCENTS])
 
     @classmethod
     def of(cls, definition: bytes) -> Encoder:
@@ -66,10 +81,50 @@ class Encoder:
         try:
             return b"".join(map(self._known.__getitem__, words))
         except KeyError:
-            if self._held > KEPT_BYTES:
-                self._known.clear()
-                self._held = 0
-            return b"".join([self._known.get(w) or self._learn(w) for w in words])
+            self._make_room()
+            return b"".join(self._ids(words))
+
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text; null gives none.
+
+        If blanks only part words, the words of many texts are told apart together
+        and each distinct one is looked up once.
+        """
+        texts = texts.cast(pa.large_string()).fill_null("")
+        if not self._parted:
+            yield from (self.encode(t.as_py()) for t in texts)
+            return
+        ends = pc.cumulative_sum(pc.binary_length(texts)).to_numpy()
+        start = 0
+        while start < len(texts):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(ends.searchsorted(before + SHARED_BYTES, "right")))
+            yield from self._encode_together(texts[start:end])
+            start = end
+
+    def _encode_together(self, texts: pa.Array) -> Iterator[bytes]:
+        self._make_room()
+        plain = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), WORD_END, r"\1 \2")
+        plain = pc.ascii_lower(plain) if self._style[1] else plain
+        split = pc.split_pattern(pc.if_else(pc.match_substring_regex(texts, self._left_alone), texts, plain), " ")
+        words = split.flatten().dictionary_encode()
+        ids = pa.array(self._ids(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices)
+        # The ids of all words lie one after another, so each text's are one range.
+        _, offsets, data = ids.buffers()
+        starts = pc.cumulative_sum(pc.list_value_length(split)).to_numpy()
+        at = 0
+        for end in np.frombuffer(offsets, np.int64)[starts].tolist():
+            yield data[at:end].to_pybytes()
+            at = end
+
+    def _make_room(self) -> None:
+        if self._held > KEPT_BYTES:
+            self._known.clear()
+            self._held = 0
+
+    def _ids(self, words: Iterable[str]) -> list[bytes]:
+        known = self._known.get
+        return [self._learn(w) if (ids := known(w)) is None else ids for w in words]
 
     def _learn(self, word: str) -> bytes:
         plain = PLAIN_WORD.fullmatch(word) if self._style and "<|" not in word else None
@@ -78,8 +133,7 @@ class Encoder:
         elif plain[1] == word:
             ids = self._plain(word, *self._style)
         else:
-            known = self._known
-            ids = b"".join([known.get(x) or self._learn(x) for x in plain.groups() if x])
+            ids = b"".join(self._ids(filter(None, plain.groups())))
         self._known[word] = ids
         self._held += WORD_BYTES + len(word) + len(ids)
         return ids

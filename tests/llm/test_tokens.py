@@ -4,10 +4,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from patronage.llm import packing, token_files
+from patronage.llm import packing, token_files, tokens
 from patronage.llm.packing import pack_documents, plan_sequences
 from patronage.llm.token_files import pack, read_token_files, unpack, write_token_files
 from patronage.llm.tokens import Encoder, read_definition
@@ -35,6 +36,26 @@ def test_encoder_equals_whole_text_encoding(name):
         assert encoder.encode(text or "") + b"\2\0\0\0" == expected(name, text).tobytes(), text
 
 
+@pytest.mark.parametrize("shared", [1, 100, 16 << 20])
+@pytest.mark.parametrize("name", FILES)
+def test_texts_encoded_together_equal_whole_text_encoding(name, shared, monkeypatch):
+    monkeypatch.setattr(tokens, "SHARED_BYTES", shared)
+    encoder = Encoder(read_definition(tokenizer(name)))
+    # Made up: special tokens in either case, accents apart from their letters, punctuation in odd places.
+    odd = ["<|ENDOFTEXT|> A<|endoftext|>B", "T\u0308 e\u0301. W\u030a", "a.'s b.'S (c)'t d\u2026. E.\u2026", "\n\n A.\r\nB\u00a0c ", "ΑΣ. ΣΑΣ"]
+    for texts in (TEXTS + odd, odd[::-1] + TEXTS[::-1], ["", None], [" "], []):
+        found = list(encoder.encode_all(pa.array(texts, pa.string())))
+        assert [f + b"\2\0\0\0" for f in found] == [expected(name, t).tobytes() for t in texts]
+
+
+def test_each_distinct_word_is_merged_once(monkeypatch):
+    encoder, merged = Encoder(read_definition(tokenizer(FILES[1]))), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda word: merged.append(word) or learn(word))
+    list(encoder.encode_all(pa.array(["Cat, dog.\nCat", "cat dog\n\nDOG,", "dog. cat"])))
+    assert sorted(merged) == ["", ",", ".", "cat", "dog"]
+
+
 @pytest.mark.parametrize("width", [1, 7, 8, 13, 16, 17, 32])
 def test_packed_ids_are_read_from_any_position(width):
     ids = np.random.default_rng(1).integers(0, 1 << width, 1003, dtype=np.uint64).astype(np.uint32)
