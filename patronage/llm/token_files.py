@@ -30,8 +30,9 @@ from patronage.llm.tokens import Encoder, read_definition
 
 MAGIC = b"TOKPACK1"
 # A segment is closed when it holds this many ids; a file holds this many segments.
+# A file is read as one value, of which a task holds several copies, so files stay small.
 SEGMENT_IDS = 1 << 20
-SEGMENTS_PER_FILE = 16
+SEGMENTS_PER_FILE = 4
 # Ids packed in one pass, a multiple of 8 so that each pass ends at a byte.
 PACKED_IDS = 1 << 16
 NULL_KEY = -(1 << 63)
@@ -112,9 +113,9 @@ def _segments(batches, definition: bytes, end_id: int):
         return pa.record_batch([pa.array([content], pa.binary())], ["content"])
 
     for batch in batches:
-        for key, text in zip(batch.column(0), batch.column(1)):
+        for key, ids in zip(batch.column(0), encoder.encode_all(batch.column(1))):
             keys.append(key.as_py())
-            documents.append(encoder.encode(text.as_py() or "") + end)
+            documents.append(ids + end)
             held += len(documents[-1]) // 4
             if held >= SEGMENT_IDS:
                 held = 0
@@ -126,8 +127,8 @@ def _segments(batches, definition: bytes, end_id: int):
 def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
     """What the files hold, a row per document: ``key``, ``start`` (ids of all documents
     before it), ``n_tokens`` and ``ids_crc32`` (of its ids as unsigned 32-bit integers)."""
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    held = files.where("length(content) > 8").mapInArrow(
+    files = spark.read.format("binaryFile").load(path).where("length > 8").select("path", "content")
+    held = files.mapInArrow(
         _documents, "path string, key long, first long, start long, n_tokens long, ids_crc32 long, total long"
     )
     totals = held.groupBy("path").agg(F.min("first").alias("first"), F.max("total").alias("total"))

@@ -56,6 +56,17 @@ def test_each_distinct_word_is_merged_once(monkeypatch):
     assert sorted(merged) == ["", ",", ".", "cat", "dog"]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_only_repeated_words_stay_in_memory(name):
+    encoder = Encoder(read_definition(tokenizer(name)))
+    # Made up: every word but "the" occurs once.
+    letters = "abcdefghij"
+    rare = ["".join(letters[int(d)] for d in str(i)) for i in range(10_000, 30_000)]
+    text = "the " + " the ".join(rare)
+    assert [f + b"\2\0\0\0" for f in encoder.encode_all(pa.array([text]))] == [expected(name, text).tobytes()]
+    assert len(encoder._known) < 10
+
+
 @pytest.mark.parametrize("width", [1, 7, 8, 13, 16, 17, 32])
 def test_packed_ids_are_read_from_any_position(width):
     ids = np.random.default_rng(1).integers(0, 1 << width, 1003, dtype=np.uint64).astype(np.uint32)
