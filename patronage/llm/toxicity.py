@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +34,7 @@ TERM_ODDS = 20.0
 CONTEXT = 4
 REPORTING = frozenset("said says called calls quote quoted quotes wrote writes term word slur insult reported".split())
 QUOTES = frozenset("\"“”„«»‘’")
-# A worker keeps the lexicon terms it found for so many words.
+# A task keeps the lexicon terms it found for so many words.
 KEPT_WORDS = 500_000
 FEATURES = ("used", "misspelled", "quoted", "share")
 
@@ -109,7 +110,7 @@ class ToxicityModel:
 
 
 class Reader:
-    """Counts a model's terms in texts; words are looked up once per worker."""
+    """Counts a model's terms in texts; words are looked up once per task."""
 
     def __init__(self, terms: tuple[str, ...], ordinary: tuple[str, ...] = ()):
         self._trie = Trie(terms)
@@ -277,15 +278,16 @@ def _probabilities(reader: Reader, weights: np.ndarray, texts: pd.Series) -> np.
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """The rows that don't score as toxic, with all their columns."""
-    reader_weights = np.array(model.weights)
 
     @F.pandas_udf("double")
-    def probability(texts: pd.Series) -> pd.Series:
-        return pd.Series(_probabilities(_reader(model.terms, model.ordinary), reader_weights, texts))
+    def probability(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return _task_probabilities(texts, model)
 
     return docs.where(probability(F.col(text).cast("string")) < 0.5)
 
 
-@functools.lru_cache(maxsize=1)
-def _reader(terms: tuple[str, ...], ordinary: tuple[str, ...]) -> Reader:
-    return Reader(terms, ordinary)
+def _task_probabilities(texts: Iterator[pd.Series], model: ToxicityModel) -> Iterator[pd.Series]:
+    """The table of known words ends with its task, so that later tasks of the same worker can use its memory."""
+    reader, weights = Reader(model.terms, model.ordinary), np.array(model.weights)
+    for t in texts:
+        yield pd.Series(_probabilities(reader, weights, t))

@@ -1,9 +1,13 @@
 """Toxicity: the trie search against plain edit distances, and accuracy on unseen texts."""
 
+import gc
 import random
+import weakref
 
+import pandas as pd
 import pytest
 
+from patronage.llm import toxicity
 from patronage.llm.toxicity import Reader, ToxicityModel, Trie, drop_toxic, score, train
 
 # Made-up terms and texts.
@@ -105,3 +109,21 @@ def test_odd_rows(spark):
     assert score(docs.limit(0), model).count() == 0
     labels = spark.createDataFrame([(1, None), (None, 1)], "doc_id long, toxic int")
     assert train(docs, labels).terms == ()
+
+
+def test_known_words_are_freed_with_their_task(monkeypatch):
+    readers = []
+
+    class Watched(Reader):
+        def __init__(self, *args):
+            super().__init__(*args)
+            readers.append(weakref.ref(self))
+
+    monkeypatch.setattr(toxicity, "Reader", Watched)
+    # Made up: a lexicon of one word.
+    model = ToxicityModel(("badword",))
+    batches = iter([pd.Series(["a badword", None]), pd.Series(["fine"])])
+    found = [p.tolist() for p in toxicity._task_probabilities(batches, model)]
+    assert found[0][0] > found[0][1] == found[1][0]
+    gc.collect()
+    assert [r() for r in readers] == [None]
